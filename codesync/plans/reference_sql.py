@@ -294,3 +294,159 @@ CLOSE_PM_QUEUE = "WITH" + _PENDING + "\n" + _closed("pm_close", "pmcodes_id")
 CLOSE_LAB_QUEUE = "WITH" + _PENDING + "\n" + _closed("lab_close", "labcodes_id")
 APPLY_PM_CHANGES = CLOSE_PM_QUEUE
 APPLY_LAB_CHANGES = CLOSE_LAB_QUEUE
+
+# Reports.
+_ALL_CODES = """
+allc AS (
+  SELECT 'PmCodes' AS mapping_type, pmid AS interface_id, itemid, upper(rtrim(flag, ' ')) AS flag_key, id AS code_id, flag,
+         ecwcode, externalcode AS code FROM pmcodes
+  UNION ALL
+  SELECT 'LabCodes', labid, itemid, upper(rtrim(flag, ' ')), labcodes_id, flag, CAST(NULL AS VARCHAR), code FROM labcodes)"""
+
+CURRENT_MAPPINGS = "WITH" + _ALL_CODES + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY mapping_type, interface_id, itemid, flag_key ORDER BY code_id DESC) AS rn,
+             count(*) OVER (PARTITION BY mapping_type, interface_id, itemid, flag_key) AS versions FROM allc)
+SELECT mapping_type, interface_id, itemid, flag_key, code_id, flag, ecwcode, code, versions FROM r WHERE rn = 1"""
+
+DUPLICATE_CODE_VERSIONS = "WITH" + _ALL_CODES + """
+SELECT mapping_type, interface_id, itemid, flag_key, count(*) AS versions, max(code_id) AS current_id,
+       min(code_id) AS oldest_id,
+       CASE WHEN count(DISTINCT lower(rtrim(code, ' '))) + max(CASE WHEN code IS NULL THEN 1 ELSE 0 END) >= 2
+            THEN 1 ELSE 0 END AS values_differ
+FROM allc GROUP BY mapping_type, interface_id, itemid, flag_key HAVING count(*) >= 2"""
+
+ORPHAN_CODE_MAPPINGS = "WITH" + _ALL_CODES + """
+SELECT mapping_type, code_id, interface_id, itemid FROM allc
+WHERE lower(rtrim(flag, ' ')) = 'd' AND itemid NOT IN (SELECT doctorid FROM doctors)"""
+
+NPI_QUALITY_REPORT = """
+SELECT * FROM (
+  SELECT doctorid, npi,
+         CASE WHEN npi IS NULL THEN 'null'
+              WHEN trim(npi, ' ') = '' THEN 'blank'
+              WHEN length(rtrim(npi, ' ')) <> 10 THEN 'length'
+              WHEN npi LIKE '9999999%' OR npi LIKE '0000000%' THEN 'placeholder'
+              WHEN npi LIKE ' %' THEN 'leading_space' END AS problem
+  FROM doctors) WHERE problem IS NOT NULL"""
+
+SHARED_NPI_PROVIDERS = """
+WITH d AS (SELECT doctorid, trim(npi, ' ') AS npi FROM doctors WHERE trim(npi, ' ') <> ''),
+c AS (SELECT npi, count(*) AS providers FROM d GROUP BY npi HAVING count(*) >= 2)
+SELECT d.npi, d.doctorid, c.providers FROM d JOIN c ON c.npi = d.npi"""
+
+QUEUE_BACKLOG = """
+WITH p AS (SELECT *, lower(rtrim(mapping_type, ' ')) AS k FROM interfacemappinglog WHERE is_implemented = 0)
+SELECT k AS mapping_type, CASE WHEN k = 'pmcodes' THEN pmlist_id WHEN k = 'labcodes' THEN lablist_id END AS interface_id,
+       action_type, count(*) AS pending, min(createddate_utc) AS oldest_created, max(createddate_utc) AS newest_created
+FROM p GROUP BY 1, 2, 3"""
+
+DUPLICATE_PENDING_ROWS = """
+WITH p AS (
+  SELECT id, lower(rtrim(mapping_type, ' ')) AS mapping_type,
+         CASE WHEN lower(rtrim(mapping_type, ' ')) = 'pmcodes' THEN pmlist_id
+              WHEN lower(rtrim(mapping_type, ' ')) = 'labcodes' THEN lablist_id END AS interface_id, doctorid
+  FROM interfacemappinglog WHERE is_implemented = 0),
+g AS (SELECT mapping_type, interface_id, doctorid, count(*) AS group_size FROM p
+      WHERE mapping_type IS NOT NULL AND interface_id IS NOT NULL AND doctorid IS NOT NULL
+      GROUP BY 1, 2, 3 HAVING count(*) >= 2)
+SELECT p.id, p.mapping_type, p.interface_id, p.doctorid, g.group_size FROM p
+JOIN g ON g.mapping_type = p.mapping_type AND g.interface_id = p.interface_id AND g.doctorid = p.doctorid"""
+
+STALE_PENDING_CHANGES = _DETECT + """,
+prev AS (SELECT * FROM lab_changes UNION ALL SELECT * FROM pm_changes),
+p AS (
+  SELECT id, CASE WHEN lower(rtrim(mapping_type, ' ')) = 'pmcodes' THEN 'PmCodes'
+                  WHEN lower(rtrim(mapping_type, ' ')) = 'labcodes' THEN 'LabCodes' END AS mapping_type,
+         CASE WHEN lower(rtrim(mapping_type, ' ')) = 'pmcodes' THEN pmlist_id
+              WHEN lower(rtrim(mapping_type, ' ')) = 'labcodes' THEN lablist_id END AS interface_id,
+         doctorid, action_type, createddate_utc
+  FROM interfacemappinglog WHERE is_implemented = 0)
+SELECT * FROM p
+WHERE ((p.mapping_type = 'PmCodes' AND p.interface_id IN (SELECT interface_id FROM pm_runs))
+    OR (p.mapping_type = 'LabCodes' AND p.interface_id IN (SELECT interface_id FROM lab_runs)))
+  AND NOT EXISTS (SELECT 1 FROM prev c WHERE c.mapping_type = p.mapping_type AND c.doctorid = p.doctorid
+                    AND coalesce(c.pmlist_id, c.lablist_id) = p.interface_id)"""
+
+QUEUE_AUDIT_MISMATCH = """
+WITH q AS (
+  SELECT CASE WHEN lower(rtrim(mapping_type, ' ')) = 'pmcodes' THEN 'PmCodes'
+              WHEN lower(rtrim(mapping_type, ' ')) = 'labcodes' THEN 'LabCodes' END AS mapping_type,
+         CASE WHEN lower(rtrim(mapping_type, ' ')) = 'pmcodes' THEN pmlist_id
+              WHEN lower(rtrim(mapping_type, ' ')) = 'labcodes' THEN lablist_id END AS interface_id,
+         doctorid, count(*) AS n
+  FROM interfacemappinglog WHERE is_implemented = 1 GROUP BY 1, 2, 3),
+a AS (
+  SELECT CASE interfacetype WHEN 1 THEN 'PmCodes' WHEN 0 THEN 'LabCodes' END AS mapping_type,
+         interfaceid AS interface_id, keyfield AS doctorid, count(*) AS n
+  FROM interfacedashboardlogs GROUP BY 1, 2, 3),
+qq AS (SELECT * FROM q WHERE mapping_type IS NOT NULL AND interface_id IS NOT NULL AND doctorid IS NOT NULL),
+aa AS (SELECT * FROM a WHERE mapping_type IS NOT NULL AND interface_id IS NOT NULL AND doctorid IS NOT NULL)
+SELECT coalesce(qq.mapping_type, aa.mapping_type) AS mapping_type, coalesce(qq.interface_id, aa.interface_id) AS interface_id,
+       coalesce(qq.doctorid, aa.doctorid) AS doctorid, coalesce(qq.n, 0) AS implemented_rows, coalesce(aa.n, 0) AS audit_rows
+FROM qq FULL JOIN aa ON qq.mapping_type = aa.mapping_type AND qq.interface_id = aa.interface_id AND qq.doctorid = aa.doctorid
+WHERE coalesce(qq.n, 0) <> coalesce(aa.n, 0)"""
+
+LATEST_AUDIT_PER_PROVIDER = """
+SELECT interfaceid, interfacetype, userid, updateddatetime, flag, value, keyfield FROM (
+  SELECT *, row_number() OVER (PARTITION BY interfacetype, interfaceid, keyfield
+                               ORDER BY updateddatetime DESC NULLS LAST, value DESC NULLS LAST, userid DESC NULLS LAST,
+                                        flag DESC NULLS LAST) AS rn
+  FROM interfacedashboardlogs) WHERE rn = 1"""
+
+REPEAT_CHANGE_CHURN = """
+SELECT interfacetype, interfaceid, keyfield, count(*) AS changes, count(DISTINCT value) AS distinct_values,
+       min(updateddatetime) AS first_at, max(updateddatetime) AS last_at
+FROM interfacedashboardlogs GROUP BY interfacetype, interfaceid, keyfield HAVING count(*) >= 2"""
+
+ORPHAN_ENCOUNTERS = """
+SELECT doctorid, count(DISTINCT encounterid) AS encounters, min(date) AS first_date, max(date) AS last_date
+FROM enc WHERE doctorid IS NOT NULL AND doctorid NOT IN (SELECT doctorid FROM doctors) GROUP BY doctorid"""
+
+MAPPING_COVERAGE_BY_INTERFACE = _DETECT + """
+SELECT 'PmCodes' AS mapping_type, interface_id, count(*) AS eligible, CAST(sum(is_correct) AS BIGINT) AS correct,
+       CAST(count(*) - sum(is_correct) - sum(CASE WHEN pmcodes_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS wrong,
+       CAST(sum(CASE WHEN pmcodes_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing
+FROM pm_provider_status GROUP BY interface_id
+UNION ALL
+SELECT 'LabCodes', interface_id, count(*), CAST(sum(is_correct) AS BIGINT),
+       CAST(count(*) - sum(is_correct) - sum(CASE WHEN labcodes_id IS NULL THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN labcodes_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+FROM lab_provider_status GROUP BY interface_id"""
+
+FACILITY_CONFIG_GAPS = _DETECT + """
+SELECT 'PmCodes' AS mapping_type, r.interface_id, o.id AS facility_id, o.code AS facility_code,
+       CASE WHEN s.facility_id IS NULL THEN 'no_mapping' ELSE 'wrong_mapping' END AS problem
+FROM pm_runs r CROSS JOIN offices o
+LEFT JOIN pm_facility_status s ON s.interface_id = r.interface_id AND s.facility_id = o.id
+WHERE s.facility_id IS NULL OR s.is_correct = 0
+UNION ALL
+SELECT 'LabCodes', interface_id, facility_id, facility_code, 'not_linked' FROM lab_facility_status WHERE is_linked = 0"""
+
+BLOCKED_BY_FACILITY = _DETECT + """,
+pm_b AS (
+  SELECT s.interface_id, s.facilityid, s.doctorid FROM pm_provider_status s
+  JOIN activity a ON a.doctorid = s.doctorid AND a.facilityid = s.facilityid
+  WHERE s.is_correct = 0 AND NOT EXISTS (SELECT 1 FROM pm_facility_status f WHERE f.interface_id = s.interface_id
+                                           AND f.facility_id = s.facilityid AND f.is_correct = 1)),
+lab_b AS (
+  SELECT s.interface_id, s.facilityid, s.doctorid FROM lab_provider_status s
+  JOIN activity a ON a.doctorid = s.doctorid AND a.facilityid = s.facilityid
+  WHERE s.is_correct = 0 AND NOT EXISTS (SELECT 1 FROM lab_facility_status f WHERE f.interface_id = s.interface_id
+                                           AND f.facility_id = s.facilityid AND f.is_linked = 1))
+SELECT 'PmCodes' AS mapping_type, interface_id, facilityid AS facility_id, count(*) AS blocked_providers
+FROM pm_b GROUP BY 2, 3
+UNION ALL
+SELECT 'LabCodes', interface_id, facilityid, count(*) FROM lab_b GROUP BY 2, 3"""
+
+LOAD_BLOCKERS = _DETECT + """,
+cand AS (
+  SELECT 'PmCodes' AS mapping_type, interface_id, doctorid, facility_id, speciality, facility_code FROM pm_candidates
+  UNION ALL
+  SELECT 'LabCodes', interface_id, doctorid, facility_id, speciality, facility_code FROM lab_candidates)
+SELECT mapping_type, interface_id, doctorid, facility_id, 'null_speciality' AS rule FROM cand WHERE speciality IS NULL
+UNION ALL
+SELECT mapping_type, interface_id, doctorid, facility_id, 'speciality_over_60' FROM cand
+WHERE length(rtrim(speciality, ' ')) > 60
+UNION ALL
+SELECT mapping_type, interface_id, doctorid, facility_id, 'facility_code_over_10' FROM cand
+WHERE facility_code IS NULL OR length(rtrim(facility_code, ' ')) > 10"""

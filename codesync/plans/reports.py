@@ -113,7 +113,8 @@ def stale_pending_changes(queue: DataFrame, preview: DataFrame, lab: RunSet, pm:
     supported = preview.select(pk.alias("mapping_type"),
                                F.when(pk == C.PM, F.col("pmlist_id")).otherwise(F.col("lablist_id")).alias("interface_id"),
                                "doctorid")
-    return p.join(supported, ["mapping_type", "interface_id", "doctorid"], "left_anti")
+    return p.join(supported, ["mapping_type", "interface_id", "doctorid"], "left_anti").select(
+        "id", "mapping_type", "interface_id", "doctorid", "action_type", "createddate_utc")
 
 
 def queue_audit_mismatch(queue: DataFrame, audit: DataFrame) -> DataFrame:
