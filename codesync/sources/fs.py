@@ -58,3 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set: set it to a shared folder, or pass an explicit output folder"
         )
     return root.rstrip("/")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
