@@ -24,8 +24,9 @@ from codesync.plans import reports as Rp
 from codesync.plans import runs as R
 from codesync.plans.runset import RunSet
 from codesync.sources import schemas as S
+from codesync.sources import ingest as I
 from codesync.sources.snapshots import RunStore
-from codesync.sources.tables import Tables
+from codesync.sources.tables import Tables, table_path
 
 AS_OF = Clock().as_of
 WINDOW_START, WINDOW_END = dt.date(2026, 5, 15), dt.date(2026, 7, 15)
@@ -194,13 +195,15 @@ def _apply_codes(spark: SparkSession, root: str, kind: str, out: str | None) ->
     t = _tables(spark, root, codes, "interfacemappinglog", "users")
     store = _store(spark, f"apply-{codes}", out)
     pending = _pending_snapshot(spark, t, store, kind)
-    fn = A.apply_pm_codes if kind == C.PM else A.apply_lab_codes
+    inserted = _inserted(spark, t, store, pending, kind)
+    return store.run_phase("apply", lambda: {codes: A.with_inserted(t[codes], pending, inserted, kind),
+                                             "new_ids": A.new_code_ids(inserted, kind)})
 
-    def build():
-        table, new_ids = fn(t[codes], pending)
-        return {codes: table, "new_ids": new_ids}
 
-    return store.run_phase("apply", build)
+def _inserted(spark: SparkSession, t: Tables, store: RunStore, pending: DataFrame, kind: str) -> DataFrame:
+    codes, schema = ("pmcodes", S.PMCODES) if kind == C.PM else ("labcodes", S.LABCODES)
+    paths = store.run_phase("inserts", lambda: {"inserted": A.code_inserts(t[codes], pending, kind)})
+    return spark.read.schema(schema).parquet(paths["inserted"])
 
 
 def apply_pm_codes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -241,9 +244,7 @@ def _close(spark: SparkSession, root: str, kind: str, clock: Clock, close_update
     t = _tables(spark, root, codes, "interfacemappinglog", "users")
     store = _store(spark, f"close-{kind.lower()}", out)
     pending = _pending_snapshot(spark, t, store, kind)
-    fn = A.apply_pm_codes if kind == C.PM else A.apply_lab_codes
-    ids = store.run_phase("new-ids", lambda: {"new_ids": fn(t[codes], pending)[1]})
-    new_ids = spark.read.parquet(ids["new_ids"])
+    new_ids = A.new_code_ids(_inserted(spark, t, store, pending, kind), kind)
     paths = store.run_phase("close", lambda: {
         "interfacemappinglog": Q.close_queue(t["interfacemappinglog"], pending, new_ids, clock.utc, kind, close_updates)})
     return spark.read.parquet(paths["interfacemappinglog"])
@@ -397,3 +398,12 @@ def load_blockers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
     activity = D.encounter_activity_by_run(t["enc"], lab, pm)
     return Rp.load_blockers(P.pm_candidates(t, pm, activity.filter(F.col("mapping_type") == C.PM)),
                             P.lab_candidates(t, lab, activity.filter(F.col("mapping_type") == C.LAB)))
+
+
+# ------------------------------------------------------------------ landing
+
+def ingest_encounters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the raw encounter files as a clean table partitioned by visit date, quarantining unusable rows."""
+    store = _store(spark, "ingest-enc", out)
+    return I.ingest_encounters(spark, table_path(spark, root, "enc"), f"{store.root}/encounters",
+                               f"{store.root}/quarantine")

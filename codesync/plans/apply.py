@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from codesync import config as C
 from codesync.functions.dates import ntz
 from codesync.functions.strings import concat_keep_separator
-from codesync.operators.merge import insert_returning, update_from
+from codesync.operators.ids import assign_ids, max_id
+from codesync.operators.merge import update_from
+
+# Per kind: code table id column, interface column, and the queue columns that overwrite codes.
+CODE_ID = {C.PM: "id", C.LAB: "labcodes_id"}
+CODE_IFACE = {C.PM: "pmid", C.LAB: "labid"}
+OVERWRITES = {C.PM: {"ecwcode": "pmcodes_ecwcode", "externalcode": "pmcodes_externalcode"},
+              C.LAB: {"code": "labcodes_code"}}
+QUEUE_CODE_ID = {C.PM: "pmcodes_id", C.LAB: "labcodes_id"}
 
 
 def sync_provider_ids(doctors: DataFrame, pending_pm: DataFrame) -> DataFrame:
@@ -22,33 +30,51 @@ def _require(col: str, what: str):
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"pending insert without {what}"))).otherwise(F.col(col))
 
 
-def apply_pm_codes(pmcodes: DataFrame, pending_pm: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Overwrite both codes of mapped rows by id; insert a row per pending change without a code id.
+def code_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
+    """Code rows for pending changes without a code id, numbered above the table's largest id in queue-id order.
 
-    Routing uses pmcodes_id only, never the action.  New ids follow the queue id.  Returns the
-    new table and the inserted (id, pmid, itemid) rows used to close the queue.
+    A pending insert without interface or provider fails the job.
     """
-    updated = update_from(pmcodes, pending_pm, "id", "pmcodes_id",
-                          {"ecwcode": "pmcodes_ecwcode", "externalcode": "pmcodes_externalcode"}, "id")
-    rows = pending_pm.filter(F.col("pmcodes_id").isNull()).select(
-        F.col("id").alias("_queue_id"), _require("pmlist_id", "pmlist_id").alias("pmid"),
-        _require("doctorid", "doctorid").alias("itemid"), F.col("pmcodes_ecwcode").alias("ecwcode"),
-        F.col("pmcodes_externalcode").alias("externalcode"), F.col("pmcodes_flag").alias("flag"),
-        F.lit("").alias("category"))
-    table, inserted = insert_returning(updated, rows, "id", ["_queue_id"])
-    return table, inserted.select("id", "pmid", "itemid")
+    if kind == C.PM:
+        rows = pending.filter(F.col("pmcodes_id").isNull()).select(
+            F.col("id").alias("_queue_id"), _require("pmlist_id", "pmlist_id").alias("pmid"),
+            _require("doctorid", "doctorid").alias("itemid"), F.col("pmcodes_ecwcode").alias("ecwcode"),
+            F.col("pmcodes_externalcode").alias("externalcode"), F.col("pmcodes_flag").alias("flag"),
+            F.lit("").alias("category"))
+    else:
+        rows = pending.filter(F.col("labcodes_id").isNull()).select(
+            F.col("id").alias("_queue_id"), _require("lablist_id", "lablist_id").alias("labid"),
+            _require("doctorid", "doctorid").alias("itemid"), F.col("labcodes_code").alias("code"),
+            F.col("labcodes_flag").alias("flag"), F.lit("").alias("category"), F.lit("").alias("prevcode"),
+            F.lit(None).cast("string").alias("abnpice"))
+    id_col = CODE_ID[kind]
+    return assign_ids(rows, ["_queue_id"], max_id(codes, id_col), id_col).select(*codes.columns)
+
+
+def with_inserted(codes: DataFrame, pending: DataFrame, inserted: DataFrame, kind: str) -> DataFrame:
+    """The code table after an apply: rows whose id a pending change names take its codes (the newest
+    pending row wins, NULL overwrites; routing uses the code id, never the action), plus the inserts."""
+    updated = update_from(codes, pending, CODE_ID[kind], QUEUE_CODE_ID[kind], OVERWRITES[kind], "id")
+    return updated.unionByName(inserted.select(*codes.columns))
+
+
+def new_code_ids(inserted: DataFrame, kind: str) -> DataFrame:
+    """(id, interface, item) of inserted code rows, as used to close queue rows."""
+    return inserted.select(CODE_ID[kind], CODE_IFACE[kind], "itemid")
+
+
+def apply_codes(codes: DataFrame, pending: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(new code table, new id rows) for one kind."""
+    inserted = code_inserts(codes, pending, kind)
+    return with_inserted(codes, pending, inserted, kind), new_code_ids(inserted, kind)
+
+
+def apply_pm_codes(pmcodes: DataFrame, pending_pm: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return apply_codes(pmcodes, pending_pm, C.PM)
 
 
 def apply_lab_codes(labcodes: DataFrame, pending_lab: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Overwrite the code of mapped rows by labcodes_id; insert a row per pending change without one."""
-    updated = update_from(labcodes, pending_lab, "labcodes_id", "labcodes_id", {"code": "labcodes_code"}, "id")
-    rows = pending_lab.filter(F.col("labcodes_id").isNull()).select(
-        F.col("id").alias("_queue_id"), _require("lablist_id", "lablist_id").alias("labid"),
-        _require("doctorid", "doctorid").alias("itemid"), F.col("labcodes_code").alias("code"),
-        F.col("labcodes_flag").alias("flag"), F.lit("").alias("category"), F.lit("").alias("prevcode"),
-        F.lit(None).cast("string").alias("abnpice"))
-    table, inserted = insert_returning(updated, rows, "labcodes_id", ["_queue_id"])
-    return table, inserted.select("labcodes_id", "labid", "itemid")
+    return apply_codes(labcodes, pending_lab, C.LAB)
 
 
 def audit_rows(pending: DataFrame, kind: str, local: dt.datetime) -> DataFrame:

@@ -192,12 +192,15 @@ def encounter_activity_by_run(enc: DataFrame, lab_runs: RunSet, pm_runs: RunSet)
 
 # ---------------------------------------------------------------- candidates
 
-def _seen_at_home(providers: DataFrame, activity: DataFrame) -> DataFrame:
-    """(interface_id, provider) for providers with activity in the run's window at their home facility."""
-    act = activity.select("interface_id", F.col("doctorid").alias("_a_doc"), F.col("facilityid").alias("_a_fac"))
+def _seen_at_home(providers: DataFrame, activity: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(interface_id, provider) for providers with activity in the run's window at their home facility.
+
+    ``extra`` activity columns (such as the as_of day of a backfill) are carried along as keys.
+    """
+    act = activity.select("interface_id", *extra, F.col("doctorid").alias("_a_doc"), F.col("facilityid").alias("_a_fac"))
     return (providers.select(*_PROVIDER_COLS)
             .join(act, (F.col("doctorid") == F.col("_a_doc")) & (F.col("facilityid") == F.col("_a_fac")))
-            .select("interface_id", *_PROVIDER_COLS).distinct())
+            .select("interface_id", *extra, *_PROVIDER_COLS).distinct())
 
 
 def blocker_rules(speciality: Column, facility_code: Column) -> list[tuple[str, Column]]:
@@ -221,9 +224,9 @@ def fail_on_blockers(candidates: DataFrame, kind: str) -> DataFrame:
 
 
 def pm_candidates(providers: DataFrame, pmcodes: DataFrame, facilities: DataFrame, activity: DataFrame,
-                  runs: RunSet) -> DataFrame:
+                  runs: RunSet, extra: tuple[str, ...] = ()) -> DataFrame:
     """Providers with a wrong or missing PM mapping, seen at home, whose home office is correctly configured."""
-    at_home = _seen_at_home(providers, activity)
+    at_home = _seen_at_home(providers, activity, extra)
     ready = pm_facility_status(facilities, pmcodes, runs).filter(F.col("is_correct") == 1).select(
         F.col("interface_id").alias("_f_run"), "facility_id", "facility_code")
     status = _pm_status(at_home, current_pm_mappings(pmcodes, runs, "D")).filter(F.col("is_correct") == 0)
@@ -231,14 +234,14 @@ def pm_candidates(providers: DataFrame, pmcodes: DataFrame, facilities: DataFram
     npi = trimmed("npi")
     return j.select(
         "interface_id", "facility_id", "facility_code", "doctorid", npi.alias("ecw_code"), npi.alias("external_code"),
-        truncate(npi, C.HL7ID_WIDTH).alias("doctors_hl7id"), "speciality", "has_existing", "pmcodes_id",
+        truncate(npi, C.HL7ID_WIDTH).alias("doctors_hl7id"), "speciality", "has_existing", "pmcodes_id", *extra,
     ).distinct()
 
 
 def lab_candidates(providers: DataFrame, labcodes: DataFrame, facilities: DataFrame, labinterfaceinfo: DataFrame,
-                   lablist: DataFrame, activity: DataFrame, runs: RunSet) -> DataFrame:
+                   lablist: DataFrame, activity: DataFrame, runs: RunSet, extra: tuple[str, ...] = ()) -> DataFrame:
     """Providers with a wrong or missing lab code, seen at home, whose home office sends to the lab."""
-    at_home = _seen_at_home(providers, activity)
+    at_home = _seen_at_home(providers, activity, extra)
     links = lab_links(labinterfaceinfo, lablist, runs)
     offices = active_offices(facilities).select("facility_id", "facility_code")
     ready = links.join(offices, F.col("facilityid") == F.col("facility_id")).select(
@@ -248,7 +251,7 @@ def lab_candidates(providers: DataFrame, labcodes: DataFrame, facilities: DataFr
     npi = trimmed("npi")
     return j.select(
         "interface_id", "facility_id", "facility_code", "doctorid", npi.alias("code"),
-        truncate(npi, C.HL7ID_WIDTH).alias("doctors_hl7id"), "speciality", "has_existing", "labcodes_id",
+        truncate(npi, C.HL7ID_WIDTH).alias("doctors_hl7id"), "speciality", "has_existing", "labcodes_id", *extra,
     ).distinct()
 
 
@@ -262,9 +265,13 @@ def pm_interface_rules(candidates: DataFrame, pmlist: DataFrame, rules: C.Interf
 
 # -------------------------------------------------------------- change rows
 
-def _typed_nulls(present: dict[str, Column]) -> list[Column]:
+def _typed_nulls(present: dict[str, Column], extra: tuple[str, ...] = ()) -> list[Column]:
     return [present[f.name].cast(f.dataType).alias(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in CHANGE_ROWS.fields]
+            for f in CHANGE_ROWS.fields] + [F.col(c) for c in extra]
+
+
+def _clock(utc: dt.datetime | Column) -> Column:
+    return utc if isinstance(utc, Column) else ntz(utc)
 
 
 def _action(has_existing: str, code_id: str) -> Column:
@@ -272,24 +279,24 @@ def _action(has_existing: str, code_id: str) -> Column:
             .when((F.col(has_existing) == 1) & F.col(code_id).isNotNull(), F.lit("Update")))
 
 
-def pm_change_rows(candidates: DataFrame, utc: dt.datetime) -> DataFrame:
+def pm_change_rows(candidates: DataFrame, utc: dt.datetime | Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Queue-shaped PM changes: Insert without a mapping, Update of the current one; a mapping with no eCW code is dropped."""
     rows = candidates.withColumn("_action", _action("has_existing", "pmcodes_id")).filter(F.col("_action").isNotNull())
     return rows.select(*_typed_nulls({
         "mapping_type": F.lit(C.PM), "action_type": F.col("_action"), "doctorid": F.col("doctorid"),
         "edi_facilities_id": F.col("facility_id"), "pmlist_id": F.col("interface_id"), "pmcodes_id": F.col("pmcodes_id"),
         "pmcodes_ecwcode": F.col("ecw_code"), "pmcodes_externalcode": F.col("ecw_code"), "pmcodes_flag": F.lit("D"),
-        "doctors_hl7id": F.col("doctors_hl7id"), "is_implemented": F.lit(0), "createddate_utc": ntz(utc),
-    }))
+        "doctors_hl7id": F.col("doctors_hl7id"), "is_implemented": F.lit(0), "createddate_utc": _clock(utc),
+    }, extra))
 
 
-def lab_change_rows(candidates: DataFrame, utc: dt.datetime) -> DataFrame:
+def lab_change_rows(candidates: DataFrame, utc: dt.datetime | Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Queue-shaped Lab changes: Insert without a code row, Update of the current one."""
     rows = candidates.withColumn("_action", _action("has_existing", "labcodes_id")).filter(F.col("_action").isNotNull())
     return rows.select(*_typed_nulls({
         "mapping_type": F.lit(C.LAB), "action_type": F.col("_action"), "doctorid": F.col("doctorid"),
         "edi_facilities_id": F.col("facility_id"), "lablist_id": F.col("interface_id"), "labcodes_id": F.col("labcodes_id"),
         "labcodes_code": F.col("code"), "labcodes_flag": F.lit("D"), "doctors_hl7id": F.col("doctors_hl7id"),
-        "is_implemented": F.lit(0), "createddate_utc": ntz(utc),
-    }))
+        "is_implemented": F.lit(0), "createddate_utc": _clock(utc),
+    }, extra))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codesync import config as C
@@ -58,35 +58,55 @@ def select_all(tables: Tables, as_of: dt.date) -> Selection:
     return check_runs(tables, R.select_lab_runs(tables["lablist"], as_of), R.select_pm_runs(tables["pmlist"], as_of), as_of)
 
 
-def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None) -> DataFrame:
+def select_days(tables: Tables, days: list[dt.date]) -> dict[dt.date, Selection]:
+    """The master load's accepted runs for many as_of days, validated in one pass (one small collect)."""
+    lab = R.validate_runs(R.select_lab_runs(R.for_days(tables["lablist"], days), F.col("as_of")), tables["lablist"], C.LAB)
+    pm = R.validate_runs(R.select_pm_runs(R.for_days(tables["pmlist"], days), F.col("as_of")), tables["pmlist"], C.PM,
+                         F.col("as_of"))
+    rows = (lab.withColumn("kind", F.lit(C.LAB)).unionByName(pm.withColumn("kind", F.lit(C.PM)))
+            .filter(F.col("accepted")).select("kind", "as_of", "interface_id", "match_method", "start_date", "end_date")
+            .collect())
+    out = {}
+    for d in days:
+        picked = {k: RunSet(tuple(tuple(r)[2:] for r in rows if r["as_of"] == d and r["kind"] == k)) for k in C.KINDS}
+        out[d] = Selection(lab.filter(F.col("as_of") == d).drop("as_of"), pm.filter(F.col("as_of") == d).drop("as_of"),
+                           picked[C.LAB], picked[C.PM])
+    return out
+
+
+def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
     activity = activity if activity is not None else D.activity_by_run(tables["enc"], runs)
-    return D.pm_candidates(providers, tables["pmcodes"], tables["edi_facilities"], activity, runs)
+    return D.pm_candidates(providers, tables["pmcodes"], tables["edi_facilities"], activity, runs, extra)
 
 
-def lab_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None) -> DataFrame:
+def lab_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
     activity = activity if activity is not None else D.activity_by_run(tables["enc"], runs)
     return D.lab_candidates(providers, tables["labcodes"], tables["edi_facilities"], tables["labinterfaceinfo"],
-                            tables["lablist"], activity, runs)
+                            tables["lablist"], activity, runs, extra)
 
 
-def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime, check: bool = True,
-                   rules: C.InterfaceRules = C.DEFAULT_RULES, activity: DataFrame | None = None) -> DataFrame:
+def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime | Column, check: bool = True,
+                   rules: C.InterfaceRules = C.DEFAULT_RULES, activity: DataFrame | None = None,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Change rows for every accepted Lab and PM run, from one scan of the encounters.
 
     With ``check`` the job fails when a candidate breaks a declared width or NULL rule.
+    ``extra`` activity columns are kept as keys of the change rows (a backfill keys by day).
     """
     if activity is None:
         activity = D.encounter_activity_by_run(tables["enc"], lab, pm)
     parts = []
     if lab.ids:
-        cand = lab_candidates(tables, lab, activity.filter(F.col("mapping_type") == C.LAB))
-        parts.append(D.lab_change_rows(D.fail_on_blockers(cand, C.LAB) if check else cand, utc))
+        cand = lab_candidates(tables, lab, activity.filter(F.col("mapping_type") == C.LAB), extra)
+        parts.append(D.lab_change_rows(D.fail_on_blockers(cand, C.LAB) if check else cand, utc, extra))
     if pm.ids:
-        cand = pm_candidates(tables, pm, activity.filter(F.col("mapping_type") == C.PM))
+        cand = pm_candidates(tables, pm, activity.filter(F.col("mapping_type") == C.PM), extra)
         cand = D.fail_on_blockers(cand, C.PM) if check else cand
-        parts.append(D.pm_change_rows(D.pm_interface_rules(cand, tables["pmlist"], rules), utc))
+        parts.append(D.pm_change_rows(D.pm_interface_rules(cand, tables["pmlist"], rules), utc, extra))
     if not parts:
         return tables.spark.createDataFrame([], S.CHANGE_ROWS)
     out = parts[0]
@@ -97,12 +117,13 @@ def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime, ch
 
 def _load(tables: Tables, store: RunStore, phase: str, selection: Selection, clock: Clock,
           rules: C.InterfaceRules) -> Tables:
-    def build():
-        changes = detect_changes(tables, selection.lab, selection.pm, clock.utc, True, rules)
-        return {"interfacemappinglog": Q.enqueue(tables["interfacemappinglog"], changes),
-                "changes": changes, "rejected_runs": selection.rejected()}
-
-    paths = store.run_phase(phase, build)
+    """Detect (written once as ``<phase>-detect``), then merge the stored changes into the queue."""
+    spark = tables.spark
+    detected = store.run_phase(f"{phase}-detect", lambda: {
+        "changes": detect_changes(tables, selection.lab, selection.pm, clock.utc, True, rules),
+        "rejected_runs": selection.rejected()})
+    changes = spark.read.schema(S.CHANGE_ROWS).parquet(detected["changes"])
+    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(tables["interfacemappinglog"], changes)})
     return tables.replace(interfacemappinglog=paths["interfacemappinglog"])
 
 
@@ -124,9 +145,9 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
                prefix: str = "") -> Tables:
     """Apply all pending rows of one kind; every output derives from one stored pending snapshot.
 
-    Phase ``pending`` stores the pending rows and the code rows to insert (with their ids);
-    phase ``apply`` writes the new code table, doctors (PM only), the audit batch and the
-    closed queue together, published only once all are written.
+    Phase ``pending`` stores the pending rows, phase ``inserts`` the code rows to insert with
+    their generated ids; phase ``apply`` writes the new code table, doctors (PM only), the
+    audit batch and the closed queue together, published only once all are written.
     """
     spark = tables.spark
     codes = "pmcodes" if kind == C.PM else "labcodes"
@@ -138,13 +159,15 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
 
     pend_paths = store.run_phase(f"{prefix}{name}-pending", snapshot)
     pending = spark.read.parquet(pend_paths["pending"])
+    code_schema = S.PMCODES if kind == C.PM else S.LABCODES
+    ins_paths = store.run_phase(f"{prefix}{name}-inserts",
+                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind)})
+    inserted = spark.read.schema(code_schema).parquet(ins_paths["inserted"])
+    new_ids = A.new_code_ids(inserted, kind)
 
     def build():
-        if kind == C.PM:
-            new_codes, new_ids = A.apply_pm_codes(tables[codes], pending)
-        else:
-            new_codes, new_ids = A.apply_lab_codes(tables[codes], pending)
-        out = {codes: new_codes, "new_ids": new_ids, "audit": A.audit_rows(pending, kind, clock.local),
+        out = {codes: A.with_inserted(tables[codes], pending, inserted, kind),
+               "audit": A.audit_rows(pending, kind, clock.local),
                "interfacemappinglog": Q.close_queue(tables["interfacemappinglog"], pending, new_ids, clock.utc, kind,
                                                     close_updates)}
         if kind == C.PM:
@@ -201,24 +224,22 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
     the queue day by day, writing the queue after each day.
     """
     spark = tables.spark
-    selections = {d: select_all(tables, d) for d in as_of_days}
+    selections = select_days(tables, as_of_days)
 
     def all_changes():
         windows = sorted({w for s in selections.values() for w in s.lab.windows + s.pm.windows})
         by_window = D.activity_by_window(tables["enc"], windows)
-        parts = []
-        for d, sel in selections.items():
-            runs = (sel.lab.frame(spark).withColumn("mapping_type", F.lit(C.LAB))
-                    .unionByName(sel.pm.frame(spark).withColumn("mapping_type", F.lit(C.PM))))
-            act = by_window.join(runs.select("mapping_type", "interface_id", "start_date", "end_date").distinct(),
-                                 ["start_date", "end_date"]).select("mapping_type", "interface_id", "doctorid",
-                                                                    "facilityid", "first_date")
-            utc = dt.datetime.combine(d, utc_time)
-            parts.append(detect_changes(tables, sel.lab, sel.pm, utc, True, rules, act).withColumn("as_of", F.lit(d)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return {"changes": out}
+        runs = spark.createDataFrame(
+            [(C.LAB, d) + r for d, s in selections.items() for r in s.lab.rows]
+            + [(C.PM, d) + r for d, s in selections.items() for r in s.pm.rows],
+            "mapping_type string, as_of date, interface_id bigint, match_method int, start_date date, end_date date")
+        act = by_window.join(runs.select("mapping_type", "as_of", "interface_id", "start_date", "end_date").distinct(),
+                             ["start_date", "end_date"]).select("mapping_type", "as_of", "interface_id", "doctorid",
+                                                                "facilityid", "first_date")
+        lab = RunSet(tuple(r for s in selections.values() for r in s.lab.rows))
+        pm = RunSet(tuple(r for s in selections.values() for r in s.pm.rows))
+        utc = F.to_timestamp_ntz(F.concat(F.col("as_of").cast("string"), F.lit(f" {utc_time.isoformat()}")))
+        return {"changes": detect_changes(tables, lab, pm, utc, True, rules, act, ("as_of",))}
 
     changes = spark.read.parquet(store.run_phase("changes", all_changes)["changes"])
     t = tables

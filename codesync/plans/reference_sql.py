@@ -450,3 +450,6 @@ WHERE length(rtrim(speciality, ' ')) > 60
 UNION ALL
 SELECT mapping_type, interface_id, doctorid, facility_id, 'facility_code_over_10' FROM cand
 WHERE facility_code IS NULL OR length(rtrim(facility_code, ' ')) > 10"""
+
+INGEST_ENCOUNTERS = """
+SELECT DISTINCT * FROM enc WHERE doctorid IS NOT NULL AND facilityid IS NOT NULL AND date IS NOT NULL"""

@@ -63,3 +63,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(modification time, length) of a file or folder, to notice a replaced table."""
+    fs, p = _path(spark, path)
+    st = fs.getFileStatus(p)
+    return int(st.getModificationTime()), int(st.getLen())

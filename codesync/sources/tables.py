@@ -24,8 +24,17 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name!r} under {root}")
 
 
+_CHECKED: set[tuple] = set()
+
+
 def check_schema(spark: SparkSession, paths: list[str], schema: T.StructType, name: str = "") -> None:
-    """Compare the stored schema (file footers only) with the declared one and fail on a mismatch."""
+    """Compare the stored schema (file footers only) with the declared one and fail on a mismatch.
+
+    A path set already checked against the same schema in this process is not read again.
+    """
+    key = (tuple(paths), schema.json(), tuple(fs.stamp(spark, p) for p in paths))
+    if key in _CHECKED:
+        return
     stored = {f.name.lower(): f.dataType for f in spark.read.parquet(*paths).schema.fields}
     problems = []
     for f in schema.fields:
@@ -36,6 +45,7 @@ def check_schema(spark: SparkSession, paths: list[str], schema: T.StructType, na
             problems.append(f"{f.name}: stored {got.simpleString()}, declared {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name or paths[0]} does not match its declared schema: " + "; ".join(problems))
+    _CHECKED.add(key)
 
 
 def read_table(spark: SparkSession, paths: str | list[str], schema: T.StructType, name: str = "",

@@ -141,9 +141,10 @@ def queue_apply_stream(spark: SparkSession, root: str, clock: Clock = Clock(), o
             codes = "pmcodes" if kind == C.PM else "labcodes"
             schema = S.PMCODES if kind == C.PM else S.LABCODES
             pending = Q.pending_changes(q, tables["users"], kind)
-            fn = A.apply_pm_codes if kind == C.PM else A.apply_lab_codes
-            new_codes, new_ids = fn(current(codes, schema), pending)
-            out[codes] = new_codes
+            table = current(codes, schema)
+            inserted = A.code_inserts(table, pending, kind).persist()
+            new_ids = A.new_code_ids(inserted, kind)
+            out[codes] = A.with_inserted(table, pending, inserted, kind)
             out[f"audit_{kind.lower()}"] = A.audit_rows(pending, kind, clock.local)
             if kind == C.PM:
                 out["doctors"] = A.sync_provider_ids(current("doctors", S.DOCTORS), pending)
