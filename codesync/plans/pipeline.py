@@ -45,12 +45,12 @@ class Selection:
 def check_runs(tables: Tables, lab_requests: DataFrame | None, pm_requests: DataFrame | None,
                today: dt.date) -> Selection:
     spark = tables.spark
-    lab_requests = lab_requests if lab_requests is not None else EMPTY.frame(spark)
-    pm_requests = pm_requests if pm_requests is not None else EMPTY.frame(spark)
-    lab_checked = R.validate_runs(lab_requests, tables["lablist"], C.LAB)
-    pm_checked = R.validate_runs(pm_requests, tables["pmlist"], C.PM, today)
-    return Selection(lab_checked, pm_checked, RunSet.collect(R.accepted(lab_checked)),
-                     RunSet.collect(R.accepted(pm_checked)))
+    empty = EMPTY.frame(spark).withColumn("accepted", F.lit(True)).withColumn("reason", F.lit(None).cast("string"))
+    lab_checked = R.validate_runs(lab_requests, tables["lablist"], C.LAB) if lab_requests is not None else empty
+    pm_checked = R.validate_runs(pm_requests, tables["pmlist"], C.PM, today) if pm_requests is not None else empty
+    return Selection(lab_checked, pm_checked,
+                     RunSet.collect(R.accepted(lab_checked)) if lab_requests is not None else EMPTY,
+                     RunSet.collect(R.accepted(pm_checked)) if pm_requests is not None else EMPTY)
 
 
 def select_all(tables: Tables, as_of: dt.date) -> Selection:
@@ -198,7 +198,7 @@ def converge(tables: Tables, store: RunStore, rounds: int = 3, clock: Clock = Cl
     for r in range(1, rounds + 1):
         prefix = f"round{r}-"
         t = reconcile_cycle(t, store, clock, rules, prefix)
-        changes = tables.spark.read.parquet(store.table_paths(f"{prefix}load")["changes"])
+        changes = tables.spark.read.parquet(store.table_paths(f"{prefix}load-detect")["changes"])
         counts.append(changes.groupBy("mapping_type", "action_type").agg(F.count(F.lit(1)).alias("changes"))
                       .select(F.lit(r).alias("round"), "mapping_type", "action_type", "changes"))
     out = counts[0]

@@ -453,3 +453,18 @@ WHERE facility_code IS NULL OR length(rtrim(facility_code, ' ')) > 10"""
 
 INGEST_ENCOUNTERS = """
 SELECT DISTINCT * FROM enc WHERE doctorid IS NOT NULL AND facilityid IS NOT NULL AND date IS NOT NULL"""
+
+# Single-run loads: PM interface 3 and Lab interface 1, window 2026-05-15 to 2026-07-15, method 1.
+_ONE_RUN = """
+pm_runs AS (
+  SELECT id AS interface_id, 1 AS match_method, DATE '2026-05-15' AS start_date, DATE '2026-07-15' AS end_date
+  FROM pmlist WHERE id = 3 AND deleteflag = 0),
+lab_runs AS (
+  SELECT id AS interface_id, 1 AS match_method, DATE '2026-05-15' AS start_date, DATE '2026-07-15' AS end_date
+  FROM lablist WHERE id = 1 AND deleteflag = 0)"""
+
+_DETECT_ONE = "WITH" + ",".join([_ONE_RUN, _FACILITIES, _PROVIDERS, _ACTIVITY, _CANDIDATES])
+LOAD_PM_INTERFACE = (_DETECT_ONE + ",\nranked AS (SELECT *, 1 AS rank FROM pm_changes)," + _merged("ranked")
+                     + "\nSELECT * FROM merged")
+LOAD_LAB_INTERFACE = (_DETECT_ONE + ",\nranked AS (SELECT *, 0 AS rank FROM lab_changes)," + _merged("ranked")
+                      + "\nSELECT * FROM merged")
