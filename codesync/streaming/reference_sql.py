@@ -4,7 +4,7 @@ A stream's final result equals a batch query over all rows; rows recorded more t
 after their date are left out of encounter activity.
 """
 
-from codesync.plans import reference_sql as B
+from codesync.plans import reference_sql as _batch
 
 _LATE_ACTIVITY = """
 activity AS (
@@ -16,7 +16,7 @@ activity AS (
 
 ENCOUNTER_ACTIVITY_STREAM = "WITH" + _LATE_ACTIVITY + "\nSELECT * FROM activity"
 
-_STREAM_DETECT = "WITH" + ",".join([B._RUNS, B._FACILITIES, B._PROVIDERS, _LATE_ACTIVITY, B._CANDIDATES])
+_STREAM_DETECT = "WITH" + ",".join([_batch._RUNS, _batch._FACILITIES, _batch._PROVIDERS, _LATE_ACTIVITY, _batch._CANDIDATES])
 
 PM_CHANGE_DETECTION_STREAM = _STREAM_DETECT + "\nSELECT * FROM pm_changes"
 LAB_CHANGE_DETECTION_STREAM = _STREAM_DETECT + "\nSELECT * FROM lab_changes"
