@@ -179,7 +179,7 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
     if "doctors" in paths:
         new["doctors"] = paths["doctors"]
     out = tables.replace(**new)
-    return out.append("interfacedashboardlogs", paths["audit"]) if "interfacedashboardlogs" in out.paths() else out
+    return out.append("interfacedashboardlogs", paths["audit"]) if "interfacedashboardlogs" in out else out
 
 
 def reconcile_cycle(tables: Tables, store: RunStore, clock: Clock = Clock(), rules: C.InterfaceRules = C.DEFAULT_RULES,

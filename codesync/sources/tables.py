@@ -104,7 +104,7 @@ class Tables:
         """A copy where a stored batch of new rows is added to table ``name``."""
         src = self.sources[name]
         if isinstance(src, DataFrame):
-            raise TypeError(f"table {name} is not stored; write it before appending")
+            return self.replace(**{name: src.unionByName(self.spark.read.schema(TABLES[name]).parquet(path))})
         return self.replace(**{name: list(src) + [path]})
 
     def paths(self) -> Mapping[str, list[str]]:
