@@ -67,7 +67,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: l
     ])
     unmatched = source.join(open_rows.select(*keys), keys, "left_anti")
     inserted = assign_ids(unmatched, new_id_order, max_id(target, id_col), id_col)
-    return other_rows.unionByName(refreshed).unionByName(inserted.select(*target.columns))
+    filled = [F.col(f.name) if f.name in inserted.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in target.schema.fields]
+    return other_rows.unionByName(refreshed).unionByName(inserted.select(*filled))
 
 
 def insert_returning(target: DataFrame, rows: DataFrame, id_col: str, order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
