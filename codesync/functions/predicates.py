@@ -50,8 +50,23 @@ def qualifying_encounter(enctype: str = "enctype", deleteflag: str = "deleteflag
     return (F.col(enctype) == C.PATIENT_VISIT) & (F.col(deleteflag) == 0) & ~eq_text(status, C.CANCELLED_STATUS)
 
 
-def in_day_range(ts: str, start: dt.date, end: dt.date) -> Column:
-    """Calendar date of ``ts`` in [start, end], as literal timestamp bounds the Parquet scan can use."""
+def in_day_range(ts: str, start: dt.date, end: dt.date, day_partition: str | None = None) -> Column:
+    """Calendar date of ``ts`` in [start, end], as literal timestamp bounds the Parquet scan can use.
+
+    When the table is partitioned by the calendar date (``day_partition``), the same bounds on
+    that column prune whole partitions.
+    """
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return (F.col(ts) >= ntz(lo)) & (F.col(ts) < ntz(hi))
+    cond = (F.col(ts) >= ntz(lo)) & (F.col(ts) < ntz(hi))
+    if day_partition:
+        cond = cond & F.col(day_partition).between(F.lit(start), F.lit(end))
+    return cond
+
+
+DAY_PARTITION = "visit_date"
+
+
+def encounter_days(enc, start: dt.date, end: dt.date) -> Column:
+    """Encounter date in [start, end], also pruning ``visit_date`` partitions of a landed encounter table."""
+    return in_day_range("date", start, end, DAY_PARTITION if DAY_PARTITION in enc.columns else None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from codesync import config as C
 from codesync.functions.dates import day_of, ntz
 from codesync.functions.predicates import (
-    active_office, active_provider_user, in_day_range, qualifying_encounter, usable_npi, well_formed_npi,
+    active_office, active_provider_user, encounter_days, qualifying_encounter, usable_npi, well_formed_npi,
 )
 from codesync.functions.strings import approx_eq, blank_to_null, eq_text, in_texts, text_len, trimmed, truncate
 from codesync.operators.latest import latest_per_key
@@ -128,7 +128,7 @@ def lab_provider_status(providers: DataFrame, labcodes: DataFrame, runs: RunSet)
 
 def qualifying_days(enc: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """(doctorid, facilityid, day) of qualifying encounters in [start, end]; the bounds reach the scan."""
-    return (enc.filter(in_day_range("date", start, end) & qualifying_encounter())
+    return (enc.filter(encounter_days(enc, start, end) & qualifying_encounter())
             .select("doctorid", "facilityid", day_of("date").alias("day")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codesync import config as C
-from codesync.functions.predicates import in_day_range, qualifying_encounter
+from codesync.functions.predicates import encounter_days, qualifying_encounter
 from codesync.functions.strings import eq_text, is_blank, norm, text_len, trimmed
 from codesync.operators.latest import latest_per_key
 from codesync.plans import detect as D
@@ -169,7 +169,7 @@ def orphan_encounters(enc: DataFrame, doctors: DataFrame) -> DataFrame:
 
 def approx_active_providers_per_facility(enc: DataFrame, start: dt.date, end: dt.date, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct providers with a qualifying encounter per facility (HyperLogLog, ``rsd`` error)."""
-    rows = enc.filter(in_day_range("date", start, end) & qualifying_encounter() & F.col("facilityid").isNotNull())
+    rows = enc.filter(encounter_days(enc, start, end) & qualifying_encounter() & F.col("facilityid").isNotNull())
     return rows.groupBy("facilityid").agg(F.approx_count_distinct("doctorid", rsd).cast("double").alias("providers"))
 
 

@@ -26,35 +26,41 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 _CHECKED: set[tuple] = set()
 
+# Partition columns a landed table may carry besides its declared columns.
+PARTITION_COLUMNS = {"visit_date"}
 
-def check_schema(spark: SparkSession, paths: list[str], schema: T.StructType, name: str = "") -> None:
-    """Compare the stored schema (file footers only) with the declared one and fail on a mismatch.
 
-    A path set already checked against the same schema in this process is not read again.
-    """
-    key = (tuple(paths), schema.json(), tuple(fs.stamp(spark, p) for p in paths))
-    if key in _CHECKED:
-        return
-    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(*paths).schema.fields}
+def _problems(stored: T.StructType, schema: T.StructType) -> list[str]:
+    types = {f.name.lower(): f.dataType for f in stored.fields}
     problems = []
     for f in schema.fields:
-        got = stored.get(f.name.lower())
+        got = types.get(f.name.lower())
         if got is None:
             problems.append(f"{f.name}: missing")
         elif got != f.dataType:
             problems.append(f"{f.name}: stored {got.simpleString()}, declared {f.dataType.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"table {name or paths[0]} does not match its declared schema: " + "; ".join(problems))
-    _CHECKED.add(key)
+    return problems
 
 
 def read_table(spark: SparkSession, paths: str | list[str], schema: T.StructType, name: str = "",
                check: bool = True) -> DataFrame:
-    """Scan Parquet with a declared schema (no inference); filters and projections push into the scan."""
+    """Scan Parquet with a declared schema; filters and projections push into the scan.
+
+    With ``check`` the stored schema (file footers only) must have every declared column with
+    the declared type, else ``SchemaMismatch``; files disagreeing with it fail the scan itself.
+    The ``visit_date`` partition column of a landed encounter table is kept after the declared ones.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    if check:
-        check_schema(spark, paths, schema, name)
-    return spark.read.schema(schema).parquet(*paths)
+    key = (tuple(paths), schema.json(), tuple(fs.stamp(spark, p) for p in paths))
+    if not check or key in _CHECKED:
+        return spark.read.schema(schema).parquet(*paths)
+    found = spark.read.parquet(*paths)
+    problems = _problems(found.schema, schema)
+    if problems:
+        raise SchemaMismatch(f"table {name or paths[0]} does not match its declared schema: " + "; ".join(problems))
+    _CHECKED.add(key)
+    extra = [c for c in found.columns if c.lower() in PARTITION_COLUMNS]
+    return found.select(*[f.name for f in schema.fields], *extra)
 
 
 def empty_queue(spark: SparkSession) -> DataFrame:

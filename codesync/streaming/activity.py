@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codesync.functions.dates import day_of
-from codesync.functions.predicates import in_day_range, qualifying_encounter
+from codesync.functions.predicates import encounter_days, qualifying_encounter
 
 LATE_AFTER_DAYS = 30
 
@@ -20,7 +20,7 @@ def not_late(days: int = LATE_AFTER_DAYS) -> Column:
 
 def qualifying_stream(enc: DataFrame, start: dt.date, end: dt.date, late_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Qualifying, non-late encounter rows in [start, end] as (doctorid, facilityid, day)."""
-    return (enc.filter(in_day_range("date", start, end) & qualifying_encounter() & not_late(late_days))
+    return (enc.filter(encounter_days(enc, start, end) & qualifying_encounter() & not_late(late_days))
             .select("doctorid", "facilityid", day_of("date").alias("day")))
 
 

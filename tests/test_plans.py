@@ -37,3 +37,20 @@ def test_latest_version_is_an_aggregate_not_a_global_window(spark):
     text = plan(jobs.current_mappings(spark, root))
     assert "HashAggregate" in text or "ObjectHashAggregate" in text or "SortAggregate" in text
     assert "Window [" not in text
+
+
+def test_landed_encounters_prune_date_partitions(spark, scratch):
+    from codesync.plans import detect as D
+    from codesync.sources.ingest import ingest_encounters
+    from codesync.sources.tables import Tables
+
+    root = compare.data_dir("sf0.001")
+    ingest_encounters(spark, f"{root}/enc.parquet", f"{scratch}/enc", f"{scratch}/quarantine")
+    enc = Tables.at(spark, scratch, ["enc"])["enc"]
+    import datetime as dt
+    df = D.encounter_activity(enc, dt.date(2026, 5, 15), dt.date(2026, 7, 15))
+    text = plan(df)
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(visit_date" in scan and "visit_date" in scan
+    raw = D.encounter_activity(Tables.at(spark, root, ["enc"])["enc"], dt.date(2026, 5, 15), dt.date(2026, 7, 15))
+    assert sorted(df.collect()) == sorted(raw.collect())
