@@ -17,7 +17,8 @@ from codesync.functions.dates import day_of, ntz
 from codesync.functions.predicates import (
     active_office, active_provider_user, encounter_days, qualifying_encounter, usable_npi, well_formed_npi,
 )
-from codesync.functions.strings import approx_eq, blank_to_null, eq_text, in_texts, text_len, trimmed, truncate
+from codesync.functions.strings import approx_eq, blank_to_null, eq_text, in_texts, trimmed, truncate
+from codesync.operators.conform import Rule, conform
 from codesync.operators.latest import latest_per_key
 from codesync.operators.merge import delete_where
 from codesync.plans.runset import RunSet
@@ -203,24 +204,19 @@ def _seen_at_home(providers: DataFrame, activity: DataFrame, extra: tuple[str, .
             .select("interface_id", *extra, *_PROVIDER_COLS).distinct())
 
 
-def blocker_rules(speciality: Column, facility_code: Column) -> list[tuple[str, Column]]:
-    """Declared width and NULL rules of the candidate tables, in the order they are checked."""
-    return [
-        ("null_speciality", speciality.isNull()),
-        ("speciality_over_60", text_len(speciality) > C.SPECIALITY_WIDTH),
-        ("facility_code_over_10", facility_code.isNull() | (text_len(facility_code) > C.FACILITY_CODE_WIDTH)),
-    ]
+# Declared rules of the candidate tables, in the order they are checked.
+CANDIDATE_RULES = [
+    Rule("null_speciality", "speciality", not_null=True),
+    Rule("speciality_over_60", "speciality", width=C.SPECIALITY_WIDTH),
+    Rule("facility_code_over_10", "facility_code", not_null=True, width=C.FACILITY_CODE_WIDTH),
+]
 
 
 def fail_on_blockers(candidates: DataFrame, kind: str) -> DataFrame:
-    """Fail the job when a candidate breaks a declared width or NULL rule (checked as rows stream by)."""
-    broken = None
-    for _, cond in blocker_rules(F.col("speciality"), F.col("facility_code")):
-        broken = cond if broken is None else broken | cond
-    msg = F.concat(F.lit(f"{kind} load blocked: candidate doctorid="), F.coalesce(F.col("doctorid").cast("string"), F.lit("NULL")),
-                   F.lit(" interface="), F.coalesce(F.col("interface_id").cast("string"), F.lit("NULL")),
-                   F.lit(" breaks a declared width or NULL rule"))
-    return candidates.filter(F.when(F.coalesce(broken, F.lit(False)), F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
+    """Fail the load when a candidate breaks a declared width or NULL rule (checked as rows stream by)."""
+    who = F.concat(F.lit("candidate doctorid="), F.coalesce(F.col("doctorid").cast("string"), F.lit("NULL")),
+                   F.lit(" interface="), F.coalesce(F.col("interface_id").cast("string"), F.lit("NULL")))
+    return conform(candidates, CANDIDATE_RULES, f"{kind} load blocked", who)
 
 
 def pm_candidates(providers: DataFrame, pmcodes: DataFrame, facilities: DataFrame, activity: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from codesync import config as C
 from codesync.functions.predicates import encounter_days, qualifying_encounter
 from codesync.functions.strings import eq_text, is_blank, norm, text_len, trimmed
+from codesync.operators.conform import violations
 from codesync.operators.latest import latest_per_key
 from codesync.plans import detect as D
 from codesync.plans.queue import kind_of
@@ -240,10 +241,7 @@ def blocked_by_facility(providers: DataFrame, tables, activity: DataFrame, lab:
 
 def load_blockers(pm_candidates: DataFrame, lab_candidates: DataFrame) -> DataFrame:
     """One row per candidate and broken declared rule (NULL speciality, widths), in rule order."""
-    rows = None
-    for kind, cand in ((C.PM, pm_candidates), (C.LAB, lab_candidates)):
-        for rule, cond in D.blocker_rules(F.col("speciality"), F.col("facility_code")):
-            part = cand.filter(F.coalesce(cond, F.lit(False))).select(
-                F.lit(kind).alias("mapping_type"), "interface_id", "doctorid", "facility_id", F.lit(rule).alias("rule"))
-            rows = part if rows is None else rows.unionByName(part)
-    return rows
+    keys = ["mapping_type", "interface_id", "doctorid", "facility_id"]
+    pm = violations(pm_candidates.withColumn("mapping_type", F.lit(C.PM)), D.CANDIDATE_RULES, keys)
+    lab = violations(lab_candidates.withColumn("mapping_type", F.lit(C.LAB)), D.CANDIDATE_RULES, keys)
+    return pm.unionByName(lab)
