@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codesync.sources import fs
@@ -87,6 +88,43 @@ class Tables:
         names = list(names) if names is not None else list(TABLES)
         return cls(spark, {n: [table_path(spark, root, n)] for n in names}, check)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None,
+                     names: Iterable[str] | None = None) -> "Tables":
+        """Tables registered in the session catalog (metastore tables or views), checked against the declared schemas."""
+        out = {}
+        for n in (list(names) if names is not None else list(TABLES)):
+            df = spark.table(f"{database}.{n}" if database else n)
+            problems = _problems(df.schema, TABLES[n])
+            if problems:
+                raise SchemaMismatch(f"table {n} does not match its declared schema: " + "; ".join(problems))
+            out[n] = df.select(*[f.name for f in TABLES[n].fields])
+        return cls(spark, out)
+
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict, names: Iterable[str] | None = None,
+                  qualify: str = "{name}", partition_column: dict | None = None, num_partitions: int = 64) -> "Tables":
+        """Tables read straight from the source database over JDBC, cast to the declared schemas.
+
+        ``qualify`` maps a table name to the database's name for it (for example
+        ``"dbo.{name}"``).  Large tables should name a numeric ``partition_column`` (table name to
+        (column, lower, upper)) so the read is split into ``num_partitions`` parallel range queries.
+        """
+        out = {}
+        for n in (list(names) if names is not None else list(TABLES)):
+            reader = spark.read.format("jdbc").option("url", url).option("dbtable", qualify.format(name=n))
+            for k, v in properties.items():
+                reader = reader.option(k, v)
+            if partition_column and n in partition_column:
+                col, lo, hi = partition_column[n]
+                reader = (reader.option("partitionColumn", col).option("lowerBound", lo).option("upperBound", hi)
+                          .option("numPartitions", num_partitions))
+            df = reader.load()
+            cols = {c.lower(): c for c in df.columns}
+            out[n] = df.select(*[F.col(cols.get(f.name.lower(), f.name)).cast(f.dataType).alias(f.name)
+                                 for f in TABLES[n].fields])
+        return cls(spark, out)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             src = self.sources[name]

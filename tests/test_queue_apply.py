@@ -110,3 +110,38 @@ def test_cycle_restart_resumes_with_the_same_result(spark, scratch, monkeypatch)
     assert sorted(resumed["interfacemappinglog"].collect()) == expected
     audits = [r for r in resumed["interfacedashboardlogs"].collect()]
     assert len(audits) == 2
+
+
+def test_catalog_tables_feed_the_same_detection(spark):
+    import compare
+    from codesync.sources.tables import Tables
+
+    root = compare.data_dir("sf0.001")
+    stored = Tables.at(spark, root)
+    for name in stored.sources:
+        stored[name].createOrReplaceTempView(name)
+    viewed = Tables.from_catalog(spark)
+    sel_a, sel_b = P.select_all(stored, CLOCK.as_of), P.select_all(viewed, CLOCK.as_of)
+    got_a = P.detect_changes(stored, sel_a.lab, sel_a.pm, CLOCK.utc, False).collect()
+    got_b = P.detect_changes(viewed, sel_b.lab, sel_b.pm, CLOCK.utc, False).collect()
+    assert sorted(got_a) == sorted(got_b) and got_a
+
+
+def test_validation_writes_rejected_runs(spark, scratch):
+    import compare
+    from codesync import jobs
+    from codesync.plans.runs import runs_frame
+    from codesync.sources.snapshots import RunStore
+
+    root = compare.data_dir("sf0.001")
+    reqs = runs_frame(spark, [C.Run(3, 1, dt.date(2026, 5, 15), dt.date(2026, 7, 15)),
+                              C.Run(None, 1, dt.date(2026, 5, 15), None),
+                              C.Run(3, 2, dt.date(2026, 5, 15), None),
+                              C.Run(3, 1, dt.date(2026, 7, 1), None),
+                              C.Run(999, 1, dt.date(2026, 5, 15), None)])
+    out = jobs.validate_runs(spark, root, C.PM, reqs, dt.date(2026, 6, 15), out=scratch)
+    assert sorted((r.interface_id or 0, r.accepted, r.reason or "") for r in out.collect()) == [
+        (0, False, "no_interface"), (3, False, "bad_method"), (3, False, "bad_start"), (3, True, ""),
+        (999, False, "unknown_interface")]
+    rejected = spark.read.parquet(RunStore(spark, scratch).table_paths("validate")["rejected_runs"])
+    assert rejected.count() == 4
