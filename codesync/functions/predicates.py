@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from codesync import config as C
 from codesync.functions.dates import ntz
-from codesync.functions.strings import eq_text, is_blank, starts_with_ci, text_len
 
 
 def active_office(pos: str = "pos", deleteflag: str = "deleteflag", code: str = "code") -> Column:
@@ -17,37 +16,37 @@ def active_office(pos: str = "pos", deleteflag: str = "deleteflag", code: str =
 
     A NULL code is not active (the NOT LIKE test is unknown).
     """
-    return (F.col(pos) == C.OFFICE_POS) & (F.col(deleteflag) == 0) & ~starts_with_ci(code, C.TEST_PREFIX)
+    return F.expr(f"`{pos}` = {C.OFFICE_POS} AND `{deleteflag}` = 0 AND NOT "
+                  f"(lower(substring(`{code}`, 1, {len(C.TEST_PREFIX)})) = '{C.TEST_PREFIX.lower()}')")
 
 
 def active_provider_user(ulname: str = "ulname", status: str = "status", usertype: str = "usertype",
                          delflag: str = "delflag") -> Column:
     """A provider login (usertype 1) that is enabled, not deleted and not a 'zz' test account."""
-    return (~starts_with_ci(ulname, C.TEST_PREFIX) & (F.col(status) == 0) & (F.col(usertype) == 1)
-            & (F.col(delflag) == 0))
+    return F.expr(f"NOT (lower(substring(`{ulname}`, 1, {len(C.TEST_PREFIX)})) = '{C.TEST_PREFIX.lower()}') "
+                  f"AND `{status}` = 0 AND `{usertype}` = 1 AND `{delflag}` = 0")
 
 
 def well_formed_npi(npi: str = "npi") -> Column:
     """Not NULL, not blank and 10 characters long once trailing spaces are removed (no digit test)."""
-    return F.col(npi).isNotNull() & ~is_blank(npi) & (text_len(npi) == C.NPI_LENGTH)
+    return F.expr(f"`{npi}` IS NOT NULL AND NOT (trim(`{npi}`) = '') AND length(rtrim(`{npi}`)) = {C.NPI_LENGTH}")
 
 
 def placeholder_npi(npi: str = "npi") -> Column:
     """Starts with one of the placeholder prefixes."""
-    cond = F.lit(False)
-    for p in C.PLACEHOLDER_NPI_PREFIXES:
-        cond = cond | F.col(npi).startswith(p)
-    return cond
+    return F.expr(" OR ".join(f"startswith(`{npi}`, '{p}')" for p in C.PLACEHOLDER_NPI_PREFIXES))
 
 
 def usable_npi(npi: str = "npi") -> Column:
     """An NPI a mapping can be correct for: not blank and no placeholder (NULL counts as unusable)."""
-    return F.coalesce(~is_blank(npi) & ~placeholder_npi(npi), F.lit(False))
+    bad = " OR ".join(f"startswith(`{npi}`, '{p}')" for p in C.PLACEHOLDER_NPI_PREFIXES)
+    return F.expr(f"coalesce(NOT (trim(`{npi}`) = '') AND NOT ({bad}), false)")
 
 
 def qualifying_encounter(enctype: str = "enctype", deleteflag: str = "deleteflag", status: str = "status") -> Column:
     """A patient visit that is not deleted and not cancelled; a NULL status does not qualify."""
-    return (F.col(enctype) == C.PATIENT_VISIT) & (F.col(deleteflag) == 0) & ~eq_text(status, C.CANCELLED_STATUS)
+    return F.expr(f"`{enctype}` = {C.PATIENT_VISIT} AND `{deleteflag}` = 0 AND "
+                  f"NOT (lower(rtrim(`{status}`)) = '{C.CANCELLED_STATUS.lower()}')")
 
 
 def in_day_range(ts: str, start: dt.date, end: dt.date, day_partition: str | None = None) -> Column:
