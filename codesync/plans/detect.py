@@ -89,7 +89,7 @@ def eligible_providers(doctors: DataFrame, users: DataFrame, grouppermissions: D
             .select("doctorid", "facilityid", "npi", "hl7id", "speciality", "ulname", "ufname"))
 
 
-def _pm_status(base: DataFrame, maps: DataFrame) -> DataFrame:
+def pm_status(base: DataFrame, maps: DataFrame) -> DataFrame:
     """Attach the current provider mapping to (interface_id, provider) rows and judge it."""
     j = base.join(maps, (F.col("interface_id") == F.col("pmid")) & (F.col("doctorid") == F.col("itemid")), "left")
     correct = (approx_eq("externalcode", "hl7id") & approx_eq("externalcode", "npi") & usable_npi("npi"))
@@ -100,7 +100,7 @@ def _pm_status(base: DataFrame, maps: DataFrame) -> DataFrame:
     )
 
 
-def _lab_status(base: DataFrame, maps: DataFrame) -> DataFrame:
+def lab_status(base: DataFrame, maps: DataFrame) -> DataFrame:
     j = base.join(maps, (F.col("interface_id") == F.col("labid")) & (F.col("doctorid") == F.col("itemid")), "left")
     correct = approx_eq("code", "npi") & usable_npi("npi")
     return j.select(
@@ -116,13 +116,13 @@ _PROVIDER_COLS = ["doctorid", "facilityid", "npi", "hl7id", "speciality"]
 def pm_provider_status(providers: DataFrame, pmcodes: DataFrame, runs: RunSet) -> DataFrame:
     """Per run and eligible provider: the current provider mapping and whether it is correct."""
     base = runs.for_each_run(providers.select(*_PROVIDER_COLS)).select("interface_id", *_PROVIDER_COLS)
-    return _pm_status(base, current_pm_mappings(pmcodes, runs, "D"))
+    return pm_status(base, current_pm_mappings(pmcodes, runs, "D"))
 
 
 def lab_provider_status(providers: DataFrame, labcodes: DataFrame, runs: RunSet) -> DataFrame:
     """Per run and eligible provider: the current lab code and whether it is correct (hl7id not compared)."""
     base = runs.for_each_run(providers.select(*_PROVIDER_COLS)).select("interface_id", *_PROVIDER_COLS)
-    return _lab_status(base, current_lab_codes(labcodes, runs))
+    return lab_status(base, current_lab_codes(labcodes, runs))
 
 
 # ---------------------------------------------------------------- encounters
@@ -193,7 +193,7 @@ def encounter_activity_by_run(enc: DataFrame, lab_runs: RunSet, pm_runs: RunSet)
 
 # ---------------------------------------------------------------- candidates
 
-def _seen_at_home(providers: DataFrame, activity: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def seen_at_home(providers: DataFrame, activity: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """(interface_id, provider) for providers with activity in the run's window at their home facility.
 
     ``extra`` activity columns (such as the as_of day of a backfill) are carried along as keys.
@@ -222,10 +222,10 @@ def fail_on_blockers(candidates: DataFrame, kind: str) -> DataFrame:
 def pm_candidates(providers: DataFrame, pmcodes: DataFrame, facilities: DataFrame, activity: DataFrame,
                   runs: RunSet, extra: tuple[str, ...] = ()) -> DataFrame:
     """Providers with a wrong or missing PM mapping, seen at home, whose home office is correctly configured."""
-    at_home = _seen_at_home(providers, activity, extra)
+    at_home = seen_at_home(providers, activity, extra)
     ready = pm_facility_status(facilities, pmcodes, runs).filter(F.col("is_correct") == 1).select(
         F.col("interface_id").alias("_f_run"), "facility_id", "facility_code")
-    status = _pm_status(at_home, current_pm_mappings(pmcodes, runs, "D")).filter(F.col("is_correct") == 0)
+    status = pm_status(at_home, current_pm_mappings(pmcodes, runs, "D")).filter(F.col("is_correct") == 0)
     j = status.join(ready, (F.col("interface_id") == F.col("_f_run")) & (F.col("facilityid") == F.col("facility_id")))
     npi = trimmed("npi")
     return j.select(
@@ -237,12 +237,12 @@ def pm_candidates(providers: DataFrame, pmcodes: DataFrame, facilities: DataFram
 def lab_candidates(providers: DataFrame, labcodes: DataFrame, facilities: DataFrame, labinterfaceinfo: DataFrame,
                    lablist: DataFrame, activity: DataFrame, runs: RunSet, extra: tuple[str, ...] = ()) -> DataFrame:
     """Providers with a wrong or missing lab code, seen at home, whose home office sends to the lab."""
-    at_home = _seen_at_home(providers, activity, extra)
+    at_home = seen_at_home(providers, activity, extra)
     links = lab_links(labinterfaceinfo, lablist, runs)
     offices = active_offices(facilities).select("facility_id", "facility_code")
     ready = links.join(offices, F.col("facilityid") == F.col("facility_id")).select(
         F.col("labid").alias("_f_run"), "facility_id", "facility_code")
-    status = _lab_status(at_home, current_lab_codes(labcodes, runs)).filter(F.col("is_correct") == 0)
+    status = lab_status(at_home, current_lab_codes(labcodes, runs)).filter(F.col("is_correct") == 0)
     j = status.join(ready, (F.col("interface_id") == F.col("_f_run")) & (F.col("facilityid") == F.col("facility_id")))
     npi = trimmed("npi")
     return j.select(

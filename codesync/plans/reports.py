@@ -184,10 +184,10 @@ def mapping_coverage(providers: DataFrame, pmcodes: DataFrame, labcodes: DataFra
     base = providers.select("doctorid", "npi", "hl7id")
     eligible = base.count()
     pm_maps = D.current_pm_mappings(pmcodes, pm, "D")
-    pm_st = D._pm_status(pm_maps.select(F.col("pmid").alias("interface_id"), F.col("itemid").alias("doctorid"))
+    pm_st = D.pm_status(pm_maps.select(F.col("pmid").alias("interface_id"), F.col("itemid").alias("doctorid"))
                          .join(base, "doctorid"), pm_maps)
     lab_maps = D.current_lab_codes(labcodes, lab)
-    lab_st = D._lab_status(lab_maps.select(F.col("labid").alias("interface_id"), F.col("itemid").alias("doctorid"))
+    lab_st = D.lab_status(lab_maps.select(F.col("labid").alias("interface_id"), F.col("itemid").alias("doctorid"))
                            .join(base, "doctorid"), lab_maps)
     counts = (pm_st.select(F.lit(C.PM).alias("mapping_type"), "interface_id", "is_correct")
               .unionByName(lab_st.select(F.lit(C.LAB).alias("mapping_type"), "interface_id", "is_correct"))
@@ -220,14 +220,14 @@ def blocked_by_facility(providers: DataFrame, tables, activity: DataFrame, lab:
     """Per run and home facility, providers needing a change and seen at home whose office is not ready."""
     parts = []
     if pm.ids:
-        at_home = D._seen_at_home(providers, activity.filter(F.col("mapping_type") == C.PM))
-        st = D._pm_status(at_home, D.current_pm_mappings(tables["pmcodes"], pm, "D")).filter(F.col("is_correct") == 0)
+        at_home = D.seen_at_home(providers, activity.filter(F.col("mapping_type") == C.PM))
+        st = D.pm_status(at_home, D.current_pm_mappings(tables["pmcodes"], pm, "D")).filter(F.col("is_correct") == 0)
         ready = D.pm_facility_status(tables["edi_facilities"], tables["pmcodes"], pm).filter(F.col("is_correct") == 1)
         parts.append(st.join(ready.select("interface_id", F.col("facility_id").alias("facilityid")),
                              ["interface_id", "facilityid"], "left_anti").withColumn("mapping_type", F.lit(C.PM)))
     if lab.ids:
-        at_home = D._seen_at_home(providers, activity.filter(F.col("mapping_type") == C.LAB))
-        st = D._lab_status(at_home, D.current_lab_codes(tables["labcodes"], lab)).filter(F.col("is_correct") == 0)
+        at_home = D.seen_at_home(providers, activity.filter(F.col("mapping_type") == C.LAB))
+        st = D.lab_status(at_home, D.current_lab_codes(tables["labcodes"], lab)).filter(F.col("is_correct") == 0)
         ready = D.lab_facility_status(tables["edi_facilities"], tables["labinterfaceinfo"], tables["lablist"], lab).filter(
             F.col("is_linked") == 1)
         parts.append(st.join(ready.select("interface_id", F.col("facility_id").alias("facilityid")),
