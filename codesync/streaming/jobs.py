@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from codesync import config as C
 from codesync.config import Clock
 from codesync.plans import apply as A
-from codesync.plans import detect as D
 from codesync.plans import pipeline as P
 from codesync.plans import queue as Q
 from codesync.plans import runs as R
