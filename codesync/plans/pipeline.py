@@ -63,9 +63,12 @@ def select_days(tables: Tables, days: list[dt.date]) -> dict[dt.date, Selection]
     lab = R.validate_runs(R.select_lab_runs(R.for_days(tables["lablist"], days), F.col("as_of")), tables["lablist"], C.LAB)
     pm = R.validate_runs(R.select_pm_runs(R.for_days(tables["pmlist"], days), F.col("as_of")), tables["pmlist"], C.PM,
                          F.col("as_of"))
+    bound = C.DEFAULT_LIMITS.max_runs
     rows = (lab.withColumn("kind", F.lit(C.LAB)).unionByName(pm.withColumn("kind", F.lit(C.PM)))
             .filter(F.col("accepted")).select("kind", "as_of", "interface_id", "match_method", "start_date", "end_date")
-            .collect())
+            .limit(bound + 1).collect())
+    if len(rows) > bound:
+        raise ValueError(f"more than {bound} runs requested across the backfill days")
     out = {}
     for d in days:
         picked = {k: RunSet(tuple(tuple(r)[2:] for r in rows if r["as_of"] == d and r["kind"] == k)) for k in C.KINDS}
