@@ -54,3 +54,11 @@ def test_landed_encounters_prune_date_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(visit_date" in scan and "visit_date" in scan
     raw = D.encounter_activity(Tables.at(spark, root, ["enc"])["enc"], dt.date(2026, 5, 15), dt.date(2026, 7, 15))
     assert sorted(df.collect()) == sorted(raw.collect())
+
+
+def test_command_line_lists_runnable_jobs():
+    from codesync.__main__ import available
+
+    names = available()
+    assert "load_all_interfaces" in names and "encounter_activity_stream" in names
+    assert "validate_runs" not in names
