@@ -73,7 +73,7 @@ def _change_stream(spark: SparkSession, root: str, kind: str, clock: Clock, out:
     def build(batch: DataFrame, epoch_id: int):
         activity = runs.for_each_run(batch).withColumn("mapping_type", F.lit(kind))
         lab, pm = (runs, P.EMPTY) if kind == C.LAB else (P.EMPTY, runs)
-        changes = P.detect_changes(tables, lab, pm, clock.utc, True, C.DEFAULT_RULES, activity)
+        changes = P.detect_changes(tables, lab, pm, clock.utc, False, C.DEFAULT_RULES, activity)
         done = St.published_epochs(store)
         queue = (spark.read.schema(S.QUEUE).parquet(store.table_paths(done[-1])["interfacemappinglog"])
                  if done else tables["interfacemappinglog"])

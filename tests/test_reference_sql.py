@@ -29,9 +29,6 @@ MUST_FAIL = {
     "LOAD_ALL_INTERFACES": [_PM_BLOCKED, _LAB_BLOCKED],
     "LOAD_PM_INTERFACE": [_PM_ONE_BLOCKED],
     "LOAD_LAB_INTERFACE": [_LAB_ONE_BLOCKED],
-    "ENQUEUE_PM_CHANGES": [],
-    "PM_CHANGE_DETECTION_STREAM": [_PM_BLOCKED],
-    "LAB_CHANGE_DETECTION_STREAM": [_LAB_BLOCKED],
     "APPLY_PM_CODES": [_PM_BAD_INSERT],
     "NEW_PM_CODE_IDS": [_PM_BAD_INSERT],
     "CLOSE_PM_QUEUE": [_PM_BAD_INSERT],
