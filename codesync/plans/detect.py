@@ -90,7 +90,7 @@ def eligible_providers(doctors: DataFrame, users: DataFrame, grouppermissions: D
 
 
 def pm_status(base: DataFrame, maps: DataFrame) -> DataFrame:
-    """Attach the current provider mapping to (interface_id, provider) rows and judge it."""
+    """Attach the current provider mapping to (interface_id, provider) rows and decide whether it is correct."""
     j = base.join(maps, (F.col("interface_id") == F.col("pmid")) & (F.col("doctorid") == F.col("itemid")), "left")
     correct = (approx_eq("externalcode", "hl7id") & approx_eq("externalcode", "npi") & usable_npi("npi"))
     return j.select(

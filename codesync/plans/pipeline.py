@@ -30,7 +30,7 @@ EMPTY = RunSet(())
 
 @dataclass
 class Selection:
-    """Validated runs of both kinds: every request with its verdict, and the accepted ones."""
+    """Validated runs of both kinds: every request with its outcome, and the accepted ones."""
 
     lab_checked: DataFrame
     pm_checked: DataFrame
