@@ -223,8 +223,10 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
     """Replay the master load for each day in order, each on the queue the previous one left.
 
     Detection does not depend on the queue, so the changes of every day are computed in one
-    plan with one scan of the encounters over all windows, stored once, and then merged into
-    the queue day by day, writing the queue after each day.
+    plan with one scan of the encounters over all windows and stored once.  The rows the
+    day-by-day merges would insert are then numbered once; each day's queue (written after each
+    day) is the original queue plus the rows inserted so far, refreshed by the newest change per
+    key up to that day, which equals merging day after day.
     """
     spark = tables.spark
     selections = select_days(tables, as_of_days)
@@ -245,11 +247,12 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
         return {"changes": detect_changes(tables, lab, pm, utc, True, rules, act, ("as_of",))}
 
     changes = spark.read.parquet(store.run_phase("changes", all_changes)["changes"])
+    base = tables["interfacemappinglog"]
+    ins_paths = store.run_phase("inserts", lambda: {"inserted": Q.replay_inserts(base, changes, "as_of")})
+    inserted = spark.read.parquet(ins_paths["inserted"])
     t = tables
     for d in as_of_days:
-        day_changes = changes.filter(F.col("as_of") == F.lit(d)).drop("as_of")
-        queue = t["interfacemappinglog"]
-        paths = store.run_phase(f"load-{d.isoformat()}", lambda q=queue, c=day_changes: {
-            "interfacemappinglog": Q.enqueue(q, c)})
+        paths = store.run_phase(f"load-{d.isoformat()}", lambda day=d: {
+            "interfacemappinglog": Q.queue_on_day(base, inserted, changes, "as_of", day)})
         t = t.replace(interfacemappinglog=paths["interfacemappinglog"])
     return t

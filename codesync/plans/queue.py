@@ -38,19 +38,23 @@ def is_pending(kind: str | None = None) -> Column:
     return cond & (eq_text("mapping_type", kind) if kind else kind_of().isNotNull())
 
 
-def enqueue(queue: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert change rows of either kind into the queue; nothing is deleted.
+def _keyed_changes(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("_kind", kind_of()).withColumn("_iface", interface_of(F.col("_kind")))
 
-    A change matches every pending queue row of its kind with equal interface and doctorid
-    (NULL never matches); matched rows take the kind's refreshed columns and keep id and
-    timestamps.  Unmatched changes become new rows with consecutive ids above the current
-    maximum, Lab before PM, then by interface and doctorid.  Implemented rows and other kinds
-    pass through without a shuffle; only pending rows meet the changes in the join.
-    """
+
+def _open_rows(queue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pending rows of a known kind, all other rows) of a queue."""
     pending = F.coalesce(is_pending(), F.lit(False))
-    open_rows = queue.filter(pending).withColumn("_kind", kind_of())
-    other_rows = queue.filter(~pending)
-    ch = changes.withColumn("_kind", kind_of()).withColumn("_iface", interface_of(F.col("_kind")))
+    return queue.filter(pending).withColumn("_kind", kind_of()), queue.filter(~pending)
+
+
+def refresh(open_rows: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Pending rows (with ``_kind``) after taking the kind's refreshed columns from a matching change.
+
+    A change matches every pending row of its kind with equal interface and doctorid (NULL never
+    matches); matched rows keep id, timestamps and all other columns.
+    """
+    ch = _keyed_changes(changes)
     src = ch.select(F.col("_kind").alias("_s_kind"), F.col("_iface").alias("_s_iface"), F.col("doctorid").alias("_s_doc"),
                     *[F.col(c).alias(f"_s_{c}") for c in sorted(set(REFRESHED[C.PM]) | set(REFRESHED[C.LAB]))])
     cond = ((F.col("_kind") == F.col("_s_kind")) & (interface_of(F.col("_kind")) == F.col("_s_iface"))
@@ -64,17 +68,75 @@ def enqueue(queue: DataFrame, changes: DataFrame) -> DataFrame:
         hit = F.col("_s_kind").isin(kinds)
         return F.when(F.coalesce(hit, F.lit(False)), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
 
-    refreshed_rows = joined.select(*[refreshed(c) for c in queue.columns])
+    return joined.select(*[refreshed(c) for c in columns])
+
+
+def _rank() -> Column:
+    return F.when(F.col("_kind") == C.LAB, F.lit(KIND_RANK[C.LAB])).otherwise(F.lit(KIND_RANK[C.PM]))
+
+
+def enqueue(queue: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert change rows of either kind into the queue; nothing is deleted.
+
+    A change matches every pending queue row of its kind with equal interface and doctorid
+    (NULL never matches); matched rows take the kind's refreshed columns and keep id and
+    timestamps.  Unmatched changes become new rows with consecutive ids above the current
+    maximum, Lab before PM, then by interface and doctorid.  Implemented rows and other kinds
+    pass through without a shuffle; only pending rows meet the changes in the join.
+    """
+    open_rows, other_rows = _open_rows(queue)
+    refreshed_rows = refresh(open_rows, changes, queue.columns)
     keys = open_rows.select(F.col("_kind").alias("_s_kind"), interface_of(F.col("_kind")).alias("_s_iface"),
                             F.col("doctorid").alias("_s_doc"))
+    ch = _keyed_changes(changes)
     new = ch.join(keys, (F.col("_kind") == F.col("_s_kind")) & (F.col("_iface") == F.col("_s_iface"))
-                  & (F.col("doctorid") == F.col("_s_doc")), "left_anti")
-    rank = F.when(F.col("_kind") == C.LAB, F.lit(KIND_RANK[C.LAB])).otherwise(F.lit(KIND_RANK[C.PM]))
-    new = new.withColumn("_rank", rank)
+                  & (F.col("doctorid") == F.col("_s_doc")), "left_anti").withColumn("_rank", _rank())
     inserted = assign_ids(new, ["_rank", "_iface", "doctorid"], max_id(queue, "id"), "id")
     return other_rows.unionByName(refreshed_rows).unionByName(inserted.select(*queue.columns))
 
 
+def replay_inserts(queue: DataFrame, changes: DataFrame, day_col: str) -> DataFrame:
+    """New queue rows a sequence of merges (one per ``day_col`` value, in order) would add, with their ids.
+
+    A change becomes a new row on the first day its key (kind, interface, doctorid) appears, unless
+    a pending row already holds that key (a key with a NULL part never matches, so such a change is
+    new every day); ids follow (day, kind rank, interface, doctorid) above the
+    current maximum, exactly as merging day by day would number them.  Keeps ``day_col``.
+    """
+    open_rows, _ = _open_rows(queue)
+    keys = open_rows.select(F.col("_kind").alias("_s_kind"), interface_of(F.col("_kind")).alias("_s_iface"),
+                            F.col("doctorid").alias("_s_doc"))
+    ch = _keyed_changes(changes)
+    fresh = ch.join(keys, (F.col("_kind") == F.col("_s_kind")) & (F.col("_iface") == F.col("_s_iface"))
+                    & (F.col("doctorid") == F.col("_s_doc")), "left_anti")
+    whole = F.col("_kind").isNotNull() & F.col("_iface").isNotNull() & F.col("doctorid").isNotNull()
+    keyed = fresh.filter(whole)
+    first = keyed.groupBy(F.col("_kind").alias("_f_kind"), F.col("_iface").alias("_f_iface"),
+                          F.col("doctorid").alias("_f_doc")).agg(F.min(day_col).alias("_f_day"))
+    firsts = keyed.join(first, (F.col("_kind") == F.col("_f_kind")) & (F.col("_iface") == F.col("_f_iface"))
+                        & (F.col("doctorid") == F.col("_f_doc")) & (F.col(day_col) == F.col("_f_day")))
+    cols = [*changes.columns, "_kind", "_iface"]
+    # A change with a NULL key never matches a row, so every day that carries it inserts it again.
+    firsts = firsts.select(*cols).unionByName(fresh.filter(~whole).select(*cols)).withColumn("_rank", _rank())
+    numbered = assign_ids(firsts, [day_col, "_rank", "_iface", "doctorid"], max_id(queue, "id"), "id")
+    return numbered.select(*queue.columns, day_col)
+
+
+def queue_on_day(queue: DataFrame, inserts: DataFrame, changes: DataFrame, day_col: str, day) -> DataFrame:
+    """The queue after merging every change with ``day_col`` <= ``day``, one day after another.
+
+    Equals successive ``enqueue`` calls: rows inserted up to ``day`` join the queue, and every pending
+    row takes the refreshed columns of the newest change for its key up to ``day``.
+    """
+    upto = changes.filter(F.col(day_col) <= F.lit(day))
+    newest = (_keyed_changes(upto).groupBy("_kind", "_iface", "doctorid")
+              .agg(F.max(F.struct(F.col(day_col), *[F.col(c) for c in changes.columns if c != day_col])).alias("_n"))
+              .select(*[F.col(f"_n.{c}").alias(c) for c in changes.columns]))
+    grown = queue.unionByName(inserts.filter(F.col(day_col) <= F.lit(day)).drop(day_col))
+    open_rows, other_rows = _open_rows(grown)
+    return other_rows.unionByName(refresh(open_rows, newest.drop(day_col), queue.columns))
+
+
 PENDING_COLUMNS = {
     C.PM: ["id", "doctorid", "doctors_hl7id", "pmcodes_id", "pmcodes_ecwcode", "pmcodes_externalcode", "pmlist_id",
            "pmcodes_flag"],
