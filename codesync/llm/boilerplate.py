@@ -31,9 +31,9 @@ def widespread_lines(lines: DataFrame, min_sites: int, precision: int = 12) -> D
     spread = spread.select("key", "keeper", F.hll_sketch_estimate("sketch").alias("sites"))
     sure = spread.where(F.col("sites") > min_sites + margin).select("key", "keeper")
     near = spread.where(F.col("sites").between(min_sites - margin, min_sites + margin)).select("key")
-    exact = (lines.join(near, "key", "left_semi").groupBy("key", "site").agg(F.min("id").alias("id"))
-             .groupBy("key").agg(F.count("*").alias("sites"), F.min("id").alias("keeper"))
-             .where(F.col("sites") >= min_sites).select("key", "keeper"))
+    # Counted per site before the join, which a common line would otherwise fill with its copies.
+    exact = (lines.groupBy("key", "site").agg(F.min("id").alias("id")).join(near, "key", "left_semi").groupBy("key")
+             .agg(F.count("*").alias("sites"), F.min("id").alias("keeper")).where(F.col("sites") >= min_sites).select("key", "keeper"))
     return sure.unionByName(exact)
 
 
