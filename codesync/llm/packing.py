@@ -21,38 +21,66 @@ ISLAND_PIECES = 2000
 ISLANDS = 2
 POPULATION, GENERATIONS = 6, 12
 #: Words whose ids one task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 
 Bins = list[list[int]]
 
 
-class _WordIds(dict):
-    """Little-endian 32-bit ids of UTF-8 words between ASCII white space, which the tokenizer never joins text across."""
+class TokenIds:
+    """Token ids of whole texts, put together from those of their words.
+
+    Holds for tokenizers that ignore case, never join text across ASCII white space, and part letters and digits from
+    the punctuation after them. Words that a text brings new are tokenized in one call, a control character between them.
+    """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.encode = Tokenizer.from_file(tokenizer_file).encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[bytes, bytes] = {}
+        self.between = self._encode(b"\x02")
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        # This call spares the character offsets, a third of the time.
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[bytes]) -> None:
+        known = self.known
+        ended = {w: core for w in words if (core := w.rstrip(b".,;:!?")) != w and core[-1:].isalnum()}
+        new = list((words - ended.keys() | set(ended.values()) | {w[len(core):] for w, core in ended.items()}).difference(known))
+        alone = [w for w in new if b"\x02" in w or b"<" in w]  # may hold the mark between words, or a special token
+        for w in alone:
+            known[w] = self._encode(w).tobytes()
+        joined = [w for w in new if w not in known]
+        ids = self._encode(b" \x02 ".join(joined))
+        ends = [*(4 * np.flatnonzero(ids == self.between[0])).tolist(), 4 * len(ids)]
+        raw, at = ids.tobytes(), 0
+        for w, end in zip(joined, ends):
+            known[w], at = raw[at:end], end + 4
+        for w, core in ended.items():
+            known[w] = known[core] + known[w[len(core):]]
+
+    def of(self, text: bytes) -> bytes:
+        """Little-endian 32-bit ids of a UTF-8 text."""
+        words = (text if b"<" in text else text.lower()).split()
+        if new := set(words).difference(self.known):
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+                new = set(words)
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those over ``capacity``: (id, piece, start, length, ids_crc32)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(tokenizer)
+        tokens = TokenIds(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out: list[tuple[int, ...]] = []
             for k, text in enumerate(batch["text"].cast(pa.binary())):
-                ids = b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end
+                ids = tokens.of(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((k, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -166,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
                    text_col: str = "text") -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as it can.
 
-    ``tokenizer`` is the path, on every machine, of a tokenizer whose tokens never cross white space. Only documents
+    ``tokenizer`` is the path, on every machine, of a tokenizer such as ``TokenIds`` describes. Only documents
     longer than ``capacity`` are cut. Pieces are dealt into shards; on each, islands evolve packings apart, swap elites
     and go on. Well-filled sequences stay; the pieces of the others move on to fewer shards, until one holds them all.
 
