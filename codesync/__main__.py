@@ -1,21 +1,23 @@
 """Run one job from the command line.
 
-    python -m codesync JOB TABLES_FOLDER [--out RUN_FOLDER] [--result PATH]
+    python -m codesync JOB TABLES_FOLDER [--date DAY] [--interface ID --start DAY --end DAY] [--out RUN_FOLDER] [--result PATH]
 
 JOB is any function of ``codesync.jobs`` or ``codesync.streaming.jobs`` (for example
 ``load_all_interfaces`` or ``encounter_activity_stream``).  Jobs that write snapshots put them
 under ``--out`` (default: a new folder under ``spark.checkpoint.dir``); ``--result`` also saves
-the returned rows as Parquet, otherwise their count is printed.
+the returned rows as Parquet, otherwise their count is printed.  ``--date`` is the day the job
+runs for, today by default; ``--interface`` with its window picks the run of a single-interface load.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
 
-from codesync import jobs
+from codesync import config, jobs
 from codesync.streaming import jobs as stream_jobs
 
 
@@ -38,10 +40,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the tables")
     parser.add_argument("--out", help="run folder for written snapshots (reuse it to resume a stopped job)")
     parser.add_argument("--result", help="also save the returned rows as Parquet here")
+    day = dt.date.fromisoformat
+    parser.add_argument("--date", type=day, default=dt.date.today(), help="day the job runs for, YYYY-MM-DD (default: today)")
+    parser.add_argument("--interface", type=int, help="interface id of a single-interface load")
+    parser.add_argument("--start", type=day, help="first day of that load's encounter window")
+    parser.add_argument("--end", type=day, help="last day of that load's encounter window")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"codesync-{args.job}").getOrCreate()
     fn = jobs_by_name[args.job]
-    kwargs = {"out": args.out} if args.out and "out" in inspect.signature(fn).parameters else {}
+    takes = inspect.signature(fn).parameters
+    given = {"out": args.out, "clock": config.Clock.for_day(args.date), "as_of": args.date, "utc": config.Clock.for_day(args.date).utc}
+    if args.interface is not None:
+        if "run" not in takes:
+            parser.error(f"{args.job} takes no --interface")
+        given["run"] = config.Run(args.interface, start_date=args.start, end_date=args.end)
+    kwargs = {k: v for k, v in given.items() if k in takes and v is not None}
     df = fn(spark, args.tables, **kwargs)
     if args.result:
         df.write.parquet(args.result)

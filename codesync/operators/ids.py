@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codesync.sources import fs
+
 
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest existing id, 0 for an empty table (a single-value aggregate)."""
@@ -20,14 +22,20 @@ def assign_ids(df: DataFrame, order_cols: list[str], after: int, id_col: str = "
     range-partitioned on the order, numbered inside each ordered bucket, and shifted by the
     total size of the buckets before it (a table with one row per bucket, so its broadcast is
     bounded by the bucket count).  The result does not depend on how the input was partitioned.
+
+    Spark draws the cut points of the ranges from a sample, anew for each use.  The ranged rows are
+    therefore checkpointed once: sizes and positions then come from the same ranges.
     """
     spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fs.checkpoint_root(spark))
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_bucket", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_bucket").cast("long"), 33))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

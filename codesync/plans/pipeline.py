@@ -122,11 +122,13 @@ def _load(tables: Tables, store: RunStore, phase: str, selection: Selection, clo
           rules: C.InterfaceRules) -> Tables:
     """Detect (written once as ``<phase>-detect``), then merge the stored changes into the queue."""
     spark = tables.spark
+    given = (selection.lab.rows, selection.pm.rows, clock, rules, tables.paths())
     detected = store.run_phase(f"{phase}-detect", lambda: {
         "changes": detect_changes(tables, selection.lab, selection.pm, clock.utc, True, rules),
-        "rejected_runs": selection.rejected()})
+        "rejected_runs": selection.rejected()}, given=given)
     changes = spark.read.schema(S.CHANGE_ROWS).parquet(detected["changes"])
-    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(tables["interfacemappinglog"], changes)})
+    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(tables["interfacemappinglog"], changes)},
+                            given=given)
     return tables.replace(interfacemappinglog=paths["interfacemappinglog"])
 
 
@@ -155,16 +157,17 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
     spark = tables.spark
     codes = "pmcodes" if kind == C.PM else "labcodes"
     name = kind.lower()
+    given = (kind, clock, close_updates, tables.paths())
 
     def snapshot():
         pending = Q.pending_changes(tables["interfacemappinglog"], tables["users"], kind)
         return {"pending": pending}
 
-    pend_paths = store.run_phase(f"{prefix}{name}-pending", snapshot)
+    pend_paths = store.run_phase(f"{prefix}{name}-pending", snapshot, given=given)
     pending = spark.read.parquet(pend_paths["pending"])
     code_schema = S.PMCODES if kind == C.PM else S.LABCODES
     ins_paths = store.run_phase(f"{prefix}{name}-inserts",
-                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind)})
+                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind)}, given=given)
     inserted = spark.read.schema(code_schema).parquet(ins_paths["inserted"])
     new_ids = A.new_code_ids(inserted, kind)
 
@@ -177,7 +180,7 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
             out["doctors"] = A.sync_provider_ids(tables["doctors"], pending)
         return out
 
-    paths = store.run_phase(f"{prefix}{name}-apply", build)
+    paths = store.run_phase(f"{prefix}{name}-apply", build, given=given)
     new = {codes: paths[codes], "interfacemappinglog": paths["interfacemappinglog"]}
     if "doctors" in paths:
         new["doctors"] = paths["doctors"]
@@ -227,8 +230,13 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
     day-by-day merges would insert are then numbered once; each day's queue (written after each
     day) is the original queue plus the rows inserted so far, refreshed by the newest change per
     key up to that day, which equals merging day after day.
+
+    A run folder may be used again with more days after the ones before: their queues stay, and
+    the changes are detected anew for the longer list.
     """
     spark = tables.spark
+    given = (as_of_days, rules, utc_time, tables.paths())
+    span = f"{as_of_days[0].isoformat()}-{as_of_days[-1].isoformat()}-{len(as_of_days)}" if as_of_days else "none"
     selections = select_days(tables, as_of_days)
 
     def all_changes():
@@ -246,13 +254,15 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
         utc = F.to_timestamp_ntz(F.concat(F.col("as_of").cast("string"), F.lit(f" {utc_time.isoformat()}")))
         return {"changes": detect_changes(tables, lab, pm, utc, True, rules, act, ("as_of",))}
 
-    changes = spark.read.parquet(store.run_phase("changes", all_changes)["changes"])
+    changes = spark.read.parquet(store.run_phase(f"changes-{span}", all_changes, given=given)["changes"])
     base = tables["interfacemappinglog"]
-    ins_paths = store.run_phase("inserts", lambda: {"inserted": Q.replay_inserts(base, changes, "as_of")})
+    ins_paths = store.run_phase(f"inserts-{span}", lambda: {"inserted": Q.replay_inserts(base, changes, "as_of")},
+                                given=given)
     inserted = spark.read.parquet(ins_paths["inserted"])
     t = tables
-    for d in as_of_days:
+    for k, d in enumerate(as_of_days):
         paths = store.run_phase(f"load-{d.isoformat()}", lambda day=d: {
-            "interfacemappinglog": Q.queue_on_day(base, inserted, changes, "as_of", day)})
+            "interfacemappinglog": Q.queue_on_day(base, inserted, changes, "as_of", day)},
+            given=(as_of_days[:k + 1], *given[1:]))
         t = t.replace(interfacemappinglog=paths["interfacemappinglog"])
     return t

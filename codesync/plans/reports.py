@@ -232,6 +232,9 @@ def blocked_by_facility(providers: DataFrame, tables, activity: DataFrame, lab:
             F.col("is_linked") == 1)
         parts.append(st.join(ready.select("interface_id", F.col("facility_id").alias("facilityid")),
                              ["interface_id", "facilityid"], "left_anti").withColumn("mapping_type", F.lit(C.LAB)))
+    if not parts:
+        return tables.spark.createDataFrame(
+            [], "mapping_type string, interface_id bigint, facility_id bigint, blocked_providers bigint")
     rows = parts[0].select("mapping_type", "interface_id", "facilityid", "doctorid")
     for p in parts[1:]:
         rows = rows.unionByName(p.select("mapping_type", "interface_id", "facilityid", "doctorid"))

@@ -53,12 +53,19 @@ class RunStore:
         phase: str,
         build: Callable[[], Mapping[str, DataFrame]],
         partition_by: Mapping[str, list[str]] | None = None,
+        given: object = None,
     ) -> dict[str, str]:
         """Write and publish the outputs of ``build`` unless the phase is already published.
 
+        ``given`` names the parameters and inputs that decide the outputs.  It is kept with the
+        phase; reusing the run folder with others fails instead of returning the old outputs.
         Returns the stored path of each output table.
         """
-        if self.published(phase) is None:
+        done, given = self.published(phase), repr(given)
+        if done is not None and done.get("given", given) != given:
+            raise ValueError(f"{self.phase_dir(phase)} was written with other parameters or inputs: "
+                             f"{done['given'][:500]}, now {given[:500]}; choose another run folder")
+        if done is None:
             attempt = f"attempt-{uuid.uuid4().hex[:12]}"
             outputs = build()
             for name, df in outputs.items():
@@ -66,7 +73,7 @@ class RunStore:
                 if partition_by and name in partition_by:
                     writer = writer.partitionBy(*partition_by[name])
                 writer.save(f"{self.phase_dir(phase)}/{attempt}/{name}")
-            info = {"attempt": attempt, "tables": list(outputs)}
+            info = {"attempt": attempt, "tables": list(outputs), "given": given}
             fs.write_text(self.spark, f"{self.phase_dir(phase)}/{MARKER}", json.dumps(info))
         return self.table_paths(phase)
 

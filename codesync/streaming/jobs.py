@@ -141,7 +141,7 @@ def queue_apply_stream(spark: SparkSession, root: str, clock: Clock = Clock(), o
             schema = S.PMCODES if kind == C.PM else S.LABCODES
             pending = Q.pending_changes(q, tables["users"], kind)
             table = current(codes, schema)
-            inserted = A.code_inserts(table, pending, kind).persist()
+            inserted = A.code_inserts(table, pending, kind)
             new_ids = A.new_code_ids(inserted, kind)
             out[codes] = A.with_inserted(table, pending, inserted, kind)
             out[f"audit_{kind.lower()}"] = A.audit_rows(pending, kind, clock.local)

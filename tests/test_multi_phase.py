@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 import compare
 from codesync import config as C
 from codesync.plans import pipeline as P
@@ -34,7 +36,16 @@ def test_backfill_restart_continues_from_the_first_missing_day(spark, scratch):
     first = P.backfill(t, store, days[:1])
     again = P.backfill(t, RunStore(spark, f"{scratch}/b"), days)
     assert store.published("load-2026-05-01") and store.published("load-2026-06-01")
-    assert len(_queue(spark, again)) >= len(_queue(spark, first))
+    fresh = P.backfill(t, RunStore(spark, f"{scratch}/fresh"), days)
+    assert len(_queue(spark, first)) <= len(_queue(spark, again))
+    assert _queue(spark, again) == _queue(spark, fresh)
+
+
+def test_run_folder_refuses_another_clock(spark, scratch):
+    t = Tables.at(spark, compare.data_dir("sf0.001"))
+    P.load_all(t, RunStore(spark, scratch), C.Clock.for_day(dt.date(2026, 6, 1)))
+    with pytest.raises(ValueError, match="other parameters"):
+        P.load_all(t, RunStore(spark, scratch), C.Clock.for_day(dt.date(2026, 5, 1)))
 
 
 def test_queue_apply_stream_equals_batch_applies(spark, scratch):

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -62,3 +63,10 @@ def test_ids_do_not_depend_on_partitioning(spark):
     one = sorted(assign_ids(df.coalesce(1), ["a"], 0, "id").collect())
     many = sorted(assign_ids(df.repartition(9), ["a"], 0, "id", buckets=6).collect())
     assert one == many
+
+
+@pytest.mark.parametrize("buckets", [8, 200])
+def test_ids_of_many_rows_are_consecutive_in_order(spark, buckets):
+    df = spark.range(200_000).select(F.xxhash64("id").alias("a"), F.repeat(F.lit("x"), 50).alias("text"))
+    got = assign_ids(df, ["a"], 0, "id", buckets).select("id", "a", "text").toPandas().sort_values("a")
+    assert got["id"].tolist() == list(range(1, 200_001))
