@@ -39,11 +39,19 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
         self.between = self._encode(b"\x02")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _encode(self, text: bytes) -> np.ndarray:
         # This call spares the character offsets, a third of the time.
         return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, "<u4")
 
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        raw, at = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word], at = raw[4 * at:4 * end], end + between
+
     def _learn(self, words: set[bytes]) -> None:
         known = self.known
         ended = {w: core for w in words if (core := w.rstrip(b".,;:!?")) != w and core[-1:].isalnum()}
@@ -51,12 +59,14 @@ class TokenIds:
         alone = [w for w in new if b"\x02" in w or b"<" in w]  # may hold the mark between words, or a special token
         for w in alone:
             known[w] = self._encode(w).tobytes()
+        letters = [w for w in new if w not in known and w.decode().isalpha()]
+        ids = self._encode(b" ".join(letters))
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) == len(letters):  # a word of letters is one run of tokens, whose last one ends the word
+            self._keep(letters, ids, ends + 1, 0)
         joined = [w for w in new if w not in known]
         ids = self._encode(b" \x02 ".join(joined))
-        ends = [*(4 * np.flatnonzero(ids == self.between[0])).tolist(), 4 * len(ids)]
-        raw, at = ids.tobytes(), 0
-        for w, end in zip(joined, ends):
-            known[w], at = raw[at:end], end + 4
+        self._keep(joined, ids, np.append(np.flatnonzero(ids == self.between[0]), len(ids)), 1)
         for w, core in ended.items():
             known[w] = known[core] + known[w[len(core):]]
 

@@ -93,17 +93,23 @@ def learn_stems(sample: DataFrame) -> dict[int, list[str]]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, ...] = (Counter(), Counter(), Counter(), Counter())
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            stems = list(set().union(*seen))
+            for k in range(0, len(stems), 100_000):
+                part = stems[k:k + 100_000]
+                yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([c[s] for s in part], pa.int64()) for c in seen)],
+                                                 ["stem", "clean0", "toxic0", "clean1", "toxic1"])
+            for c in seen:
+                c.clear()
+
         for b in batches:
             for text, fold, toxic in zip(b["text"], b["fold"], b["toxic"]):
                 words = {w.strip(".,;:!?\"'()*&%$#@-_") for w in (text.as_py() or "").lower().split()}
                 seen[2 * fold.as_py() + toxic.as_py()].update({w[:n] for w in words for n in STEM_LETTERS if len(w) >= n})
-        stems = list(set(seen[1]) | set(seen[3]))  # no other can be toxic
-        clean = list((set(seen[0]) | set(seen[2])) - set(stems))
-        for names in (stems, clean):
-            for k in range(0, len(names), 100_000):
-                part = names[k:k + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array([c[s] for s in part], pa.int64()) for c in seen)],
-                                                 ["stem", "clean0", "toxic0", "clean1", "toxic1"])
+                if sum(map(len, seen)) > KNOWN_WORDS // 2:  # bounds the memory; Spark adds the parts up
+                    yield from counted()
+        yield from counted()
 
     kinds = ["clean0", "toxic0", "clean1", "toxic1"]
     counts = sample.select("text", "fold", "toxic").mapInArrow(count, "stem string, " + ", ".join(f"{k} long" for k in kinds))
