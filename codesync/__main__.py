@@ -1,10 +1,13 @@
 """Run one job from the command line.
 
-    python -m codesync JOB TABLES_FOLDER [--date DAY] [--interface ID --start DAY --end DAY] [--out RUN_FOLDER] [--result PATH]
+    python -m codesync JOB TABLES_FOLDER [--date DAY] [--interface ID --start DAY --end DAY] [--out RUN_FOLDER]
+                       [--publish FOLDER] [--result PATH]
 
 JOB is any function of ``codesync.jobs`` or ``codesync.streaming.jobs`` (for example
 ``load_all_interfaces`` or ``encounter_activity_stream``).  Jobs that write snapshots put them
-under ``--out`` (default: a new folder under ``spark.checkpoint.dir``); ``--result`` also saves
+under ``--out`` (default: a new folder under ``spark.checkpoint.dir``).  With ``--publish`` a load or
+apply continues from what earlier jobs published in that folder, and publishes its tables there for
+the next one; any job reads them when given that folder as TABLES_FOLDER.  ``--result`` also saves
 the returned rows as Parquet, otherwise their count is printed.  ``--date`` is the day the job
 runs for, today by default; ``--interface`` with its window picks the run of a single-interface load.
 """
@@ -39,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs_by_name))
     parser.add_argument("tables", help="folder holding the tables")
     parser.add_argument("--out", help="run folder for written snapshots (reuse it to resume a stopped job)")
+    parser.add_argument("--publish", help="shared folder through which loads and applies hand their tables on")
     parser.add_argument("--result", help="also save the returned rows as Parquet here")
     day = dt.date.fromisoformat
     parser.add_argument("--date", type=day, default=dt.date.today(), help="day the job runs for, YYYY-MM-DD (default: today)")
@@ -49,7 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"codesync-{args.job}").getOrCreate()
     fn = jobs_by_name[args.job]
     takes = inspect.signature(fn).parameters
-    given = {"out": args.out, "clock": config.Clock.for_day(args.date), "as_of": args.date, "utc": config.Clock.for_day(args.date).utc}
+    if args.publish and "publish" not in takes:
+        parser.error(f"{args.job} takes no --publish")
+    given = {"out": args.out, "publish": args.publish, "clock": config.Clock.for_day(args.date), "as_of": args.date, "utc": config.Clock.for_day(args.date).utc}
     if args.interface is not None:
         if "run" not in takes:
             parser.error(f"{args.job} takes no --interface")

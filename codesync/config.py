@@ -72,6 +72,10 @@ HL7ID_WIDTH = 30
 AUDIT_TYPE = {PM: 1, LAB: 0}
 
 
+# Audit rows hold local time, queue rows UTC; UTC is always this much ahead.
+UTC_AHEAD = dt.timedelta(hours=5)
+
+
 @dataclass(frozen=True)
 class InterfaceRules:
     """Per-interface rule: on interfaces with this name, drop candidates of these specialities."""

@@ -10,6 +10,7 @@ read back from the published snapshot; inputs are never overwritten.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,32 +267,81 @@ def _queue(spark: SparkSession, t: Tables) -> DataFrame:
     return spark.read.schema(S.QUEUE).parquet(*t.paths()["interfacemappinglog"])
 
 
-def load_all_interfaces(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
+def _change(spark: SparkSession, root: str, names: tuple[str, ...], job: str, clock: Clock, out: str | None,
+            publish: str | None, step: Callable[[Tables, RunStore], Tables]) -> DataFrame:
+    """Run a job that changes tables and return the queue it left.
+
+    With ``publish`` it continues from what earlier jobs published in that folder and publishes there;
+    the same job for the same clock then counts as a retry.
+    """
+    if publish:
+        return _queue(spark, P.hand_on(spark, publish, root, names, f"{job}-{clock.local:%Y-%m-%dT%H%M%S}", step))
+    return _queue(spark, step(_tables(spark, root, *names), _store(spark, job, out)))
+
+
+def load_all_interfaces(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                        publish: str | None = None) -> DataFrame:
     """Master load of every selected Lab and PM interface into the change queue."""
-    t = _tables(spark, root, *_ALL, "interfacemappinglog")
-    return _queue(spark, P.load_all(t, _store(spark, "load-all", out), clock))
+    return _change(spark, root, (*_ALL, "interfacemappinglog"), "load-all", clock, out, publish,
+                   lambda t, store: P.load_all(t, store, clock))
+
+
+def _run_name(job: str, run: C.Run) -> str:
+    return f"{job}-{run.interface_id}-{run.start_date}-{run.end_date}"
 
 
 def load_pm_interface(spark: SparkSession, root: str, run: C.Run = C.Run(3, 1, WINDOW_START, WINDOW_END),
-                      clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_PM_DETECT, "interfacemappinglog")
-    return _queue(spark, P.load_one(t, _store(spark, "load-pm", out), C.PM, run, clock))
+                      clock: Clock = Clock(), out: str | None = None, publish: str | None = None) -> DataFrame:
+    return _change(spark, root, (*_PM_DETECT, "interfacemappinglog"), _run_name("load-pm", run), clock, out, publish,
+                   lambda t, store: P.load_one(t, store, C.PM, run, clock))
 
 
 def load_lab_interface(spark: SparkSession, root: str, run: C.Run = C.Run(1, 1, WINDOW_START, WINDOW_END),
-                       clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_LAB_DETECT, "interfacemappinglog")
-    return _queue(spark, P.load_one(t, _store(spark, "load-lab", out), C.LAB, run, clock))
+                       clock: Clock = Clock(), out: str | None = None, publish: str | None = None) -> DataFrame:
+    return _change(spark, root, (*_LAB_DETECT, "interfacemappinglog"), _run_name("load-lab", run), clock, out, publish,
+                   lambda t, store: P.load_one(t, store, C.LAB, run, clock))
+
 
+def load_requested_runs(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                        publish: str | None = None) -> DataFrame:
+    """Every interface run that staff requested, each with its own encounter window, in order of the requests."""
+    return _change(spark, root, (*_ALL, "interfacemappinglog", "runrequests"), "load-requested", clock, out, publish,
+                   lambda t, store: P.load_requested(t, store, clock))
 
-def apply_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, "interfacemappinglog", "users", "doctors", "pmcodes", "interfacedashboardlogs")
-    return _queue(spark, P.apply_kind(t, _store(spark, "apply-pm", out), C.PM, clock))
 
+def apply_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                     publish: str | None = None) -> DataFrame:
+    names = ("interfacemappinglog", "users", "doctors", "pmcodes", "interfacedashboardlogs")
+    return _change(spark, root, names, "apply-pm", clock, out, publish,
+                   lambda t, store: P.apply_kind(t, store, C.PM, clock))
 
-def apply_lab_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, "interfacemappinglog", "users", "labcodes", "interfacedashboardlogs")
-    return _queue(spark, P.apply_kind(t, _store(spark, "apply-lab", out), C.LAB, clock))
+
+def apply_lab_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                      publish: str | None = None) -> DataFrame:
+    names = ("interfacemappinglog", "users", "labcodes", "interfacedashboardlogs")
+    return _change(spark, root, names, "apply-lab", clock, out, publish,
+                   lambda t, store: P.apply_kind(t, store, C.LAB, clock))
+
+
+def apply_dry_run(spark: SparkSession, root: str) -> DataFrame:
+    """Code rows that applying all pending changes would insert or overwrite; no table is written."""
+    t = _tables(spark, root, "interfacemappinglog", "pmcodes", "labcodes")
+    planned = [A.planned_writes(t[codes], t["interfacemappinglog"].filter(Q.is_pending(kind)), kind)
+               for kind, codes in ((C.PM, "pmcodes"), (C.LAB, "labcodes"))]
+    return planned[0].unionByName(planned[1])
+
+
+def scheduled_operation(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 1),
+                        last: dt.date = dt.date(2026, 12, 1), every_months: int = 2, out: str | None = None) -> DataFrame:
+    """Loads and applies as separate jobs on a schedule, each on what the one before published; returns the audit log.
+
+    Running it again with the same ``out`` continues after the last published job.
+    """
+    folder = _store(spark, "scheduled", out).root
+    for day in P.month_starts(first, last)[::every_months]:
+        for job in (load_all_interfaces, apply_lab_changes, apply_pm_changes):
+            job(spark, root, Clock.for_day(day), publish=folder)
+    return _tables(spark, folder, "interfacedashboardlogs")["interfacedashboardlogs"]
 
 
 def reconcile_cycle(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
@@ -356,6 +406,13 @@ def queue_audit_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return Rp.queue_audit_mismatch(t["interfacemappinglog"], t["interfacedashboardlogs"])
 
 
+def queue_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """How the queue evolved, from its rows and the live and archived audit log."""
+    t = _tables(spark, root, "interfacemappinglog", "interfacedashboardlogs", "interfacedashboardlogs_archive")
+    return Rp.queue_history(t["interfacemappinglog"],
+                            t["interfacedashboardlogs"].unionByName(t["interfacedashboardlogs_archive"]))
+
+
 def latest_audit_per_provider(spark: SparkSession, root: str) -> DataFrame:
     return Rp.latest_audit_per_provider(_tables(spark, root, "interfacedashboardlogs")["interfacedashboardlogs"])
 

@@ -11,6 +11,7 @@ from codesync import config as C
 from codesync.functions.dates import ntz
 from codesync.functions.strings import concat_keep_separator
 from codesync.operators.ids import assign_ids, max_id
+from codesync.operators.latest import latest_per_key
 from codesync.operators.merge import update_from
 
 # Per kind: code table id column, interface column, and the queue columns that overwrite codes.
@@ -30,11 +31,7 @@ def _require(col: str, what: str):
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"pending insert without {what}"))).otherwise(F.col(col))
 
 
-def code_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
-    """Code rows for pending changes without a code id, numbered above the table's largest id in queue-id order.
-
-    A pending insert without interface or provider fails the job.
-    """
+def _numbered_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
     if kind == C.PM:
         rows = pending.filter(F.col("pmcodes_id").isNull()).select(
             F.col("id").alias("_queue_id"), _require("pmlist_id", "pmlist_id").alias("pmid"),
@@ -48,7 +45,40 @@ def code_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
             F.col("labcodes_flag").alias("flag"), F.lit("").alias("category"), F.lit("").alias("prevcode"),
             F.lit(None).cast("string").alias("abnpice"))
     id_col = CODE_ID[kind]
-    return assign_ids(rows, ["_queue_id"], max_id(codes, id_col), id_col).select(*codes.columns)
+    return assign_ids(rows, ["_queue_id"], max_id(codes, id_col), id_col)
+
+
+def code_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
+    """Code rows for pending changes without a code id, numbered above the table's largest id in queue-id order.
+
+    A pending insert without interface or provider fails the job.
+    """
+    return _numbered_inserts(codes, pending, kind).select(*codes.columns)
+
+
+def planned_writes(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
+    """Code rows an apply of ``pending`` would insert or overwrite, with old and new values and the deciding queue row.
+
+    An existing row counts as overwritten when a pending row names its id, even if no value changes.
+    """
+    new = OVERWRITES[kind]
+    code = "externalcode" if kind == C.PM else "code"
+    none = F.lit(None).cast("string")
+
+    def shown(change: str, queue_id: str, old, now) -> list:
+        return [F.lit(kind).alias("mapping_type"), F.lit(change).alias("change"), F.col(CODE_ID[kind]).alias("code_id"),
+                F.col(CODE_IFACE[kind]).alias("interface_id"), "itemid", "flag", F.col(queue_id).alias("queue_id"),
+                (old("ecwcode") if kind == C.PM else none).alias("old_ecwcode"),
+                (now("ecwcode") if kind == C.PM else none).alias("new_ecwcode"),
+                old(code).alias("old_code"), now(code).alias("new_code")]
+
+    named = pending.filter(F.col(QUEUE_CODE_ID[kind]).isNotNull())
+    deciding = latest_per_key(named.select("id", QUEUE_CODE_ID[kind], *new.values()), [QUEUE_CODE_ID[kind]], "id").select(
+        F.col("id").alias("_queue_id"), F.col(QUEUE_CODE_ID[kind]).alias("_code_id"),
+        *[F.col(source).alias(f"_new_{target}") for target, source in new.items()])
+    overwritten = codes.join(deciding, F.col(CODE_ID[kind]) == F.col("_code_id"))
+    return _numbered_inserts(codes, pending, kind).select(*shown("insert", "_queue_id", lambda c: none, F.col)).unionByName(
+        overwritten.select(*shown("overwrite", "_queue_id", F.col, lambda c: F.col(f"_new_{c}"))))
 
 
 def with_inserted(codes: DataFrame, pending: DataFrame, inserted: DataFrame, kind: str) -> DataFrame:

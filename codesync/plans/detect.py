@@ -180,10 +180,20 @@ def activity_by_run(enc: DataFrame, runs: RunSet) -> DataFrame:
         "interface_id", "doctorid", "facilityid", "first_date")
 
 
-def encounter_activity_by_run(enc: DataFrame, lab_runs: RunSet, pm_runs: RunSet) -> DataFrame:
-    """Activity for every Lab and PM run in one scan of ``enc``."""
+def at_home(activity: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Activity of providers at their home office only."""
+    return activity.join(doctors.select("doctorid", "facilityid"), ["doctorid", "facilityid"], "left_semi")
+
+
+def encounter_activity_by_run(enc: DataFrame, lab_runs: RunSet, pm_runs: RunSet,
+                              doctors: DataFrame | None = None) -> DataFrame:
+    """Activity for every Lab and PM run in one scan of ``enc``.
+
+    With ``doctors`` only visits at home are kept, before each is repeated for every run.
+    """
     spark = enc.sparkSession
     act = activity_by_window(enc, sorted(set(lab_runs.windows) | set(pm_runs.windows)))
+    act = at_home(act, doctors) if doctors is not None else act
     run_windows = (lab_runs.frame(spark).withColumn("mapping_type", F.lit(C.LAB))
                    .unionByName(pm_runs.frame(spark).withColumn("mapping_type", F.lit(C.PM)))
                    .select("mapping_type", "interface_id", "start_date", "end_date").distinct())

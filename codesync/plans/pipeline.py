@@ -9,6 +9,7 @@ and yields the same snapshots.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,10 @@ from codesync.config import Clock
 from codesync.plans import apply as A
 from codesync.plans import detect as D
 from codesync.plans import queue as Q
+from codesync.plans import requests as Rq
 from codesync.plans import runs as R
 from codesync.plans.runset import RunSet
+from codesync.sources import published
 from codesync.sources import schemas as S
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
@@ -101,7 +104,7 @@ def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime | C
     ``extra`` activity columns are kept as keys of the change rows (a backfill keys by day).
     """
     if activity is None:
-        activity = D.encounter_activity_by_run(tables["enc"], lab, pm)
+        activity = D.encounter_activity_by_run(tables["enc"], lab, pm, tables["doctors"])
     parts = []
     if lab.ids:
         cand = lab_candidates(tables, lab, activity.filter(F.col("mapping_type") == C.LAB), extra)
@@ -146,6 +149,58 @@ def load_one(tables: Tables, store: RunStore, kind: str, run: C.Run, clock: Cloc
     return _load(tables, store, phase, sel, clock, rules)
 
 
+def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rules: C.InterfaceRules = C.DEFAULT_RULES,
+                   phase: str = "load-requested") -> Tables:
+    """Load all runs of ``runrequests``, as if one after another in order of requestid; rejected ones are reported.
+
+    What a run finds for a provider does not depend on the queue or the window, so a provider found by
+    several runs of one interface is detected once, for the first of them.
+    """
+    spark = tables.spark
+    given = (clock, rules, tables.paths())
+
+    def checked():
+        runs = Rq.check_requests(tables["runrequests"], tables["lablist"], tables["pmlist"], clock.as_of)
+        return {"runs": runs, "rejected_runs": R.rejected(runs)}
+
+    runs = spark.read.parquet(store.run_phase(f"{phase}-check", checked, given=given)["runs"]).filter("accepted")
+
+    def detected():
+        no_day = F.lit(None).cast("date")
+        lab, pm = (RunSet.collect(runs.filter(F.col("mapping_type") == kind).select("interface_id").distinct().select(
+            "interface_id", F.lit(C.MATCH_METHOD).alias("match_method"), no_day.alias("start_date"),
+            no_day.alias("end_date"))) for kind in (C.LAB, C.PM))
+        first = Rq.first_request_at_home(runs, tables["enc"], tables["doctors"])
+        changes = detect_changes(tables, lab, pm, clock.utc, True, rules, first, ("requestid",))
+        return {"changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
+
+    changes = spark.read.parquet(store.run_phase(f"{phase}-detect", detected, given=given)["changes"])
+    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(
+        tables["interfacemappinglog"], changes, ("requestid", "doctorid"))}, given=given)
+    return tables.replace(interfacemappinglog=paths["interfacemappinglog"])
+
+
+def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
+            step: Callable[[Tables, RunStore], Tables]) -> Tables:
+    """Run one job on the tables that the jobs before it published in ``folder``, and publish its own there.
+
+    The first job starts from the tables in ``source``.  A job that is already published is not run
+    again: a retry returns the tables as it left them, and adds nothing to the audit log.
+    """
+    state = published.newest(spark, folder) or {"source": source, "tables": {}, "jobs": []}
+    if state["source"] != source:
+        raise ValueError(f"{folder} continues the tables of {state['source']}, not of {source}")
+    if job in state["jobs"]:
+        done = published.read(spark, folder, state["jobs"].index(job) + 1)["tables"]
+        return Tables.at(spark, source, names).replace(**{n: done[n] for n in names if n in done})
+    before = Tables.at(spark, folder if state["jobs"] else source, names)
+    after = step(before, RunStore(spark, f"{folder}/{len(state['jobs']) + 1:08d}-{job}"))
+    old = before.paths()
+    changed = {n: p for n, p in after.paths().items() if p != old[n]}
+    published.add(spark, folder, {"source": source, "tables": state["tables"] | changed, "jobs": [*state["jobs"], job]})
+    return after
+
+
 def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(), close_updates: bool = False,
                prefix: str = "") -> Tables:
     """Apply all pending rows of one kind; every output derives from one stored pending snapshot.

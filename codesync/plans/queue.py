@@ -52,14 +52,19 @@ def refresh(open_rows: DataFrame, changes: DataFrame, columns: list[str]) -> Dat
     """Pending rows (with ``_kind``) after taking the kind's refreshed columns from a matching change.
 
     A change matches every pending row of its kind with equal interface and doctorid (NULL never
-    matches); matched rows keep id, timestamps and all other columns.
+    matches); matched rows keep id, timestamps and all other columns.  Two changes for one row fail
+    the job, since neither is more right than the other.
     """
-    ch = _keyed_changes(changes)
-    src = ch.select(F.col("_kind").alias("_s_kind"), F.col("_iface").alias("_s_iface"), F.col("doctorid").alias("_s_doc"),
-                    *[F.col(c).alias(f"_s_{c}") for c in sorted(set(REFRESHED[C.PM]) | set(REFRESHED[C.LAB]))])
+    taken = sorted(set(REFRESHED[C.PM]) | set(REFRESHED[C.LAB]))
+    src = (_keyed_changes(changes)
+           .groupBy(F.col("_kind").alias("_s_kind"), F.col("_iface").alias("_s_iface"), F.col("doctorid").alias("_s_doc"))
+           .agg(F.count(F.lit(1)).alias("_s_changes"), F.first(F.struct(*taken)).alias("_s"))
+           .select("_s_kind", "_s_iface", "_s_doc", "_s_changes", *[F.col(f"_s.{c}").alias(f"_s_{c}") for c in taken]))
     cond = ((F.col("_kind") == F.col("_s_kind")) & (interface_of(F.col("_kind")) == F.col("_s_iface"))
             & (F.col("doctorid") == F.col("_s_doc")))
-    joined = open_rows.join(src, cond, "left")
+    twice = F.concat(F.lit("two changes match queue row "), F.col("id").cast("string"))
+    joined = open_rows.join(src, cond, "left").withColumn(
+        "_s_action_type", F.when(F.col("_s_changes") > 1, F.raise_error(twice)).otherwise(F.col("_s_action_type")))
 
     def refreshed(c: str) -> Column:
         kinds = [k for k in C.KINDS if c in REFRESHED[k]]
@@ -75,14 +80,15 @@ def _rank() -> Column:
     return F.when(F.col("_kind") == C.LAB, F.lit(KIND_RANK[C.LAB])).otherwise(F.lit(KIND_RANK[C.PM]))
 
 
-def enqueue(queue: DataFrame, changes: DataFrame) -> DataFrame:
+def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_rank", "_iface", "doctorid")) -> DataFrame:
     """Upsert change rows of either kind into the queue; nothing is deleted.
 
     A change matches every pending queue row of its kind with equal interface and doctorid
     (NULL never matches); matched rows take the kind's refreshed columns and keep id and
     timestamps.  Unmatched changes become new rows with consecutive ids above the current
-    maximum, Lab before PM, then by interface and doctorid.  Implemented rows and other kinds
-    pass through without a shuffle; only pending rows meet the changes in the join.
+    maximum, Lab before PM, then by interface and doctorid, unless ``order`` names other columns of
+    ``changes``.  Implemented rows and other kinds pass through without a shuffle; only pending rows
+    meet the changes in the join.
     """
     open_rows, other_rows = _open_rows(queue)
     refreshed_rows = refresh(open_rows, changes, queue.columns)
@@ -91,7 +97,7 @@ def enqueue(queue: DataFrame, changes: DataFrame) -> DataFrame:
     ch = _keyed_changes(changes)
     new = ch.join(keys, (F.col("_kind") == F.col("_s_kind")) & (F.col("_iface") == F.col("_s_iface"))
                   & (F.col("doctorid") == F.col("_s_doc")), "left_anti").withColumn("_rank", _rank())
-    inserted = assign_ids(new, ["_rank", "_iface", "doctorid"], max_id(queue, "id"), "id")
+    inserted = assign_ids(new, list(order), max_id(queue, "id"), "id")
     return other_rows.unionByName(refreshed_rows).unionByName(inserted.select(*queue.columns))
 
 

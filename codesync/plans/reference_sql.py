@@ -468,3 +468,78 @@ LOAD_PM_INTERFACE = (_DETECT_ONE + ",\nranked AS (SELECT *, 1 AS rank FROM pm_ch
                      + "\nSELECT * FROM merged")
 LOAD_LAB_INTERFACE = (_DETECT_ONE + ",\nranked AS (SELECT *, 0 AS rank FROM lab_changes)," + _merged("ranked")
                       + "\nSELECT * FROM merged")
+
+APPLY_DRY_RUN = "WITH" + _PENDING + """,
+pm_last AS (SELECT p.* FROM pending_pm p JOIN pm_winner w ON w.qid = p.id),
+lab_last AS (SELECT p.* FROM pending_lab p
+             JOIN (SELECT labcodes_id, max(id) AS qid FROM pending_lab WHERE labcodes_id IS NOT NULL GROUP BY labcodes_id) w
+               ON w.qid = p.id),
+pm_new AS (SELECT *, (SELECT coalesce(max(id), 0) FROM pmcodes) + row_number() OVER (ORDER BY id) AS code_id
+           FROM pending_pm WHERE pmcodes_id IS NULL),
+lab_new AS (SELECT *, (SELECT coalesce(max(labcodes_id), 0) FROM labcodes) + row_number() OVER (ORDER BY id) AS code_id
+            FROM pending_lab WHERE labcodes_id IS NULL)
+SELECT 'PmCodes' AS mapping_type, 'overwrite' AS change, c.id AS code_id, c.pmid AS interface_id, c.itemid, c.flag,
+       w.id AS queue_id, c.ecwcode AS old_ecwcode, w.pmcodes_ecwcode AS new_ecwcode, c.externalcode AS old_code,
+       w.pmcodes_externalcode AS new_code
+FROM pmcodes c JOIN pm_last w ON w.pmcodes_id = c.id
+UNION ALL SELECT 'PmCodes', 'insert', code_id, pmlist_id, doctorid, pmcodes_flag, id, NULL, pmcodes_ecwcode, NULL,
+       pmcodes_externalcode FROM pm_new
+UNION ALL SELECT 'LabCodes', 'overwrite', c.labcodes_id, c.labid, c.itemid, c.flag, w.id, NULL, NULL, c.code, w.labcodes_code
+FROM labcodes c JOIN lab_last w ON w.labcodes_id = c.labcodes_id
+UNION ALL SELECT 'LabCodes', 'insert', code_id, lablist_id, doctorid, labcodes_flag, id, NULL, NULL, NULL, labcodes_code
+FROM lab_new"""
+
+# Counts by direct comparison of every event with every queue row and audit row of its provider.
+QUEUE_HISTORY_REPLAY = """WITH
+q AS (
+  SELECT * FROM (
+    SELECT CASE lower(rtrim(mapping_type, ' ')) WHEN 'pmcodes' THEN 'PmCodes' WHEN 'labcodes' THEN 'LabCodes' END AS k,
+           CASE lower(rtrim(mapping_type, ' ')) WHEN 'pmcodes' THEN pmlist_id ELSE lablist_id END AS i, doctorid AS d, id,
+           createddate_utc AS opened, CASE WHEN is_implemented = 1 THEN modifieddate_utc END AS closed, is_implemented,
+           CASE lower(rtrim(mapping_type, ' ')) WHEN 'pmcodes'
+                THEN coalesce(pmcodes_externalcode, '') || ':' || coalesce(doctors_hl7id, '') ELSE labcodes_code END AS value
+    FROM interfacemappinglog)
+  WHERE k IS NOT NULL AND i IS NOT NULL AND d IS NOT NULL AND (is_implemented <> 1 OR closed IS NOT NULL)),
+a AS (
+  SELECT * FROM (
+    SELECT CASE interfacetype WHEN 1 THEN 'PmCodes' WHEN 0 THEN 'LabCodes' END AS k, interfaceid AS i, keyfield AS d,
+           updateddatetime + INTERVAL 5 HOUR AS happened, value
+    FROM (SELECT * FROM interfacedashboardlogs UNION ALL SELECT * FROM interfacedashboardlogs_archive))
+  WHERE k IS NOT NULL AND i IS NOT NULL AND d IS NOT NULL AND happened IS NOT NULL),
+e AS (
+  SELECT k, i, d, opened AS happened, 'queued' AS event, id, value, opened FROM q
+  UNION ALL SELECT k, i, d, closed, 'closed', id, value, opened FROM q WHERE closed IS NOT NULL
+  UNION ALL SELECT k, i, d, happened, 'audited', NULL, value, NULL FROM a)
+SELECT k AS mapping_type, i AS interface_id, d AS doctorid, happened AS event_at, event, id AS queue_id, value,
+       (SELECT count(*) FROM q WHERE q.k = e.k AND q.i = e.i AND q.d = e.d AND q.opened <= e.happened
+          AND (q.closed IS NULL OR q.closed >= e.happened)) AS open_rows,
+       CASE WHEN event = 'closed' THEN (
+         SELECT count(*) FROM a WHERE a.k = e.k AND a.i = e.i AND a.d = e.d AND a.value IS NOT DISTINCT FROM e.value
+           AND a.happened BETWEEN e.opened AND e.happened) END AS audits
+FROM e"""
+
+# Requested loads: the runs of each interface are its accepted requests; a provider takes the first whose window holds a
+# visit at home.
+_REQUESTED = """
+asked AS (
+  SELECT *, CASE WHEN interfacetype = 1 THEN 'PmCodes' ELSE 'LabCodes' END AS kind FROM runrequests
+  WHERE match_method = 1
+    AND ((interfacetype = 1 AND start_date <= DATE '2026-06-15'
+          AND interfaceid IN (SELECT id FROM pmlist WHERE deleteflag = 0))
+      OR (interfacetype = 0 AND interfaceid IN (SELECT id FROM lablist WHERE deleteflag = 0)))),
+pm_runs AS (SELECT DISTINCT interfaceid AS interface_id FROM asked WHERE kind = 'PmCodes'),
+lab_runs AS (SELECT DISTINCT interfaceid AS interface_id FROM asked WHERE kind = 'LabCodes')"""
+_ANY_ACTIVITY = """
+visits AS (
+  SELECT DISTINCT doctorid, facilityid, CAST(date AS DATE) AS day FROM enc
+  WHERE enctype = 1 AND deleteflag = 0 AND status IS NOT NULL AND lower(rtrim(status, ' ')) <> 'canc'),
+activity AS (SELECT DISTINCT doctorid, facilityid FROM visits),
+first_asked AS (
+  SELECT kind, interfaceid, doctorid, facilityid, min(requestid) AS requestid
+  FROM visits JOIN asked ON day BETWEEN start_date AND end_date GROUP BY ALL)"""
+_DETECT_REQUESTED = "WITH" + ",".join([_REQUESTED, _FACILITIES, _PROVIDERS, _ANY_ACTIVITY, _CANDIDATES])
+LOAD_REQUESTED_RUNS = (_DETECT_REQUESTED + """,
+ranked AS (
+  SELECT c.*, f.requestid AS rank FROM (SELECT * FROM lab_changes UNION ALL SELECT * FROM pm_changes) c
+  JOIN first_asked f ON f.kind = c.mapping_type AND f.interfaceid = coalesce(c.pmlist_id, c.lablist_id)
+    AND f.doctorid = c.doctorid AND f.facilityid = c.edi_facilities_id),""" + _merged("ranked") + "\nSELECT * FROM merged")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codesync import config as C
 from codesync.functions.predicates import encounter_days, qualifying_encounter
-from codesync.functions.strings import eq_text, is_blank, norm, text_len, trimmed
+from codesync.functions.strings import concat_keep_separator, eq_text, is_blank, norm, text_len, trimmed
 from codesync.operators.conform import violations
 from codesync.operators.latest import latest_per_key
 from codesync.plans import detect as D
-from codesync.plans.queue import kind_of
+from codesync.plans.queue import interface_of, kind_of
 from codesync.plans.runset import RunSet
 
 
@@ -139,6 +139,57 @@ def queue_audit_mismatch(queue: DataFrame, audit: DataFrame) -> DataFrame:
     return g.filter(F.col("implemented_rows") != F.col("audit_rows"))
 
 
+def queue_history(queue: DataFrame, audit: DataFrame, utc_ahead: dt.timedelta = C.UTC_AHEAD) -> DataFrame:
+    """How the queue evolved: one row per queued, closed or audited change, in the queue's UTC time.
+
+    ``open_rows`` counts the queue rows of the same kind, interface and provider that were open at that
+    time; ``audits`` (closed rows only) counts audit rows with exactly the row's value from its creation
+    to its closing.  0 means an apply that was not logged or logged another value.  Both are running
+    counts over the ordered events, so work grows with the events, not with pairs of them.
+    """
+    key = ["mapping_type", "interface_id", "doctorid"]
+    known = " AND ".join(f"{c} IS NOT NULL" for c in key)
+    kind = kind_of()
+    value = F.when(kind == C.PM, concat_keep_separator("pmcodes_externalcode", ":", "doctors_hl7id")).otherwise(
+        F.col("labcodes_code"))
+    rows = queue.select(kind.alias("mapping_type"), interface_of(kind).alias("interface_id"), "doctorid",
+                        F.col("id").alias("queue_id"), value.alias("value"), F.col("createddate_utc").alias("opened"),
+                        F.when(F.col("is_implemented") == 1, F.col("modifieddate_utc")).alias("closed"), "is_implemented")
+    rows = rows.filter(known).filter((F.col("is_implemented") != 1) | F.col("closed").isNotNull())
+    logged = audit.select(
+        F.when(F.col("interfacetype") == C.AUDIT_TYPE[C.PM], F.lit(C.PM))
+        .when(F.col("interfacetype") == C.AUDIT_TYPE[C.LAB], F.lit(C.LAB)).alias("mapping_type"),
+        F.col("interfaceid").alias("interface_id"), F.col("keyfield").alias("doctorid"), "value",
+        (F.col("updateddatetime") + F.lit(utc_ahead)).alias("event_at")).filter(known).filter("event_at IS NOT NULL")
+
+    # At one time, step 0 comes before the events of step 1, and step 2 after them.
+    def at(df: DataFrame, time: str, step: int, event: str | None, count: int) -> DataFrame:
+        return df.select(*key, F.col("queue_id") if "queue_id" in df.columns else F.lit(None).cast("long").alias("queue_id"),
+                         "value", F.col(time).alias("event_at"), F.lit(step).alias("_step"),
+                         F.lit(event).cast("string").alias("event"), F.lit(count).alias("_count"))
+
+    def running(keys: list[str]) -> Column:
+        w = Window.partitionBy(*keys).orderBy("event_at", "_step").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_count").over(w)
+
+    # A row stamped as closed before its creation was never open.
+    lived = rows.filter(F.col("opened") <= F.col("closed"))
+    seen = (at(logged, "event_at", 1, None, 1).unionByName(at(lived, "opened", 0, "from", 0))
+            .unionByName(at(lived, "closed", 2, "to", 0)).withColumn("_seen", running([*key, "value"])))
+    audits = seen.filter(F.col("event").isNotNull()).groupBy(F.col("queue_id").alias("_id")).agg(
+        F.sum(F.when(F.col("event") == "to", F.col("_seen")).otherwise(-F.col("_seen"))).alias("_audits"))
+
+    ever = rows.filter(F.col("closed").isNull() | (F.col("opened") <= F.col("closed")))
+    events = (at(rows, "opened", 1, "queued", 0).unionByName(at(rows.filter("closed IS NOT NULL"), "closed", 1, "closed", 0))
+              .unionByName(at(logged, "event_at", 1, "audited", 0)).unionByName(at(ever, "opened", 0, None, 1))
+              .unionByName(at(lived, "closed", 2, None, -1)).withColumn("open_rows", running(key))
+              .filter(F.col("event").isNotNull()))
+    closed = F.col("event") == "closed"
+    return events.join(audits, closed & (F.col("queue_id") == F.col("_id")), "left").select(
+        *key, "event_at", "event", "queue_id", "value", F.col("open_rows").cast("long"),
+        F.when(closed, F.coalesce("_audits", F.lit(0))).cast("long").alias("audits"))
+
+
 AUDIT_KEY = ["interfacetype", "interfaceid", "keyfield"]
 
 

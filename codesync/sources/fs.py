@@ -26,7 +26,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> bool:
             return False
         raise exc
     try:
-        out.writeUTF(text)
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     return True
@@ -38,7 +38,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     inp = fs.open(p)
     try:
-        return str(inp.readUTF())
+        return str(spark._jvm.org.apache.commons.io.IOUtils.toString(inp, "UTF-8"))
     finally:
         inp.close()
 

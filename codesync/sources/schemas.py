@@ -55,6 +55,10 @@ AUDIT = _schema(
     ("keyfield", L),
 )
 
+# Loads that staff asked for: interfacetype as in the audit log, requestid in the order of the requests.
+RUNREQUESTS = _schema(("requestid", L), ("interfacetype", I), ("interfaceid", L), ("match_method", I), ("start_date", D),
+                      ("end_date", D))
+
 RUNS = _schema(("interface_id", L), ("match_method", I), ("start_date", D), ("end_date", D))
 
 TABLES: dict[str, T.StructType] = {
@@ -70,6 +74,8 @@ TABLES: dict[str, T.StructType] = {
     "labcodes": LABCODES,
     "interfacemappinglog": QUEUE,
     "interfacedashboardlogs": AUDIT,
+    "interfacedashboardlogs_archive": AUDIT,
+    "runrequests": RUNREQUESTS,
 }
 
 QUEUE_COLUMNS = [f.name for f in QUEUE.fields]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codesync.sources import fs
+from codesync.sources import fs, published
 from codesync.sources.schemas import QUEUE, TABLES
 
 
@@ -84,9 +84,14 @@ class Tables:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, names: Iterable[str] | None = None, check: bool = True) -> "Tables":
-        """Tables stored under one folder; only the named ones (all known tables by default) are located."""
+        """Tables stored under one folder; only the named ones (all known tables by default) are located.
+
+        In a folder that jobs publish to, these are the tables as the last job left them.
+        """
         names = list(names) if names is not None else list(TABLES)
-        return cls(spark, {n: [table_path(spark, root, n)] for n in names}, check)
+        state = published.newest(spark, root)
+        changed, source = (state["tables"], state["source"]) if state else ({}, root)
+        return cls(spark, {n: changed.get(n) or [table_path(spark, source, n)] for n in names}, check)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None,

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["users", "doctors", "grouppermissions", "edi_facilities", "enc", "pmlist", "lablist", "labinterfaceinfo",
-          "pmcodes", "labcodes", "interfacemappinglog", "interfacedashboardlogs"]
+          "pmcodes", "labcodes", "interfacemappinglog", "interfacedashboardlogs", "interfacedashboardlogs_archive", "runrequests"]
 
 
 def data_dir(scale: str) -> str:

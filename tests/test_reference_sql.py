@@ -24,15 +24,25 @@ _BAD_INSERT = """SELECT * FROM interfacemappinglog WHERE is_implemented = 0 AND
 _PM_BAD_INSERT = _BAD_INSERT.format(k="pmcodes", code="pmcodes_id", iface="pmlist_id")
 _LAB_BAD_INSERT = _BAD_INSERT.format(k="labcodes", code="labcodes_id", iface="lablist_id")
 
+_REQUESTED_BLOCKED = batch_sql._DETECT_REQUESTED + """
+SELECT 1 FROM (SELECT 'PmCodes' AS kind, interface_id, doctorid, facility_id, facility_code, speciality FROM pm_candidates
+               UNION ALL SELECT 'LabCodes', interface_id, doctorid, facility_id, facility_code, speciality FROM lab_candidates) c
+JOIN first_asked f ON f.kind = c.kind AND f.interfaceid = c.interface_id AND f.doctorid = c.doctorid
+  AND f.facilityid = c.facility_id
+WHERE speciality IS NULL OR length(rtrim(speciality, ' ')) > 60 OR facility_code IS NULL
+   OR length(rtrim(facility_code, ' ')) > 10"""
+
 # Jobs that must fail when the query returns rows.
 MUST_FAIL = {
     "LOAD_ALL_INTERFACES": [_PM_BLOCKED, _LAB_BLOCKED],
+    "LOAD_REQUESTED_RUNS": [_REQUESTED_BLOCKED],
     "LOAD_PM_INTERFACE": [_PM_ONE_BLOCKED],
     "LOAD_LAB_INTERFACE": [_LAB_ONE_BLOCKED],
     "APPLY_PM_CODES": [_PM_BAD_INSERT],
     "NEW_PM_CODE_IDS": [_PM_BAD_INSERT],
     "CLOSE_PM_QUEUE": [_PM_BAD_INSERT],
     "APPLY_PM_CHANGES": [_PM_BAD_INSERT],
+    "APPLY_DRY_RUN": [_PM_BAD_INSERT, _LAB_BAD_INSERT],
     "APPLY_LAB_CODES": [_LAB_BAD_INSERT],
     "NEW_LAB_CODE_IDS": [_LAB_BAD_INSERT],
     "CLOSE_LAB_QUEUE": [_LAB_BAD_INSERT],
