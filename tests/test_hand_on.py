@@ -26,8 +26,9 @@ def test_separate_jobs_equal_the_cycle_and_a_retry_adds_nothing(spark, scratch):
     for job in STEPS:
         queue = job(spark, root, DAY, publish=folder)
     assert sorted(queue.collect()) == sorted(jobs.reconcile_cycle(spark, root, DAY).collect())
-    batches = [r for job in (jobs.lab_audit_rows, jobs.pm_audit_rows) for r in job(
-        spark, _after_load(spark, root, folder, scratch), DAY).collect()]
+    loaded = f"{scratch}/loaded"  # the state before any apply
+    published.add(spark, loaded, published.read(spark, folder, 1))
+    batches = [r for job in (jobs.lab_audit_rows, jobs.pm_audit_rows) for r in job(spark, loaded, DAY).collect()]
     log = _log(spark, folder)
     assert log == sorted([*_log(spark, root), *map(repr, batches)])
     again = STEPS[2](spark, root, DAY, publish=folder)
@@ -35,12 +36,6 @@ def test_separate_jobs_equal_the_cycle_and_a_retry_adds_nothing(spark, scratch):
     assert jobs.latest_audit_per_provider(spark, folder).count() >= jobs.latest_audit_per_provider(spark, root).count()
 
 
-def _after_load(spark, root, folder, scratch):
-    """A folder in the state that the load left, before any apply."""
-    published.add(spark, f"{scratch}/loaded", published.read(spark, folder, 1))
-    return f"{scratch}/loaded"
-
-
 def test_schedule_continues_after_the_last_published_job(spark, scratch):
     root, first, last = compare.data_dir("sf0.001"), dt.date(2026, 4, 1), dt.date(2026, 6, 1)
     part = jobs.scheduled_operation(spark, root, first, first, out=f"{scratch}/a").count()
