@@ -452,7 +452,7 @@ def blocked_by_facility(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 def load_blockers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = _tables(spark, root, *_ALL)
     lab, pm = _lab_runs(t, as_of), _pm_runs(t, as_of)
-    activity = D.encounter_activity_by_run(t["enc"], lab, pm)
+    activity = D.encounter_activity_by_run(t["enc"], lab, pm, t["doctors"])
     return Rp.load_blockers(P.pm_candidates(t, pm, activity.filter(F.col("mapping_type") == C.PM)),
                             P.lab_candidates(t, lab, activity.filter(F.col("mapping_type") == C.LAB)))
 

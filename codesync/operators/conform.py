@@ -33,12 +33,9 @@ class Rule:
 
 
 def violations(df: DataFrame, rules: list[Rule], keys: list[str]) -> DataFrame:
-    """One row per input row and broken rule, in rule order: the ``keys`` columns and ``rule``."""
-    out = None
-    for r in rules:
-        part = df.filter(r.broken()).select(*keys, F.lit(r.name).alias("rule"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One row per input row and broken rule: the ``keys`` columns and ``rule``; all rules are checked in one pass."""
+    broken = F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]))
+    return df.select(*keys, F.explode(broken).alias("rule"))
 
 
 def conform(df: DataFrame, rules: list[Rule], what: str, describe: Column | None = None) -> DataFrame:
