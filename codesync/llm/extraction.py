@@ -20,6 +20,7 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub "
                    "sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEADLINES = frozenset("h1 h2 h3".split())
 #: Elements that never belong to an article's text.
 ASIDE = frozenset("nav footer aside form button select dialog menu".split())
 #: Words in class, id or role that mark such parts.
@@ -144,10 +145,25 @@ def _densest(root: _Node) -> _Node:
                 if total > most:
                     best, most = child, total
                 left.append((child, min(least, child.density)))
-    # Text that stands in the parent beside the chosen element belongs to it.
-    while best.up is not None and best.up.chars - sum(c.chars for c in best.up.children) > 0:
-        best = best.up
-    return best
+    return _with_rest_of_article(best)
+
+
+def _with_rest_of_article(best: _Node) -> _Node:
+    """The element that holds ``best`` and all that belongs to its article.
+
+    That is the ``article`` around it, and any parent that has text of its own, a headline, or another child as dense as
+    the sparsest element between ``best`` and the body.
+    """
+    path = [best]
+    while path[-1].up is not None:
+        path.append(path[-1].up)
+    least, top = min(n.density for n in path), 0
+    for k, (node, parent) in enumerate(zip(path, path[1:]), 1):
+        own = parent.chars > sum(c.chars for c in parent.children)
+        beside = any(c is not node and c.chars and (c.name in HEADLINES or c.density >= least) for c in parent.children)
+        if own or beside or parent.name == "article":
+            top = k
+    return path[top]
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -173,6 +173,15 @@ def test_main_text_of_a_page():
     assert [extraction.main_text(t) for t in (None, "", "<p", "<div></div>", "<!--", "plain")] == ["", "", "", "", "", "plain"]
 
 
+def test_main_text_keeps_all_sections_of_an_article_and_no_unmarked_links():
+    p = lambda name, n: f"<p>{name} {'word ' * n}</p>"
+    links = "<div class=x>" + "<div><a href=/>Another page of this site</a></div>" * 9 + "</div>"
+    body = f"<h1>Title</h1>{p('lead', 30)}<section><h2>One</h2>{p('a', 50) * 5}</section><section>{p('last', 20)}</section>"
+    for page in (f"<body>{links}<div><article>{body}</article></div>{links}", f"<body>{links}<div>{body}</div>{links}"):
+        blocks = extraction.main_text(page).split("\n\n")
+        assert [b.split()[0] for b in blocks] == ["Title", "lead", "One", *"aaaaa", "last"]
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (None, None, "<p>Hi</p>", None)], "page_id long, url string, html string, text string")
     got = sorted(extraction.extract_main_text(pages).collect(), key=lambda r: r.n_chars)
