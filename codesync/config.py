@@ -97,7 +97,6 @@ class Limits:
     """Bounds that guard broadcasts of small, registry-sized tables."""
 
     max_runs: int = 10_000
-    max_windows: int = 10_000
 
 
 DEFAULT_RULES = InterfaceRules()

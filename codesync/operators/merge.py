@@ -1,8 +1,10 @@
-"""Table changes expressed as pure snapshot-to-snapshot transforms (merge, joined update, insert)."""
+"""Table changes expressed as pure snapshot-to-snapshot transforms (merge, joined update, delete)."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,6 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
-def append(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """The log with new rows added after the old ones (columns matched by name)."""
-    return log.unionByName(rows.select(*log.columns))
-
-
 def update_from(target: DataFrame, source: DataFrame, target_key: str, source_key: str,
                 assignments: Mapping[str, str], order_col: str) -> DataFrame:
     """Joined update: each target row whose key matches a source row takes the assigned values.
@@ -42,37 +39,48 @@ def update_from(target: DataFrame, source: DataFrame, target_key: str, source_ke
     ])
 
 
+def _equal(keys: list[str]) -> Column:
+    return reduce(and_, [F.col(k) == F.col(f"_s_{k}") for k in keys])
+
+
+def update_matches(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str], id_col: str,
+                   only_where: Mapping[str, Column] | None = None) -> DataFrame:
+    """Every target row whose ``keys`` equal a source row's (NULL never equals) takes ``update_cols`` from it.
+
+    ``only_where`` limits a column's update to some target rows.  Two source rows for one target row
+    fail the job, naming its ``id_col``, since neither is more right than the other.
+    """
+    src = source.groupBy(*[F.col(k).alias(f"_s_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("_s_rows"), F.first(F.struct(*update_cols)).alias("_s"))
+    twice = F.concat_ws(" ", F.lit("two changes match row"), F.col(id_col).cast("string"))
+    hit = F.when(F.col("_s_rows") > 1, F.raise_error(twice)).otherwise(F.col("_s_rows").isNotNull())
+    joined = target.join(src, _equal(keys), "left").withColumn("_s_hit", hit)
+
+    def updated(c: str) -> Column:
+        takes = F.col("_s_hit") & F.coalesce((only_where or {}).get(c, F.lit(True)), F.lit(False))
+        return F.when(takes, F.col("_s")[c]).otherwise(F.col(c)).alias(c)
+
+    return joined.select(*[updated(c) if c in update_cols else F.col(c) for c in target.columns])
+
+
+def unmatched(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Source rows whose ``keys`` equal those of no target row; a NULL key equals none."""
+    return source.join(target.select(*[F.col(k).alias(f"_s_{k}") for k in keys]), _equal(keys), "left_anti")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str], matchable: Column,
-           id_col: str, new_id_order: list[str]) -> DataFrame:
+           id_col: str, new_id_order: list[str], only_where: Mapping[str, Column] | None = None) -> DataFrame:
     """Merge ``source`` into ``target``: update listed columns on a match, insert otherwise, never delete.
 
-    Only target rows where ``matchable`` holds take part; every such row whose ``keys`` equal a
-    source row's (NULL never equals) takes ``update_cols`` from it and keeps all else.  Source
-    rows matching nothing become new rows with ids above the current maximum, numbered in
-    ``new_id_order``.  Source keys must be unique.  Rows outside ``matchable`` pass through
-    without being shuffled.
+    Only target rows where ``matchable`` holds take part; see ``update_matches`` for what a match
+    does.  Source rows matching nothing become new rows with ids above the current maximum,
+    numbered in ``new_id_order``; columns that the source lacks are NULL there.  Rows outside
+    ``matchable`` pass through without being shuffled.
     """
     matchable = F.coalesce(matchable, F.lit(False))
-    open_rows = target.filter(matchable)
-    other_rows = target.filter(~matchable)
-    src = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.lit(True).alias("_s_hit"),
-                        *[F.col(c).alias(f"_s_{c}") for c in update_cols])
-    cond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"_s_{k}")
-        cond = c if cond is None else cond & c
-    refreshed = open_rows.join(src, cond, "left").select(*[
-        F.when(F.col("_s_hit"), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in update_cols else F.col(c)
-        for c in target.columns
-    ])
-    unmatched = source.join(open_rows.select(*keys), keys, "left_anti")
-    inserted = assign_ids(unmatched, new_id_order, max_id(target, id_col), id_col)
+    open_rows, other_rows = target.filter(matchable), target.filter(~matchable)
+    updated = update_matches(open_rows, source, keys, update_cols, id_col, only_where)
+    inserted = assign_ids(unmatched(source, open_rows, keys), new_id_order, max_id(target, id_col), id_col)
     filled = [F.col(f.name) if f.name in inserted.columns else F.lit(None).cast(f.dataType).alias(f.name)
               for f in target.schema.fields]
-    return other_rows.unionByName(refreshed).unionByName(inserted.select(*filled))
-
-
-def insert_returning(target: DataFrame, rows: DataFrame, id_col: str, order_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Insert rows with generated ids above the current maximum; return (new table, inserted rows)."""
-    inserted = assign_ids(rows, order_cols, max_id(target, id_col), id_col)
-    return target.unionByName(inserted.select(*target.columns)), inserted
+    return other_rows.unionByName(updated).unionByName(inserted.select(*filled))

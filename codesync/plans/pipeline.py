@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codesync import config as C
 from codesync.config import Clock
@@ -61,23 +62,20 @@ def select_all(tables: Tables, as_of: dt.date) -> Selection:
     return check_runs(tables, R.select_lab_runs(tables["lablist"], as_of), R.select_pm_runs(tables["pmlist"], as_of), as_of)
 
 
-def select_days(tables: Tables, days: list[dt.date]) -> dict[dt.date, Selection]:
-    """The master load's accepted runs for many as_of days, validated in one pass (one small collect)."""
+def runs_on_days(tables: Tables, days: list[dt.date]) -> DataFrame:
+    """The master load's accepted runs on each as_of day: (mapping_type, as_of, interface_id, start_date, end_date)."""
     lab = R.validate_runs(R.select_lab_runs(R.for_days(tables["lablist"], days), F.col("as_of")), tables["lablist"], C.LAB)
     pm = R.validate_runs(R.select_pm_runs(R.for_days(tables["pmlist"], days), F.col("as_of")), tables["pmlist"], C.PM,
                          F.col("as_of"))
-    bound = C.DEFAULT_LIMITS.max_runs
-    rows = (lab.withColumn("kind", F.lit(C.LAB)).unionByName(pm.withColumn("kind", F.lit(C.PM)))
-            .filter(F.col("accepted")).select("kind", "as_of", "interface_id", "match_method", "start_date", "end_date")
-            .limit(bound + 1).collect())
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} runs requested across the backfill days")
-    out = {}
-    for d in days:
-        picked = {k: RunSet(tuple(tuple(r)[2:] for r in rows if r["as_of"] == d and r["kind"] == k)) for k in C.KINDS}
-        out[d] = Selection(lab.filter(F.col("as_of") == d).drop("as_of"), pm.filter(F.col("as_of") == d).drop("as_of"),
-                           picked[C.LAB], picked[C.PM])
-    return out
+    return (lab.withColumn("mapping_type", F.lit(C.LAB)).unionByName(pm.withColumn("mapping_type", F.lit(C.PM)))
+            .filter(F.col("accepted")).select("mapping_type", "as_of", "interface_id", "start_date", "end_date").distinct())
+
+
+def interfaces_of(runs: DataFrame, kind: str) -> RunSet:
+    """The interfaces of one kind among any number of ``runs``, without their windows."""
+    no_day = F.lit(None).cast("date")
+    return RunSet.collect(runs.filter(F.col("mapping_type") == kind).select("interface_id").distinct().select(
+        "interface_id", F.lit(C.MATCH_METHOD).alias("match_method"), no_day.alias("start_date"), no_day.alias("end_date")))
 
 
 def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
@@ -166,10 +164,7 @@ def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rule
     runs = spark.read.parquet(store.run_phase(f"{phase}-check", checked, given=given)["runs"]).filter("accepted")
 
     def detected():
-        no_day = F.lit(None).cast("date")
-        lab, pm = (RunSet.collect(runs.filter(F.col("mapping_type") == kind).select("interface_id").distinct().select(
-            "interface_id", F.lit(C.MATCH_METHOD).alias("match_method"), no_day.alias("start_date"),
-            no_day.alias("end_date"))) for kind in (C.LAB, C.PM))
+        lab, pm = (interfaces_of(runs, kind) for kind in (C.LAB, C.PM))
         first = Rq.first_request_at_home(runs, tables["enc"], tables["doctors"])
         changes = detect_changes(tables, lab, pm, clock.utc, True, rules, first, ("requestid",))
         return {"changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
@@ -281,43 +276,41 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
     """Replay the master load for each day in order, each on the queue the previous one left.
 
     Detection does not depend on the queue, so the changes of every day are computed in one
-    plan with one scan of the encounters over all windows and stored once.  The rows the
-    day-by-day merges would insert are then numbered once; each day's queue (written after each
-    day) is the original queue plus the rows inserted so far, refreshed by the newest change per
-    key up to that day, which equals merging day after day.
+    plan with one scan of the encounters over all windows and stored once, by day.  The rows the
+    day-by-day merges would insert are then numbered once.  Each day reads the queue before it and
+    its own changes, and writes its queue.
 
     A run folder may be used again with more days after the ones before: their queues stay, and
     the changes are detected anew for the longer list.
     """
+    if not as_of_days:
+        return tables
     spark = tables.spark
     given = (as_of_days, rules, utc_time, tables.paths())
-    span = f"{as_of_days[0].isoformat()}-{as_of_days[-1].isoformat()}-{len(as_of_days)}" if as_of_days else "none"
-    selections = select_days(tables, as_of_days)
+    span = f"{as_of_days[0].isoformat()}-{as_of_days[-1].isoformat()}-{len(as_of_days)}"
+    by_day = {"changes": ["as_of"], "inserted": ["as_of"]}
+    day_field = T.StructField("as_of", T.DateType())
 
     def all_changes():
-        windows = sorted({w for s in selections.values() for w in s.lab.windows + s.pm.windows})
-        by_window = D.activity_by_window(tables["enc"], windows)
-        runs = spark.createDataFrame(
-            [(C.LAB, d) + r for d, s in selections.items() for r in s.lab.rows]
-            + [(C.PM, d) + r for d, s in selections.items() for r in s.pm.rows],
-            "mapping_type string, as_of date, interface_id bigint, match_method int, start_date date, end_date date")
-        act = by_window.join(runs.select("mapping_type", "as_of", "interface_id", "start_date", "end_date").distinct(),
-                             ["start_date", "end_date"]).select("mapping_type", "as_of", "interface_id", "doctorid",
-                                                                "facilityid", "first_date")
-        lab = RunSet(tuple(r for s in selections.values() for r in s.lab.rows))
-        pm = RunSet(tuple(r for s in selections.values() for r in s.pm.rows))
+        runs = runs_on_days(tables, as_of_days)
+        # One window for each day and kind at most.
+        windows = [tuple(w) for w in runs.filter("start_date <= end_date").select("start_date", "end_date").distinct().collect()]
+        act = D.activity_by_window(tables["enc"], sorted(windows)).join(runs, ["start_date", "end_date"]).select(
+            "mapping_type", "as_of", "interface_id", "doctorid", "facilityid", "first_date")
         utc = F.to_timestamp_ntz(F.concat(F.col("as_of").cast("string"), F.lit(f" {utc_time.isoformat()}")))
-        return {"changes": detect_changes(tables, lab, pm, utc, True, rules, act, ("as_of",))}
-
-    changes = spark.read.parquet(store.run_phase(f"changes-{span}", all_changes, given=given)["changes"])
-    base = tables["interfacemappinglog"]
-    ins_paths = store.run_phase(f"inserts-{span}", lambda: {"inserted": Q.replay_inserts(base, changes, "as_of")},
-                                given=given)
-    inserted = spark.read.parquet(ins_paths["inserted"])
+        lab, pm = (interfaces_of(runs, kind) for kind in (C.LAB, C.PM))
+        changes = detect_changes(tables, lab, pm, utc, True, rules, act, ("as_of",))
+        return {"changes": changes if lab.ids or pm.ids else changes.withColumn("as_of", F.lit(None).cast("date"))}
+
+    paths = store.run_phase(f"changes-{span}", all_changes, by_day, given)
+    changes = spark.read.schema(T.StructType([*S.CHANGE_ROWS, day_field])).parquet(paths["changes"])
+    paths = store.run_phase(f"inserts-{span}", lambda: {
+        "inserted": Q.replay_inserts(tables["interfacemappinglog"], changes, "as_of")}, by_day, given)
+    inserted = spark.read.schema(T.StructType([*S.QUEUE, day_field])).parquet(paths["inserted"])
     t = tables
     for k, d in enumerate(as_of_days):
-        paths = store.run_phase(f"load-{d.isoformat()}", lambda day=d: {
-            "interfacemappinglog": Q.queue_on_day(base, inserted, changes, "as_of", day)},
-            given=(as_of_days[:k + 1], *given[1:]))
+        of_day = lambda rows: rows.filter(F.col("as_of") == F.lit(d)).drop("as_of")
+        paths = store.run_phase(f"load-{d.isoformat()}", lambda: {"interfacemappinglog": Q.merge_numbered(
+            t["interfacemappinglog"], of_day(inserted), of_day(changes))}, given=(as_of_days[:k + 1], *given[1:]))
         t = t.replace(interfacemappinglog=paths["interfacemappinglog"])
     return t

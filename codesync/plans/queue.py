@@ -11,6 +11,7 @@ from codesync import config as C
 from codesync.functions.dates import ntz
 from codesync.functions.strings import eq_text, norm
 from codesync.operators.ids import assign_ids, max_id
+from codesync.operators.merge import unmatched, update_matches, upsert
 
 # Columns a merge refreshes on a matching pending row, per kind; all others are kept.
 REFRESHED = {
@@ -38,46 +39,21 @@ def is_pending(kind: str | None = None) -> Column:
     return cond & (eq_text("mapping_type", kind) if kind else kind_of().isNotNull())
 
 
-def _keyed_changes(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("_kind", kind_of()).withColumn("_iface", interface_of(F.col("_kind")))
+#: What a change and a pending row of the queue must have in common to match.
+KEYS = ["_kind", "_iface", "doctorid"]
+TAKEN = sorted(set(REFRESHED[C.PM]) | set(REFRESHED[C.LAB]))
 
 
-def _open_rows(queue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pending rows of a known kind, all other rows) of a queue."""
-    pending = F.coalesce(is_pending(), F.lit(False))
-    return queue.filter(pending).withColumn("_kind", kind_of()), queue.filter(~pending)
-
-
-def refresh(open_rows: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
-    """Pending rows (with ``_kind``) after taking the kind's refreshed columns from a matching change.
-
-    A change matches every pending row of its kind with equal interface and doctorid (NULL never
-    matches); matched rows keep id, timestamps and all other columns.  Two changes for one row fail
-    the job, since neither is more right than the other.
-    """
-    taken = sorted(set(REFRESHED[C.PM]) | set(REFRESHED[C.LAB]))
-    src = (_keyed_changes(changes)
-           .groupBy(F.col("_kind").alias("_s_kind"), F.col("_iface").alias("_s_iface"), F.col("doctorid").alias("_s_doc"))
-           .agg(F.count(F.lit(1)).alias("_s_changes"), F.first(F.struct(*taken)).alias("_s"))
-           .select("_s_kind", "_s_iface", "_s_doc", "_s_changes", *[F.col(f"_s.{c}").alias(f"_s_{c}") for c in taken]))
-    cond = ((F.col("_kind") == F.col("_s_kind")) & (interface_of(F.col("_kind")) == F.col("_s_iface"))
-            & (F.col("doctorid") == F.col("_s_doc")))
-    twice = F.concat(F.lit("two changes match queue row "), F.col("id").cast("string"))
-    joined = open_rows.join(src, cond, "left").withColumn(
-        "_s_action_type", F.when(F.col("_s_changes") > 1, F.raise_error(twice)).otherwise(F.col("_s_action_type")))
+def _of_one_kind() -> dict[str, Column]:
+    """Columns that only one kind refreshes, with the rows that take them."""
+    kinds = {c: [k for k in C.KINDS if c in REFRESHED[k]] for c in TAKEN}
+    return {c: F.col("_kind") == ks[0] for c, ks in kinds.items() if len(ks) == 1}
 
-    def refreshed(c: str) -> Column:
-        kinds = [k for k in C.KINDS if c in REFRESHED[k]]
-        if not kinds:
-            return F.col(c)
-        hit = F.col("_s_kind").isin(kinds)
-        return F.when(F.coalesce(hit, F.lit(False)), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
 
-    return joined.select(*[refreshed(c) for c in columns])
-
-
-def _rank() -> Column:
-    return F.when(F.col("_kind") == C.LAB, F.lit(KIND_RANK[C.LAB])).otherwise(F.lit(KIND_RANK[C.PM]))
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Queue or change rows with ``KEYS`` and the rank of their kind."""
+    rank = F.when(F.col("_kind") == C.LAB, F.lit(KIND_RANK[C.LAB])).otherwise(F.lit(KIND_RANK[C.PM]))
+    return rows.withColumn("_kind", kind_of()).withColumn("_iface", interface_of(F.col("_kind"))).withColumn("_rank", rank)
 
 
 def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_rank", "_iface", "doctorid")) -> DataFrame:
@@ -90,15 +66,8 @@ def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_ra
     ``changes``.  Implemented rows and other kinds pass through without a shuffle; only pending rows
     meet the changes in the join.
     """
-    open_rows, other_rows = _open_rows(queue)
-    refreshed_rows = refresh(open_rows, changes, queue.columns)
-    keys = open_rows.select(F.col("_kind").alias("_s_kind"), interface_of(F.col("_kind")).alias("_s_iface"),
-                            F.col("doctorid").alias("_s_doc"))
-    ch = _keyed_changes(changes)
-    new = ch.join(keys, (F.col("_kind") == F.col("_s_kind")) & (F.col("_iface") == F.col("_s_iface"))
-                  & (F.col("doctorid") == F.col("_s_doc")), "left_anti").withColumn("_rank", _rank())
-    inserted = assign_ids(new, list(order), max_id(queue, "id"), "id")
-    return other_rows.unionByName(refreshed_rows).unionByName(inserted.select(*queue.columns))
+    merged = upsert(_keyed(queue), _keyed(changes), KEYS, TAKEN, is_pending(), "id", list(order), _of_one_kind())
+    return merged.select(*queue.columns)
 
 
 def replay_inserts(queue: DataFrame, changes: DataFrame, day_col: str) -> DataFrame:
@@ -109,38 +78,22 @@ def replay_inserts(queue: DataFrame, changes: DataFrame, day_col: str) -> DataFr
     new every day); ids follow (day, kind rank, interface, doctorid) above the
     current maximum, exactly as merging day by day would number them.  Keeps ``day_col``.
     """
-    open_rows, _ = _open_rows(queue)
-    keys = open_rows.select(F.col("_kind").alias("_s_kind"), interface_of(F.col("_kind")).alias("_s_iface"),
-                            F.col("doctorid").alias("_s_doc"))
-    ch = _keyed_changes(changes)
-    fresh = ch.join(keys, (F.col("_kind") == F.col("_s_kind")) & (F.col("_iface") == F.col("_s_iface"))
-                    & (F.col("doctorid") == F.col("_s_doc")), "left_anti")
+    fresh = unmatched(_keyed(changes), _keyed(queue.filter(is_pending())), KEYS)
     whole = F.col("_kind").isNotNull() & F.col("_iface").isNotNull() & F.col("doctorid").isNotNull()
     keyed = fresh.filter(whole)
-    first = keyed.groupBy(F.col("_kind").alias("_f_kind"), F.col("_iface").alias("_f_iface"),
-                          F.col("doctorid").alias("_f_doc")).agg(F.min(day_col).alias("_f_day"))
-    firsts = keyed.join(first, (F.col("_kind") == F.col("_f_kind")) & (F.col("_iface") == F.col("_f_iface"))
-                        & (F.col("doctorid") == F.col("_f_doc")) & (F.col(day_col) == F.col("_f_day")))
-    cols = [*changes.columns, "_kind", "_iface"]
+    first = keyed.groupBy(*KEYS).agg(F.min(day_col).alias(day_col))
+    firsts = keyed.join(first, [*KEYS, day_col], "left_semi")
     # A change with a NULL key never matches a row, so every day that carries it inserts it again.
-    firsts = firsts.select(*cols).unionByName(fresh.filter(~whole).select(*cols)).withColumn("_rank", _rank())
+    firsts = firsts.unionByName(fresh.filter(~whole))
     numbered = assign_ids(firsts, [day_col, "_rank", "_iface", "doctorid"], max_id(queue, "id"), "id")
     return numbered.select(*queue.columns, day_col)
 
 
-def queue_on_day(queue: DataFrame, inserts: DataFrame, changes: DataFrame, day_col: str, day) -> DataFrame:
-    """The queue after merging every change with ``day_col`` <= ``day``, one day after another.
-
-    Equals successive ``enqueue`` calls: rows inserted up to ``day`` join the queue, and every pending
-    row takes the refreshed columns of the newest change for its key up to ``day``.
-    """
-    upto = changes.filter(F.col(day_col) <= F.lit(day))
-    newest = (_keyed_changes(upto).groupBy("_kind", "_iface", "doctorid")
-              .agg(F.max(F.struct(F.col(day_col), *[F.col(c) for c in changes.columns if c != day_col])).alias("_n"))
-              .select(*[F.col(f"_n.{c}").alias(c) for c in changes.columns]))
-    grown = queue.unionByName(inserts.filter(F.col(day_col) <= F.lit(day)).drop(day_col))
-    open_rows, other_rows = _open_rows(grown)
-    return other_rows.unionByName(refresh(open_rows, newest.drop(day_col), queue.columns))
+def merge_numbered(queue: DataFrame, inserts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The queue after merging one day's ``changes`` whose new rows, ``inserts``, have their ids already."""
+    pending = F.coalesce(is_pending(), F.lit(False))
+    updated = update_matches(_keyed(queue.filter(pending)), _keyed(changes), KEYS, TAKEN, "id", _of_one_kind())
+    return queue.filter(~pending).unionByName(updated.select(*queue.columns)).unionByName(inserts)
 
 
 PENDING_COLUMNS = {

@@ -27,9 +27,9 @@ from codesync.sources.tables import Tables
 from codesync.streaming import sources as St
 from codesync.streaming.activity import activity_updates
 
-DAILY_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("interfacetype", T.IntegerType()),
-                             T.StructField("interfaceid", T.LongType()), T.StructField("changes", T.LongType()),
-                             T.StructField("providers", T.LongType())])
+PROVIDER_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("interfacetype", T.IntegerType()),
+                                T.StructField("interfaceid", T.LongType()), T.StructField("keyfield", T.LongType()),
+                                T.StructField("changes", T.LongType())])
 
 
 def _store(spark: SparkSession, job: str, out: str | None) -> RunStore:
@@ -102,17 +102,14 @@ def audit_daily_counts_stream(spark: SparkSession, root: str, out: str | None =
     """Changes and distinct providers per day and interface, maintained from the audit-log stream."""
     store = _store(spark, "audit-stream", out)
     audit = St.read_stream(spark, root, "interfacedashboardlogs", S.AUDIT, max_files_per_trigger)
+    # One state row for each provider of a day and interface, so that none grows with the log.
     counts = (audit.filter(F.col("updateddatetime").isNotNull())
-              .groupBy(F.window("updateddatetime", "1 day").alias("w"), "interfacetype", "interfaceid")
-              .agg(F.count(F.lit(1)).alias("changes"), F.collect_set("keyfield").alias("_providers")))
-
-    def build(batch: DataFrame, epoch_id: int):
-        return {"counts": batch.select(F.to_date(F.col("w.start")).alias("day"), "interfacetype", "interfaceid",
-                                       "changes", F.size("_providers").cast("long").alias("providers"))}
-
-    St.run_to_end(_start(counts, store, "audit", St.foreach_epoch(store, build)))
-    rows = St.read_epochs(store, "counts", DAILY_COUNTS)
-    return St.latest_by_epoch(rows, ["day", "interfacetype", "interfaceid"])
+              .groupBy(F.to_date("updateddatetime").alias("day"), "interfacetype", "interfaceid", "keyfield")
+              .agg(F.count(F.lit(1)).alias("changes")))
+    St.run_to_end(_start(counts, store, "audit", St.foreach_epoch(store, lambda b, e: {"counts": b})))
+    keys = ["day", "interfacetype", "interfaceid"]
+    newest = St.latest_by_epoch(St.read_epochs(store, "counts", PROVIDER_COUNTS), [*keys, "keyfield"])
+    return newest.groupBy(*keys).agg(F.sum("changes").alias("changes"), F.count("keyfield").alias("providers"))
 
 
 def queue_apply_stream(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,

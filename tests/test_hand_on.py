@@ -57,5 +57,5 @@ def test_two_changes_for_one_queue_row_fail_the_merge(spark):
     queue = t["interfacemappinglog"]
     change = queue.drop("id")
     assert Q.enqueue(queue, change).count() == 1
-    with pytest.raises(Exception, match="two changes match queue row 7"):
+    with pytest.raises(Exception, match="two changes match row 7"):
         Q.enqueue(queue, change.unionByName(change)).collect()
