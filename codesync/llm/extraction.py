@@ -21,9 +21,14 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
                    "sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADLINES = frozenset("h1 h2 h3".split())
+ARTICLES = frozenset(("article", "main"))
+#: A marked element without a landmark holds the article only if it has so many characters outside links, and such a share
+#: of the page's. Readers' comments are often longer than the article, so they need nearly all.
+LEAST_ARTICLE, LEAST_SHARE, COMMENTS_SHARE = 100, 0.25, 0.9
+COMMENTS = re.compile("comment|replies|disqus", re.I)
 #: Elements that never belong to an article's text.
-ASIDE = frozenset("nav footer aside form button select dialog menu".split())
-#: Words in class, id or role that mark such parts.
+ASIDE = frozenset("nav footer aside button select dialog menu".split())
+#: Words in class, id or role that mark such parts; layouts also name the article's own container by them ("has-sidebar").
 MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"""
                     r"""nav\w*|menu|breadcrumbs?|sidebar|side-bar|footer|comments?|replies|disqus|related|share|social|newsletter|subscribe|"""
                     r"""popup|modal|login|complementary|contentinfo)(?![a-z])""", re.I)
@@ -32,18 +37,34 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 
 
 class _Node:
-    """An element: its parent and children, its tags, characters and link characters, and where its blocks of text lie."""
+    """An element: its parent and children, its tags, characters and link characters, and where its blocks of text lie.
 
-    __slots__ = ("name", "up", "children", "tags", "chars", "link_chars", "first", "last")
+    ``at`` and ``end`` bound the places of the element and all in it among the page's elements. ``marked`` is 0, or the
+    share of the page's text from which a marked element counts as the article's container.
+    """
+
+    __slots__ = ("name", "up", "children", "tags", "chars", "link_chars", "first", "last", "marked", "at", "end")
 
-    def __init__(self, name: str, up: _Node | None, first: int) -> None:
-        self.name, self.up, self.children = name, up, []
+    def __init__(self, name: str, up: _Node | None, first: int, at: int = 0, marked: float = 0.0) -> None:
+        self.name, self.up, self.children, self.at, self.end, self.marked = name, up, [], at, at, marked
         self.tags, self.chars, self.link_chars, self.first, self.last = 1, 0, 0, first, first
 
+    @property
+    def prose(self) -> int:
+        """Characters outside links."""
+        return self.chars - self.link_chars
+
     @property
     def density(self) -> float:
         """Characters outside links for each tag."""
-        return (self.chars - self.link_chars) / self.tags
+        return self.prose / self.tags
+
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.prose <= self.chars
+
+    def holds(self, other: _Node) -> bool:
+        return self.at <= other.at < self.end
 
 
 def main_text(html: str | None) -> str:
@@ -51,6 +72,7 @@ def main_text(html: str | None) -> str:
     blocks: list[str] = []
     pending: list[str] = []
     root = node = _Node("body", None, 0)
+    nodes = [root]
     links, skipped, at = 0, [], 0
 
     def flush() -> None:
@@ -62,7 +84,7 @@ def main_text(html: str | None) -> str:
     def close(upto: _Node) -> None:
         nonlocal node
         while True:
-            node.last, up = len(blocks), node.up
+            node.last, node.end, up = len(blocks), len(nodes), node.up
             if up is None:
                 return
             up.tags, up.chars, up.link_chars = up.tags + node.tags, up.chars + node.chars, up.link_chars + node.link_chars
@@ -110,7 +132,7 @@ def main_text(html: str | None) -> str:
             if target := opened((name,), frozenset()):
                 close(target)
             continue
-        if name not in VOID and (name in ASIDE or name == "header" and not opened(("article",), frozenset()) or MARKED.search(token[4])):
+        if name not in VOID and (name in ASIDE or name == "header" and not opened(("article",), frozenset())):
             skipped.append(name)
             continue
         if target := opened(("p",), frozenset(("td", "li", "article", "section", "div", "blockquote"))):
@@ -120,15 +142,63 @@ def main_text(html: str | None) -> str:
         if name in VOID:
             node.tags += 1
         else:
-            child = _Node(name, node, len(blocks))
+            mark = MARKED.search(token[4]) if name not in HEADLINES else None
+            marked = COMMENTS_SHARE if mark and COMMENTS.search(mark[0]) else LEAST_SHARE if mark or name == "form" else 0.0
+            child = _Node(name, node, len(blocks), len(nodes), marked)
             node.children.append(child)
+            nodes.append(child)
             node = child
     if not skipped:
         pending.append(html[at:])
     flush()
     close(root)
-    best = _densest(root)
-    return "\n\n".join(blocks[best.first:best.last])
+    out = _take_out_marked(nodes)
+    top = _with_rest_of_article(_densest(root))
+    left_out = {k for n in out for k in range(n.first, n.last)}
+    return "\n\n".join(blocks[k] for k in range(top.first, top.last) if k not in left_out)
+
+
+def _take_out_marked(nodes: list[_Node]) -> list[_Node]:
+    """Take forms and marked elements out of the tree, except those around the article; returns what was taken out.
+
+    An element is around the article if an ``h1`` or an unmarked ``article`` or ``main`` stands in it, or if it has much of
+    the page's text and no such part elsewhere has a tenth as much.
+    """
+    if not any(n.marked for n in nodes):
+        return []
+    around, parts = set(), []
+    for n in nodes:
+        if n.name == "h1" or n.name in ARTICLES and not n.marked:
+            parts.append(n.up if n.name == "h1" else n)
+            while n is not None and n not in around:
+                around.add(n)
+                n = n.up
+        elif n.name in HEADLINES:  # a marked article with a headline of its own, as in lists of posts
+            while n is not None and n.name not in ARTICLES:
+                n = n.up
+            if n is not None:
+                around.add(n)
+
+    def elsewhere(m: _Node) -> bool:
+        return any(10 * p.prose >= m.prose and not m.holds(p) and not p.holds(m) for p in parts)
+
+    total, out, at = nodes[0].prose, [], 0
+    while at < len(nodes):
+        n = nodes[at]
+        at += 1
+        sure = n in around and not n.mostly_links
+        if n.marked and not sure and (n not in around and n.prose < max(LEAST_ARTICLE, n.marked * total) or elsewhere(n)):
+            out.append(n)
+            at = n.end
+    for n in out:
+        up = n.up
+        while up is not None:
+            up.tags, up.chars, up.link_chars = up.tags - n.tags, up.chars - n.chars, up.link_chars - n.link_chars
+            up = up.up
+    gone = set(out)
+    for up in {n.up for n in out}:
+        up.children = [c for c in up.children if c not in gone]
+    return out
 
 
 def _densest(root: _Node) -> _Node:
@@ -145,7 +215,7 @@ def _densest(root: _Node) -> _Node:
                 if total > most:
                     best, most = child, total
                 left.append((child, min(least, child.density)))
-    return _with_rest_of_article(best)
+    return best
 
 
 def _with_rest_of_article(best: _Node) -> _Node:

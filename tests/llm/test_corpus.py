@@ -182,6 +182,17 @@ def test_main_text_keeps_all_sections_of_an_article_and_no_unmarked_links():
         assert [b.split()[0] for b in blocks] == ["Title", "lead", "One", *"aaaaa", "last"]
 
 
+@pytest.mark.parametrize("container", ['form id="page"', 'div class="content has-sidebar"', 'div id="main" class="no-sidebar"', 'div id="social-policy"'])
+def test_main_text_keeps_articles_in_forms_and_marked_containers(container):
+    end = f"</{container.split()[0]}>"
+    prose = "".join(f"<p>{k} {'word ' * 30}</p>" for k in "abc")
+    aside = f'<div class="ad">Buy this</div><div id="comments"><h3>Replies</h3><p>{"I think so. " * 20}</p></div><form>Your mail <input></form>'
+    for body in (f"<article><h1>Title</h1>{prose}</article>", f"<h1>Title</h1><div>{prose}</div>", f"<div><h2>Title</h2>{prose * 2}</div>"):
+        for page in (f"<body><{container}>{body}{aside}{end}", f"<body><{container}>{body}{end}{aside}"):
+            blocks = extraction.main_text(page).split("\n\n")
+            assert [b.split()[0] for b in blocks] == ["Title", *"abcabc"[:len(blocks) - 1]] and len(blocks) >= 4
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (None, None, "<p>Hi</p>", None)], "page_id long, url string, html string, text string")
     got = sorted(extraction.extract_main_text(pages).collect(), key=lambda r: r.n_chars)
