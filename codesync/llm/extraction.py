@@ -153,8 +153,8 @@ def main_text(html: str | None) -> str:
     flush()
     close(root)
     out = _take_out_marked(nodes)
-    top = _with_rest_of_article(_densest(root))
-    left_out = {k for n in out for k in range(n.first, n.last)}
+    top, menus = _with_rest_of_article(_densest(root))
+    left_out = {k for n in out + menus for k in range(n.first, n.last)}
     return "\n\n".join(blocks[k] for k in range(top.first, top.last) if k not in left_out)
 
 
@@ -218,22 +218,34 @@ def _densest(root: _Node) -> _Node:
     return best
 
 
-def _with_rest_of_article(best: _Node) -> _Node:
-    """The element that holds ``best`` and all that belongs to its article.
+def _with_rest_of_article(best: _Node) -> tuple[_Node, list[_Node]]:
+    """The element that holds ``best`` and all text that belongs with it, and the menus in it that do not.
 
-    That is the ``article`` around it, and any parent that has text of its own, a headline, or another child as dense as
-    the sparsest element between ``best`` and the body.
+    That is the ``article`` around it, and any parent that has text of its own, a headline, or another child with text that
+    is not mostly links. Groups of links that such a parent starts or ends with are menus, unless a headline names them.
     """
-    path = [best]
-    while path[-1].up is not None:
-        path.append(path[-1].up)
-    least, top = min(n.density for n in path), 0
-    for k, (node, parent) in enumerate(zip(path, path[1:]), 1):
-        own = parent.chars > sum(c.chars for c in parent.children)
-        beside = any(c is not node and c.chars and (c.name in HEADLINES or c.density >= least) for c in parent.children)
-        if own or beside or parent.name == "article":
-            top = k
-    return path[top]
+    top, menus, waiting, node = best, [], [], best
+    while (parent := node.up) is not None:
+        texts = [c for c in parent.children if c.chars]
+        is_menu = lambda c: c is not node and c.mostly_links and c.name != "p" and c.name not in HEADLINES
+        own = parent.chars > sum(c.chars for c in texts)
+        if parent.name == "article":
+            top, menus, waiting = parent, [], []
+        else:
+            if not own:
+                first, last = 0, len(texts)
+                while first < last and is_menu(texts[first]):
+                    first += 1
+                while last > first and is_menu(texts[last - 1]):
+                    last -= 1
+                if last and texts[last - 1].name in HEADLINES:
+                    last = len(texts)
+                waiting += texts[:first] + texts[last:]
+            if own or any(c is not node and (c.name in HEADLINES or not c.mostly_links) for c in texts):
+                top, menus = parent, menus + waiting
+                waiting = []
+        node = parent
+    return top, menus
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -193,6 +193,14 @@ def test_main_text_keeps_articles_in_forms_and_marked_containers(container):
             assert [b.split()[0] for b in blocks] == ["Title", *"abcabc"[:len(blocks) - 1]] and len(blocks) >= 4
 
 
+def test_main_text_keeps_sparse_parts_of_pages_without_an_article_element():
+    menu = "<div>" + "<div><a href=/>Another page</a></div>" * 9 + "</div>"
+    items = "".join(f"<li>item {k}</li>" for k in range(10))
+    page = f"<body>{menu}<div><div><h2>Title</h2></div><div>{f'<p>{"word " * 100}</p>' * 6}</div><div><ul>{items}</ul></div></div>{menu}<div>The end</div>"
+    blocks = extraction.main_text(page).split("\n\n")
+    assert blocks[0] == "Title" and blocks[7:17] == [f"item {k}" for k in range(10)] and blocks[-1] == "The end"
+
+
 def test_pages_keep_other_columns(spark):
     pages = spark.createDataFrame([(1, "u", None, "old"), (None, None, "<p>Hi</p>", None)], "page_id long, url string, html string, text string")
     got = sorted(extraction.extract_main_text(pages).collect(), key=lambda r: r.n_chars)
