@@ -41,7 +41,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that five or more sources share."""
+    """Every document without the lines that five or more sources share, or ten for lines under five words."""
     return boilerplate.without_boilerplate(table(spark, folder, "documents"))
 
 

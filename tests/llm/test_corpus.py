@@ -90,6 +90,17 @@ def test_boilerplate_keeps_one_copy_of_shared_lines(spark):
     assert all(r.lines_removed == 0 for r in boilerplate.without_boilerplate(docs, min_sites=7).collect())
 
 
+def test_boilerplate_removes_short_and_unspaced_lines(spark):
+    everywhere, some, chinese = "All rights reserved.", "Read more", "版权所有未经许可不得转载"
+    texts = [f"own text {i}\n{everywhere}\n}}\n\r\n{some if i < 7 else ''}\n{chinese if i < 5 else ''}" for i in range(10)]
+    docs = docs_of(spark, texts, list("abcdefghij"))
+    got = {r.doc_id: r for r in boilerplate.without_boilerplate(docs).collect()}
+    assert got[0].text == texts[0]
+    for i in range(1, 10):
+        assert got[i].text == texts[i].replace(f"{everywhere}\n", "").replace(f"\n{chinese}", "")
+        assert got[i].lines_removed == (2 if i < 5 else 1)
+
+
 def test_shards_are_equal_and_hold_the_same_mixture(spark):
     docs = docs_of(spark, [None, "", "ü"] + ["same"] * 300 + ["x" * i for i in range(100)], ["hot"] * 6 + ["b", None, "c"])
     rows = sharding.proportional_shards(docs, 8).collect()
