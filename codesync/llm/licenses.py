@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ class NoticeIndex:
     def find(self, text: str | None, least: float) -> dict[str, tuple[float, int]]:
         """By license: the highest containment of one of its notices, and the word at which the passage around it starts."""
         shingles = shingle_hashes(words_of(text), self.known)
-        found: dict[str, tuple[float, int, int]] = {}
+        hits: list[tuple[int, float, str, int, np.ndarray]] = []
         if not len(shingles):
             return {}
         minima, step, top = _minima(shingles), 2, max(self.levels)
@@ -86,16 +87,38 @@ class NoticeIndex:
                 for w in np.unique(np.flatnonzero(maybe[windows >> 12]) // BANDS).tolist():
                     for m in np.flatnonzero((bands == windows[w]).any(axis=1)).tolist():
                         name, notice = self.notices[members[m]]
-                        held = float(np.isin(notice, shingles[w * step:(w + 2) * step]).mean())
-                        if held >= least and held > found.get(name, (0.0,))[0]:
-                            found[name] = (held, w * step, (w + 2) * step)
+                        window = shingles[w * step:(w + 2) * step]
+                        held = float(np.isin(notice, window).mean())
+                        if held >= least:
+                            hits.append((round(held * len(notice)), held, name, w * step, w * step + np.flatnonzero(np.isin(window, notice))))
             if step >= top:
                 break
             if len(minima) % 2:
                 minima = np.vstack([minima, minima[-1:]])
             minima, step = np.minimum(minima[::2], minima[1::2]), step * 2
-        # Notices that differ in a word match the same passage; the one that it holds best stands.
-        return {n: (held, a) for n, (held, a, b) in found.items() if not any(h > held and x < b and a < y for h, x, y in found.values())}
+        return _best_of_each_passage(hits, len(shingles)) if hits else {}
+
+
+def _best_of_each_passage(hits: list[tuple[int, float, str, int, np.ndarray]], size: int) -> dict[str, tuple[float, int]]:
+    """By license: containment and start of its best hit that does not rest on mostly the same words as a better license's.
+
+    Notices that differ in a word, or continue one another, match the same passage; the one that explains most of it
+    stands. Hits are (shingles in common, containment, license, start, places of these shingles); equal ones all stand.
+    """
+    found: dict[str, tuple[float, int]] = {}
+    ids = {name: k for k, name in enumerate(sorted({h[2] for h in hits}), 1)}
+    owner = np.zeros(size, np.int32)
+    for _, equals in groupby(sorted(hits, key=lambda h: h[:2], reverse=True), key=lambda h: h[:2]):
+        stand = []
+        for _, held, name, start, places in equals:
+            owners = owner[places]
+            if 2 * np.count_nonzero((owners != 0) & (owners != ids[name])) <= len(places):
+                stand.append((name, places))
+                if held > found.get(name, (0.0,))[0]:
+                    found[name] = (held, start)
+        for name, places in stand:
+            owner[places[owner[places] == 0]] = ids[name]
+    return found
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]], id_col: str = "doc_id", text_col: str = "text",
@@ -103,7 +126,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, list[str]], id_col: str
     """License notices that documents hold, wherever they stand in the text.
 
     Windows that overlap by half, in sizes that fit the notices, retrieve notices by MinHash bands; a notice counts if
-    the window holds ``least_containment`` of its shingles of five words. ``notices`` maps a license to its texts, of
+    the window holds ``least_containment`` of its shingles of five words, unless another license explains more of the same
+    words. ``notices`` maps a license to its texts, of
     five words or more each; they travel with the job, so they are a list that people keep, not a growing table.
 
     Returns one row per document and license: id, license, containment, near_word (where the best window starts).

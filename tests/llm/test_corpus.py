@@ -174,6 +174,13 @@ def test_licenses_are_found_anywhere_and_only_there(spark):
     assert got == {**{i: {"MIT", "GPL-3.0"} for i in range(40)}, 44: {"GPL-3.0"}}
 
 
+def test_licenses_of_a_dual_licensed_text_are_both_found():
+    index, rng = licenses.NoticeIndex(LICENSE_NOTICES), random.Random(9)
+    apache, mit = LICENSE_NOTICES["Apache-2.0"][0], LICENSE_NOTICES["MIT"][2].replace("sublicense", "sub-license")
+    for n in range(0, 130, 7):
+        assert set(index.find(f"{prose(rng, n)} {apache} or: {mit}", 0.8)) == {"Apache-2.0", "MIT"}
+
+
 def test_main_text_of_a_page():
     page = """<!doctype html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li><a href=/a>Menu</a></ul></nav>
       <div class="ad">Buy this now, it is cheap and good and long enough to look like text.</div><!-- <p>no</p> -->
