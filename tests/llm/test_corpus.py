@@ -181,6 +181,17 @@ def test_licenses_of_a_dual_licensed_text_are_both_found():
         assert set(index.find(f"{prose(rng, n)} {apache} or: {mit}", 0.8)) == {"Apache-2.0", "MIT"}
 
 
+def test_every_license_notice_is_told_apart_from_its_relatives():
+    index, rng = licenses.NoticeIndex(LICENSE_NOTICES), random.Random(10)
+    for name, notices in LICENSE_NOTICES.items():
+        for notice in notices:
+            assert set(index.find(f"{prose(rng, 30)} {notice}. {prose(rng, 30)}", 0.8)) == {name}
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+              "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    for name, word in (("AGPL-3.0", "Affero"), ("LGPL-3.0", "Lesser"), ("GPL-3.0", "")):
+        assert set(index.find(header.format(word), 0.8)) == {name}
+
+
 def test_main_text_of_a_page():
     page = """<!doctype html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><ul><li><a href=/a>Menu</a></ul></nav>
       <div class="ad">Buy this now, it is cheap and good and long enough to look like text.</div><!-- <p>no</p> -->
