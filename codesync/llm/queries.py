@@ -85,10 +85,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials, how many of each kind, and how many of them look live."""
+    """Where every document holds credentials; the counts and the digest are of the basic kinds only."""
     found = secrets.find_secrets(table(spark, folder, "documents"))
-    count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.KINDS))
+    count = lambda test: F.size(F.filter(base, test)).cast("long")
     of_kind = lambda kind: count(lambda s: s["kind"] == kind).alias(f"n_{kind}")
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *map(of_kind, secrets.KINDS), F.sha2(spans, 256).alias("base_sha256"),
-                        spans.alias("spans"), count(lambda s: s["live"]).alias("n_live"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(of_kind, secrets.KINDS), F.sha2(places(base), 256).alias("base_sha256"),
+                        places(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("n_live"))

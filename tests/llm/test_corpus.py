@@ -303,3 +303,16 @@ def test_digest_of_secret_spans(spark, scratch):
     rows = {r.doc_id: r for r in queries.secret_spans(spark, scratch).collect()}
     assert (rows[0].spans, rows[0].n_assign, rows[0].n_hex) == ("assign:0:13", 1, 0)
     assert rows[0].base_sha256 == hashlib.sha256(b"assign:0:13").hexdigest() and rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_credentials_are_found_by_their_form(spark, scratch):
+    from codesync.llm import queries
+
+    # All credentials are made up for the test.
+    issued, copied = "ghp_" + "Ab3" * 12, "ghp_" + "Xy7" * 12
+    block = "-----BEGIN RSA PRIVATE KEY-----\n" + "MIIq+Z/x\n" * 12 + "-----END RSA PRIVATE KEY-----"
+    texts = [f"use {issued} here", f"a\n{block}", f"token={issued}", *[f"see {copied}"] * 3]
+    docs_of(spark, texts, list("abcdef")).coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.secret_spans(spark, scratch).collect()}
+    assert [rows[i].spans for i in range(6)] == ["issued:4:44", f"private_key:2:{2 + len(block)}", "assign:0:46", "", "", ""]
+    assert [rows[i].n_assign for i in range(3)] == [0, 0, 1] and rows[0].base_sha256 == hashlib.sha256(b"").hexdigest()
