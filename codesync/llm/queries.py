@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codesync.llm import boilerplate, decontamination, extraction, licenses, packing, secrets, sharding, simhash, topk, toxicity
+from codesync.llm import (
+    boilerplate, decontamination, extraction, lexical, licenses, packing, quality, secrets, sharding, simhash, topk, toxicity,
+)
 from codesync.llm.license_texts import LICENSE_NOTICES
 
 SHARDS = 8
@@ -93,3 +95,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *map(of_kind, secrets.KINDS), F.sha2(places(base), 256).alias("base_sha256"),
                         places(F.col("secrets")).alias("spans"), count(lambda s: s["live"]).alias("n_live"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, how far it strays from its language, and whether it is fit for training."""
+    return quality.quality(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, word by word."""
+    return lexical.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
