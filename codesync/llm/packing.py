@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import sys
+import types
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ ISLAND_PIECES = 2000
 #: Islands that evolve packings of the same pieces apart from each other.
 ISLANDS = 2
 POPULATION, GENERATIONS = 6, 12
-#: Words whose ids one task remembers.
+#: Words whose ids one Python worker remembers.
 KNOWN_WORDS = 1_000_000
 
 Bins = list[list[int]]
@@ -81,11 +83,23 @@ class TokenIds:
         return b"".join(map(self.known.__getitem__, words))
 
 
+def _learned_ids(tokenizer_file: str) -> TokenIds:
+    """The ids that this Python worker knows so far.
+
+    Workers outlive tasks, but what is sent to them anew for every task does not; a module of the worker keeps the words
+    that earlier tasks learned.
+    """
+    memory = sys.modules.setdefault("codesync_token_ids", types.ModuleType("codesync_token_ids")).__dict__
+    if tokenizer_file not in memory:
+        memory[tokenizer_file] = TokenIds(tokenizer_file)
+    return memory[tokenizer_file]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Tokenize whole texts, end each with ``end_id`` and cut those over ``capacity``: (id, piece, start, length, ids_crc32)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(tokenizer)
+        tokens = _learned_ids(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out: list[tuple[int, ...]] = []
