@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m codesync JOB TABLES_FOLDER [--date DAY] [--interface ID --start DAY --end DAY] [--out RUN_FOLDER]
-                       [--publish FOLDER] [--result PATH]
+                       [--publish FOLDER] [--visits FOLDER] [--result PATH]
 
 JOB is any function of ``codesync.jobs`` or ``codesync.streaming.jobs`` (for example
 ``load_all_interfaces`` or ``encounter_activity_stream``).  Jobs that write snapshots put them
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the tables")
     parser.add_argument("--out", help="run folder for written snapshots (reuse it to resume a stopped job)")
     parser.add_argument("--publish", help="shared folder through which loads and applies hand their tables on")
+    parser.add_argument("--visits", help="run folder of visit_summary, which a load then reads instead of all encounters")
     parser.add_argument("--result", help="also save the returned rows as Parquet here")
     day = dt.date.fromisoformat
     parser.add_argument("--date", type=day, default=dt.date.today(), help="day the job runs for, YYYY-MM-DD (default: today)")
@@ -55,7 +56,9 @@ def main(argv: list[str] | None = None) -> None:
     takes = inspect.signature(fn).parameters
     if args.publish and "publish" not in takes:
         parser.error(f"{args.job} takes no --publish")
-    given = {"out": args.out, "publish": args.publish, "clock": config.Clock.for_day(args.date), "as_of": args.date, "utc": config.Clock.for_day(args.date).utc}
+    if args.visits and "visits" not in takes:
+        parser.error(f"{args.job} takes no --visits")
+    given = {"out": args.out, "publish": args.publish, "visits": args.visits, "clock": config.Clock.for_day(args.date), "as_of": args.date, "utc": config.Clock.for_day(args.date).utc}
     if args.interface is not None:
         if "run" not in takes:
             parser.error(f"{args.job} takes no --interface")

@@ -28,6 +28,7 @@ from codesync.sources import schemas as S
 from codesync.sources import ingest as I
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables, table_path
+from codesync.streaming import visits as V
 
 AS_OF = Clock().as_of
 WINDOW_START, WINDOW_END = dt.date(2026, 5, 15), dt.date(2026, 7, 15)
@@ -268,22 +269,26 @@ def _queue(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def _change(spark: SparkSession, root: str, names: tuple[str, ...], job: str, clock: Clock, out: str | None,
-            publish: str | None, step: Callable[[Tables, RunStore], Tables]) -> DataFrame:
+            publish: str | None, step: Callable[[Tables, RunStore], Tables], visits: str | None = None) -> DataFrame:
     """Run a job that changes tables and return the queue it left.
 
     With ``publish`` it continues from what earlier jobs published in that folder and publishes there;
-    the same job for the same clock then counts as a retry.
+    the same job for the same clock then counts as a retry.  ``visits`` is the run folder of a
+    ``visit_summary``, read instead of the encounters.
     """
+    if visits:
+        parts, inner = V.current_parts(RunStore(spark, visits), "visits"), step
+        step = lambda t, store: inner(t.replace(visits=parts), store)
     if publish:
         return _queue(spark, P.hand_on(spark, publish, root, names, f"{job}-{clock.local:%Y-%m-%dT%H%M%S}", step))
     return _queue(spark, step(_tables(spark, root, *names), _store(spark, job, out)))
 
 
 def load_all_interfaces(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
-                        publish: str | None = None) -> DataFrame:
+                        publish: str | None = None, visits: str | None = None) -> DataFrame:
     """Master load of every selected Lab and PM interface into the change queue."""
     return _change(spark, root, (*_ALL, "interfacemappinglog"), "load-all", clock, out, publish,
-                   lambda t, store: P.load_all(t, store, clock))
+                   lambda t, store: P.load_all(t, store, clock), visits)
 
 
 def _run_name(job: str, run: C.Run) -> str:
@@ -291,22 +296,22 @@ def _run_name(job: str, run: C.Run) -> str:
 
 
 def load_pm_interface(spark: SparkSession, root: str, run: C.Run = C.Run(3, 1, WINDOW_START, WINDOW_END),
-                      clock: Clock = Clock(), out: str | None = None, publish: str | None = None) -> DataFrame:
+                      clock: Clock = Clock(), out: str | None = None, publish: str | None = None, visits: str | None = None) -> DataFrame:
     return _change(spark, root, (*_PM_DETECT, "interfacemappinglog"), _run_name("load-pm", run), clock, out, publish,
-                   lambda t, store: P.load_one(t, store, C.PM, run, clock))
+                   lambda t, store: P.load_one(t, store, C.PM, run, clock), visits)
 
 
 def load_lab_interface(spark: SparkSession, root: str, run: C.Run = C.Run(1, 1, WINDOW_START, WINDOW_END),
-                       clock: Clock = Clock(), out: str | None = None, publish: str | None = None) -> DataFrame:
+                       clock: Clock = Clock(), out: str | None = None, publish: str | None = None, visits: str | None = None) -> DataFrame:
     return _change(spark, root, (*_LAB_DETECT, "interfacemappinglog"), _run_name("load-lab", run), clock, out, publish,
-                   lambda t, store: P.load_one(t, store, C.LAB, run, clock))
+                   lambda t, store: P.load_one(t, store, C.LAB, run, clock), visits)
 
 
 def load_requested_runs(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
-                        publish: str | None = None) -> DataFrame:
+                        publish: str | None = None, visits: str | None = None) -> DataFrame:
     """Every interface run that staff requested, each with its own encounter window, in order of the requests."""
     return _change(spark, root, (*_ALL, "interfacemappinglog", "runrequests"), "load-requested", clock, out, publish,
-                   lambda t, store: P.load_requested(t, store, clock))
+                   lambda t, store: P.load_requested(t, store, clock), visits)
 
 
 def apply_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,

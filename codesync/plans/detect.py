@@ -128,7 +128,13 @@ def lab_provider_status(providers: DataFrame, labcodes: DataFrame, runs: RunSet)
 # ---------------------------------------------------------------- encounters
 
 def qualifying_days(enc: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """(doctorid, facilityid, day) of qualifying encounters in [start, end]; the bounds reach the scan."""
+    """(doctorid, facilityid, day) of qualifying encounters in [start, end]; the bounds reach the scan.
+
+    ``enc`` may also be the summary of visits, here and wherever activity is found: it holds the same days.
+    """
+    if "visits" in enc.columns:
+        return (enc.filter(F.col("visit_date").between(F.lit(start), F.lit(end)))
+                .select("doctorid", "facilityid", F.col("visit_date").alias("day")))
     return (enc.filter(encounter_days(enc, start, end) & qualifying_encounter())
             .select("doctorid", "facilityid", day_of("date").alias("day")))
 
@@ -140,8 +146,8 @@ def encounter_activity(enc: DataFrame, start: dt.date | None, end: dt.date | Non
     all encounters is reduced before the shuffle.  A NULL or inverted window gives no rows.
     """
     if start is None or end is None or start > end:
-        empty = enc.filter(F.lit(False)).select("doctorid", "facilityid", day_of("date").alias("day"))
-        return empty.groupBy("doctorid", "facilityid").agg(F.min("day").alias("first_date"))
+        day = dt.date(1970, 1, 1)
+        return encounter_activity(enc, day, day).filter(F.lit(False))
     return qualifying_days(enc, start, end).groupBy("doctorid", "facilityid").agg(F.min("day").alias("first_date"))
 
 

@@ -78,17 +78,22 @@ def interfaces_of(runs: DataFrame, kind: str) -> RunSet:
         "interface_id", F.lit(C.MATCH_METHOD).alias("match_method"), no_day.alias("start_date"), no_day.alias("end_date")))
 
 
+def visits_of(tables: Tables) -> DataFrame:
+    """What activity is found from: the summary of visits where a job was given one, else the encounters."""
+    return tables["visits" if "visits" in tables else "enc"]
+
+
 def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
-    activity = activity if activity is not None else D.activity_by_run(tables["enc"], runs)
+    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
     return D.pm_candidates(providers, tables["pmcodes"], tables["edi_facilities"], activity, runs, extra)
 
 
 def lab_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                    extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
-    activity = activity if activity is not None else D.activity_by_run(tables["enc"], runs)
+    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
     return D.lab_candidates(providers, tables["labcodes"], tables["edi_facilities"], tables["labinterfaceinfo"],
                             tables["lablist"], activity, runs, extra)
 
@@ -102,7 +107,7 @@ def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime | C
     ``extra`` activity columns are kept as keys of the change rows (a backfill keys by day).
     """
     if activity is None:
-        activity = D.encounter_activity_by_run(tables["enc"], lab, pm, tables["doctors"])
+        activity = D.encounter_activity_by_run(visits_of(tables), lab, pm, tables["doctors"])
     parts = []
     if lab.ids:
         cand = lab_candidates(tables, lab, activity.filter(F.col("mapping_type") == C.LAB), extra)
@@ -165,7 +170,7 @@ def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rule
 
     def detected():
         lab, pm = (interfaces_of(runs, kind) for kind in (C.LAB, C.PM))
-        first = Rq.first_request_at_home(runs, tables["enc"], tables["doctors"])
+        first = Rq.first_request_at_home(runs, visits_of(tables), tables["doctors"])
         changes = detect_changes(tables, lab, pm, clock.utc, True, rules, first, ("requestid",))
         return {"changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
 
@@ -191,7 +196,7 @@ def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
     before = Tables.at(spark, folder if state["jobs"] else source, names)
     after = step(before, RunStore(spark, f"{folder}/{len(state['jobs']) + 1:08d}-{job}"))
     old = before.paths()
-    changed = {n: p for n, p in after.paths().items() if p != old[n]}
+    changed = {n: p for n, p in after.paths().items() if n in old and p != old[n]}
     published.add(spark, folder, {"source": source, "tables": state["tables"] | changed, "jobs": [*state["jobs"], job]})
     return after
 
@@ -295,7 +300,7 @@ def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules:
         runs = runs_on_days(tables, as_of_days)
         # One window for each day and kind at most.
         windows = [tuple(w) for w in runs.filter("start_date <= end_date").select("start_date", "end_date").distinct().collect()]
-        act = D.activity_by_window(tables["enc"], sorted(windows)).join(runs, ["start_date", "end_date"]).select(
+        act = D.activity_by_window(visits_of(tables), sorted(windows)).join(runs, ["start_date", "end_date"]).select(
             "mapping_type", "as_of", "interface_id", "doctorid", "facilityid", "first_date")
         utc = F.to_timestamp_ntz(F.concat(F.col("as_of").cast("string"), F.lit(f" {utc_time.isoformat()}")))
         lab, pm = (interfaces_of(runs, kind) for kind in (C.LAB, C.PM))

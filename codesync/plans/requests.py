@@ -34,7 +34,8 @@ def first_request_at_home(accepted: DataFrame, enc: DataFrame, doctors: DataFram
     windows = (accepted.filter(F.col("start_date") <= F.col("end_date"))
                .groupBy("mapping_type", "interface_id", "start_date", "end_date").agg(F.min("requestid").alias("requestid")))
     asked = windows.agg(F.min("start_date"), F.max("end_date")).first()
-    held = enc.agg(F.to_date(F.min("date")), F.to_date(F.max("date"))).first()
+    day = F.col("visit_date") if "visits" in enc.columns else F.to_date("date")
+    held = enc.agg(F.min(day), F.max(day)).first()
     if None in (*asked, *held):
         lo, hi, windows = dt.date(1970, 1, 1), dt.date(1970, 1, 1), windows.filter(F.lit(False))
     else:

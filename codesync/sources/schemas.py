@@ -61,6 +61,9 @@ RUNREQUESTS = _schema(("requestid", L), ("interfacetype", I), ("interfaceid", L)
 
 RUNS = _schema(("interface_id", L), ("match_method", I), ("start_date", D), ("end_date", D))
 
+# Qualifying encounters by provider, facility and day.
+VISITS = _schema(("doctorid", L), ("facilityid", L), ("visit_date", D), ("visits", L), ("late_visits", L))
+
 TABLES: dict[str, T.StructType] = {
     "users": USERS,
     "doctors": DOCTORS,
@@ -78,5 +81,8 @@ TABLES: dict[str, T.StructType] = {
     "runrequests": RUNREQUESTS,
 }
 
+# Tables that jobs derive and keep, besides those of the source system.
+DERIVED: dict[str, T.StructType] = {"visits": VISITS}
+
 QUEUE_COLUMNS = [f.name for f in QUEUE.fields]
 CHANGE_COLUMNS = [f.name for f in CHANGE_ROWS.fields]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codesync.sources import fs, published
-from codesync.sources.schemas import QUEUE, TABLES
+from codesync.sources.schemas import DERIVED, QUEUE, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -136,7 +136,7 @@ class Tables:
             if isinstance(src, DataFrame):
                 self._cache[name] = src
             else:
-                self._cache[name] = read_table(self.spark, src, TABLES[name], name, self.check)
+                self._cache[name] = read_table(self.spark, src, (TABLES | DERIVED)[name], name, self.check)
         return self._cache[name]
 
     def __contains__(self, name: str) -> bool:

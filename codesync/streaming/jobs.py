@@ -25,6 +25,7 @@ from codesync.sources import schemas as S
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
 from codesync.streaming import sources as St
+from codesync.streaming import visits as V
 from codesync.streaming.activity import activity_updates
 
 PROVIDER_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("interfacetype", T.IntegerType()),
@@ -53,6 +54,19 @@ def encounter_activity_stream(spark: SparkSession, root: str, start: dt.date = d
     return St.latest_by_epoch(rows, ["doctorid", "facilityid"])
 
 
+def visit_summary(spark: SparkSession, root: str, out: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Visits by provider, facility and day, brought up to date with the encounter files that are new since the last run.
+
+    Loads take the run folder as ``visits`` and then read this summary instead of all encounters.
+    """
+    store = _store(spark, "visits", out)
+    enc = St.read_stream(spark, root, "enc", S.ENC, max_files_per_trigger)
+    write = St.foreach_epoch(store, lambda batch, epoch_id: V.add_visits(store, batch, epoch_id))
+    St.run_to_end(_start(enc, store, "visits", write, mode="append"))
+    return V.read_summary(store)
+
+
 def _change_stream(spark: SparkSession, root: str, kind: str, clock: Clock, out: str | None,
                    max_files_per_trigger: int | None) -> DataFrame:
     names = ["doctors", "users", "grouppermissions", "edi_facilities", "interfacemappinglog"]

@@ -25,3 +25,9 @@ AUDIT_DAILY_COUNTS_STREAM = """
 SELECT CAST(updateddatetime AS DATE) AS day, interfacetype, interfaceid, count(*) AS changes,
        count(DISTINCT keyfield) AS providers
 FROM interfacedashboardlogs WHERE updateddatetime IS NOT NULL GROUP BY 1, 2, 3"""
+
+VISIT_SUMMARY = """
+SELECT doctorid, facilityid, CAST(date AS DATE) AS visit_date, count(DISTINCT encounterid) AS visits,
+       count(DISTINCT encounterid) FILTER (WHERE entered_at > date) AS late_visits
+FROM enc WHERE enctype = 1 AND deleteflag = 0 AND status IS NOT NULL AND lower(rtrim(status, ' ')) <> 'canc'
+GROUP BY 1, 2, 3"""

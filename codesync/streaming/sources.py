@@ -32,8 +32,17 @@ def epoch_phase(epoch_id: int) -> str:
     return f"{EPOCH}{epoch_id:010d}"
 
 
+def epoch_of(phase: str) -> int:
+    return int(phase.removeprefix(EPOCH))
+
+
+def epoch_names(store: RunStore) -> list[str]:
+    """Phases of all micro-batches, in order, also of those not published yet."""
+    return [n for n in fs.list_names(store.spark, store.root) if n.startswith(EPOCH)]
+
+
 def published_epochs(store: RunStore) -> list[str]:
-    return [n for n in fs.list_names(store.spark, store.root) if n.startswith(EPOCH) and store.published(n)]
+    return [n for n in epoch_names(store) if store.published(n)]
 
 
 def foreach_epoch(store: RunStore, build: Callable[[DataFrame, int], Mapping[str, DataFrame]]):
