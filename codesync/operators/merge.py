@@ -69,18 +69,20 @@ def unmatched(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFram
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str], matchable: Column,
-           id_col: str, new_id_order: list[str], only_where: Mapping[str, Column] | None = None) -> DataFrame:
+           id_col: str, new_id_order: list[str], only_where: Mapping[str, Column] | None = None,
+           highest: int | None = None) -> DataFrame:
     """Merge ``source`` into ``target``: update listed columns on a match, insert otherwise, never delete.
 
     Only target rows where ``matchable`` holds take part; see ``update_matches`` for what a match
-    does.  Source rows matching nothing become new rows with ids above the current maximum,
+    does.  Source rows matching nothing become new rows with ids above the current maximum (``highest``, if known),
     numbered in ``new_id_order``; columns that the source lacks are NULL there.  Rows outside
     ``matchable`` pass through without being shuffled.
     """
     matchable = F.coalesce(matchable, F.lit(False))
     open_rows, other_rows = target.filter(matchable), target.filter(~matchable)
     updated = update_matches(open_rows, source, keys, update_cols, id_col, only_where)
-    inserted = assign_ids(unmatched(source, open_rows, keys), new_id_order, max_id(target, id_col), id_col)
+    after = max_id(target, id_col) if highest is None else highest
+    inserted = assign_ids(unmatched(source, open_rows, keys), new_id_order, after, id_col)
     filled = [F.col(f.name) if f.name in inserted.columns else F.lit(None).cast(f.dataType).alias(f.name)
               for f in target.schema.fields]
     return other_rows.unionByName(updated).unionByName(inserted.select(*filled))

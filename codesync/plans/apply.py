@@ -31,7 +31,7 @@ def _require(col: str, what: str):
     return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"pending insert without {what}"))).otherwise(F.col(col))
 
 
-def _numbered_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
+def _numbered_inserts(codes: DataFrame, pending: DataFrame, kind: str, highest: int | None = None) -> DataFrame:
     if kind == C.PM:
         rows = pending.filter(F.col("pmcodes_id").isNull()).select(
             F.col("id").alias("_queue_id"), _require("pmlist_id", "pmlist_id").alias("pmid"),
@@ -45,15 +45,17 @@ def _numbered_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFr
             F.col("labcodes_flag").alias("flag"), F.lit("").alias("category"), F.lit("").alias("prevcode"),
             F.lit(None).cast("string").alias("abnpice"))
     id_col = CODE_ID[kind]
-    return assign_ids(rows, ["_queue_id"], max_id(codes, id_col), id_col)
+    return assign_ids(rows, ["_queue_id"], max_id(codes, id_col) if highest is None else highest, id_col)
 
 
-def code_inserts(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:
+def code_inserts(codes: DataFrame, pending: DataFrame, kind: str, highest: int | None = None) -> DataFrame:
     """Code rows for pending changes without a code id, numbered above the table's largest id in queue-id order.
 
+    ``highest`` is that id, where it is known; else the table is scanned for it.
+
     A pending insert without interface or provider fails the job.
     """
-    return _numbered_inserts(codes, pending, kind).select(*codes.columns)
+    return _numbered_inserts(codes, pending, kind, highest).select(*codes.columns)
 
 
 def planned_writes(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame:

@@ -18,19 +18,23 @@ from pyspark.sql import types as T
 
 from codesync import config as C
 from codesync.config import Clock
+from codesync.operators.ids import max_id
 from codesync.plans import apply as A
 from codesync.plans import detect as D
 from codesync.plans import queue as Q
 from codesync.plans import requests as Rq
 from codesync.plans import runs as R
 from codesync.plans.runset import RunSet
-from codesync.sources import published
+from codesync.sources import parts, published
 from codesync.sources import schemas as S
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
 
 EMPTY = RunSet(())
 
+#: Tables that get generated ids.
+ID_COLUMNS = {"interfacemappinglog": "id", "pmcodes": "id", "labcodes": "labcodes_id"}
+
 
 @dataclass
 class Selection:
@@ -83,18 +87,23 @@ def visits_of(tables: Tables) -> DataFrame:
     return tables["visits" if "visits" in tables else "enc"]
 
 
+def codes_of(tables: Tables, name: str, runs: RunSet) -> DataFrame:
+    """Code rows of at least the selected interfaces."""
+    return tables.of_parts(name, map(str, runs.ids))[0]
+
+
 def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
     activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
-    return D.pm_candidates(providers, tables["pmcodes"], tables["edi_facilities"], activity, runs, extra)
+    return D.pm_candidates(providers, codes_of(tables, "pmcodes", runs), tables["edi_facilities"], activity, runs, extra)
 
 
 def lab_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                    extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
     activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
-    return D.lab_candidates(providers, tables["labcodes"], tables["edi_facilities"], tables["labinterfaceinfo"],
+    return D.lab_candidates(providers, codes_of(tables, "labcodes", runs), tables["edi_facilities"], tables["labinterfaceinfo"],
                             tables["lablist"], activity, runs, extra)
 
 
@@ -124,6 +133,33 @@ def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime | C
     return out
 
 
+def _rewrite(tables: Tables, store: RunStore, phase: str, touched: dict[str, Callable[[], list[str]]],
+             build: Callable[[dict[str, DataFrame]], dict[str, DataFrame]], given: object) -> tuple[Tables, dict[str, str]]:
+    """Run a phase that changes tables: (the tables after it, the paths of all its outputs).
+
+    ``touched`` names the parts that can change of each table.  If ``store`` works in parts, ``build`` gets their rows
+    only and just these parts are written; the others stay where they are.  Else it gets and writes whole tables.
+    """
+    if not store.in_parts:
+        paths = store.run_phase(phase, lambda: build({n: tables[n] for n in touched}), given=given)
+        return tables.replace(**{n: paths[n] for n in touched}), paths
+    split = {n: tables.of_parts(n, names()) for n, names in touched.items()}
+
+    def in_parts():
+        out = build({n: rows for n, (rows, _) in split.items()})
+        return {n: df.withColumn(parts.PART, parts.part_of(n)) if n in touched else df for n, df in out.items()}
+
+    paths = store.run_phase(phase, in_parts, {n: [parts.PART] for n in touched}, given)
+    return tables.replace(**{n: kept + store.part_paths(phase, n) for n, (_, kept) in split.items()}), paths
+
+
+def _enqueue(tables: Tables, store: RunStore, phase: str, changes: DataFrame, given: object, *order: tuple[str, ...]) -> Tables:
+    """Merge stored changes into the queue."""
+    name = "interfacemappinglog"
+    merged = lambda t: {name: Q.enqueue(t[name], changes, *order, highest=tables.highest.get(name))}
+    return _rewrite(tables, store, phase, {name: lambda: parts.names_in(changes, parts.part_of(name))}, merged, given)[0]
+
+
 def _load(tables: Tables, store: RunStore, phase: str, selection: Selection, clock: Clock,
           rules: C.InterfaceRules) -> Tables:
     """Detect (written once as ``<phase>-detect``), then merge the stored changes into the queue."""
@@ -133,9 +169,7 @@ def _load(tables: Tables, store: RunStore, phase: str, selection: Selection, clo
         "changes": detect_changes(tables, selection.lab, selection.pm, clock.utc, True, rules),
         "rejected_runs": selection.rejected()}, given=given)
     changes = spark.read.schema(S.CHANGE_ROWS).parquet(detected["changes"])
-    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(tables["interfacemappinglog"], changes)},
-                            given=given)
-    return tables.replace(interfacemappinglog=paths["interfacemappinglog"])
+    return _enqueue(tables, store, phase, changes, given)
 
 
 def load_all(tables: Tables, store: RunStore, clock: Clock = Clock(), rules: C.InterfaceRules = C.DEFAULT_RULES,
@@ -175,9 +209,7 @@ def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rule
         return {"changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
 
     changes = spark.read.parquet(store.run_phase(f"{phase}-detect", detected, given=given)["changes"])
-    paths = store.run_phase(phase, lambda: {"interfacemappinglog": Q.enqueue(
-        tables["interfacemappinglog"], changes, ("requestid", "doctorid"))}, given=given)
-    return tables.replace(interfacemappinglog=paths["interfacemappinglog"])
+    return _enqueue(tables, store, phase, changes, given, ("requestid", "doctorid"))
 
 
 def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
@@ -194,10 +226,17 @@ def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
         done = published.read(spark, folder, state["jobs"].index(job) + 1)["tables"]
         return Tables.at(spark, source, names).replace(**{n: done[n] for n in names if n in done})
     before = Tables.at(spark, folder if state["jobs"] else source, names)
-    after = step(before, RunStore(spark, f"{folder}/{len(state['jobs']) + 1:08d}-{job}"))
+    after = step(before, RunStore(spark, f"{folder}/{len(state['jobs']) + 1:08d}-{job}", in_parts=True))
     old = before.paths()
     changed = {n: p for n, p in after.paths().items() if n in old and p != old[n]}
-    published.add(spark, folder, {"source": source, "tables": state["tables"] | changed, "jobs": [*state["jobs"], job]})
+    highest = dict(before.highest)
+    for n in changed.keys() & ID_COLUMNS.keys():
+        # Ids never fall, so after the first time only new parts can hold a larger one.
+        new = [p for p in changed[n] if n not in highest or p not in old[n]]
+        ids = spark.read.schema(S.TABLES[n]).parquet(*new) if new else after[n].limit(0)
+        highest[n] = max(highest.get(n, 0), max_id(ids, ID_COLUMNS[n]))
+    published.add(spark, folder, {"source": source, "tables": state["tables"] | changed, "jobs": [*state["jobs"], job],
+                                  "highest": highest})
     return after
 
 
@@ -222,24 +261,30 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
     pending = spark.read.parquet(pend_paths["pending"])
     code_schema = S.PMCODES if kind == C.PM else S.LABCODES
     ins_paths = store.run_phase(f"{prefix}{name}-inserts",
-                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind)}, given=given)
+                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind, tables.highest.get(codes))}, given=given)
     inserted = spark.read.schema(code_schema).parquet(ins_paths["inserted"])
     new_ids = A.new_code_ids(inserted, kind)
 
-    def build():
-        out = {codes: A.with_inserted(tables[codes], pending, inserted, kind),
+    def build(old: dict[str, DataFrame]):
+        out = {codes: A.with_inserted(old[codes], pending, inserted, kind),
                "audit": A.audit_rows(pending, kind, clock.local),
-               "interfacemappinglog": Q.close_queue(tables["interfacemappinglog"], pending, new_ids, clock.utc, kind,
+               "interfacemappinglog": Q.close_queue(old["interfacemappinglog"], pending, new_ids, clock.utc, kind,
                                                     close_updates)}
         if kind == C.PM:
             out["doctors"] = A.sync_provider_ids(tables["doctors"], pending)
         return out
 
-    paths = store.run_phase(f"{prefix}{name}-apply", build, given=given)
-    new = {codes: paths[codes], "interfacemappinglog": paths["interfacemappinglog"]}
-    if "doctors" in paths:
-        new["doctors"] = paths["doctors"]
-    out = tables.replace(**new)
+    def coded() -> list[str]:
+        """Interfaces that get code rows, and those of the rows that pending changes name."""
+        named = pending.select(F.col(A.QUEUE_CODE_ID[kind]).alias("_named"))
+        overwritten = tables[codes].join(named, F.col(A.CODE_ID[kind]) == F.col("_named"), "left_semi")
+        return parts.names_in(inserted.unionByName(overwritten), parts.part_of(codes))
+
+    queued = F.concat(F.lit(f"{kind}-"), F.col(Q.INTERFACE_COL[kind]).cast("string"))
+    out, paths = _rewrite(tables, store, f"{prefix}{name}-apply", {
+        codes: coded, "interfacemappinglog": lambda: parts.names_in(pending, F.coalesce(queued, F.lit(parts.NONE)))}, build, given)
+    if kind == C.PM:
+        out = out.replace(doctors=paths["doctors"])
     return out.append("interfacedashboardlogs", paths["audit"]) if "interfacedashboardlogs" in out else out
 
 

@@ -56,7 +56,8 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_kind", kind_of()).withColumn("_iface", interface_of(F.col("_kind"))).withColumn("_rank", rank)
 
 
-def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_rank", "_iface", "doctorid")) -> DataFrame:
+def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_rank", "_iface", "doctorid"),
+            highest: int | None = None) -> DataFrame:
     """Upsert change rows of either kind into the queue; nothing is deleted.
 
     A change matches every pending queue row of its kind with equal interface and doctorid
@@ -64,9 +65,9 @@ def enqueue(queue: DataFrame, changes: DataFrame, order: tuple[str, ...] = ("_ra
     timestamps.  Unmatched changes become new rows with consecutive ids above the current
     maximum, Lab before PM, then by interface and doctorid, unless ``order`` names other columns of
     ``changes``.  Implemented rows and other kinds pass through without a shuffle; only pending rows
-    meet the changes in the join.
+    meet the changes in the join.  With ``highest``, the largest id of the whole queue, ``queue`` may be a part of it.
     """
-    merged = upsert(_keyed(queue), _keyed(changes), KEYS, TAKEN, is_pending(), "id", list(order), _of_one_kind())
+    merged = upsert(_keyed(queue), _keyed(changes), KEYS, TAKEN, is_pending(), "id", list(order), _of_one_kind(), highest)
     return merged.select(*queue.columns)
 
 

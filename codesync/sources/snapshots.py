@@ -16,17 +16,21 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from codesync.sources import fs
+from codesync.sources import fs, parts
 
 MARKER = "_PUBLISHED"
 
 
 class RunStore:
-    """The folder of one job run, holding one published snapshot set per phase."""
+    """The folder of one job run, holding one published snapshot set per phase.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``in_parts`` the code tables and the queue are changed part by part (see ``parts``).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, in_parts: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.in_parts = in_parts
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, base: str | None = None) -> "RunStore":
@@ -48,6 +52,12 @@ class RunStore:
         base = f"{self.phase_dir(phase)}/{info['attempt']}"
         return {t: f"{base}/{t}" for t in info["tables"]}
 
+    def part_paths(self, phase: str, table: str) -> list[str]:
+        """Folders of the parts of a table that was written in parts; the table's own folder if it has no rows."""
+        folder = self.table_paths(phase)[table]
+        names = [n for n in fs.list_names(self.spark, folder) if n.startswith(f"{parts.PART}=")]
+        return [f"{folder}/{n}" for n in names] or [folder]
+
     def run_phase(
         self,
         phase: str,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codesync.sources import fs, published
+from codesync.sources import fs, parts, published
 from codesync.sources.schemas import DERIVED, QUEUE, TABLES
 
 
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, paths: str | list[str], schema: T.StructType
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     key = (tuple(paths), schema.json(), tuple(fs.stamp(spark, p) for p in paths))
-    if not check or key in _CHECKED:
+    if not check or key in _CHECKED or all(map(parts.name_of, paths)):  # jobs write parts with the declared schema
         return spark.read.schema(schema).parquet(*paths)
     found = spark.read.parquet(*paths)
     problems = _problems(found.schema, schema)
@@ -80,6 +80,8 @@ class Tables:
     spark: SparkSession
     sources: dict[str, list[str] | DataFrame] = field(default_factory=dict)
     check: bool = True
+    #: Largest id of tables whose jobs keep it, so that new ids need no scan.
+    highest: dict[str, int] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -91,7 +93,8 @@ class Tables:
         names = list(names) if names is not None else list(TABLES)
         state = published.newest(spark, root)
         changed, source = (state["tables"], state["source"]) if state else ({}, root)
-        return cls(spark, {n: changed.get(n) or [table_path(spark, source, n)] for n in names}, check)
+        return cls(spark, {n: changed.get(n) or [table_path(spark, source, n)] for n in names}, check,
+                   state.get("highest", {}) if state else {})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None,
@@ -147,7 +150,18 @@ class Tables:
         sources = dict(self.sources)
         for k, v in new.items():
             sources[k] = [v] if isinstance(v, str) else v
-        return Tables(self.spark, sources, self.check)
+        return Tables(self.spark, sources, self.check, self.highest)
+
+    def of_parts(self, name: str, names: Iterable[str]) -> tuple[DataFrame, list[str]]:
+        """The rows of table ``name`` in some of its parts, with further rows if it is not in parts; paths of the rest."""
+        src = self.sources[name]
+        if isinstance(src, DataFrame):
+            return src, []
+        inside, outside = parts.split(src, names)
+        if not outside:
+            return self[name], []
+        schema = TABLES[name]
+        return (self.spark.read.schema(schema).parquet(*inside) if inside else self.spark.createDataFrame([], schema)), outside
 
     def append(self, name: str, path: str) -> "Tables":
         """A copy where a stored batch of new rows is added to table ``name``."""

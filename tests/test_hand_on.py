@@ -10,7 +10,9 @@ from codesync import config as C
 from codesync import jobs
 from codesync.plans import pipeline as P
 from codesync.plans import queue as Q
+from codesync.plans.runset import RunSet
 from codesync.sources import published
+from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
 
 DAY = C.Clock.for_day(dt.date(2026, 6, 15))
@@ -59,3 +61,35 @@ def test_two_changes_for_one_queue_row_fail_the_merge(spark):
     assert Q.enqueue(queue, change).count() == 1
     with pytest.raises(Exception, match="two changes match row 7"):
         Q.enqueue(queue, change.unionByName(change)).collect()
+
+
+def test_an_apply_for_one_interface_writes_its_parts_only(spark, scratch):
+    """Pending changes of one PM interface leave the code rows and queue rows of all others where they are."""
+    root, folder = compare.data_dir("sf0.001"), f"{scratch}/shared"
+    run = C.Run(3, 1, jobs.WINDOW_START, jobs.WINDOW_END)
+    jobs.apply_pm_changes(spark, root, DAY, publish=folder)  # leaves pending updates only
+    before = published.newest(spark, folder)
+    later = C.Clock.for_day(dt.date(2026, 6, 16))
+    queue = jobs.load_pm_interface(spark, root, run, later, publish=folder)
+    after = published.newest(spark, folder)
+    new = set(after["tables"]["interfacemappinglog"]) - set(before["tables"]["interfacemappinglog"])
+    assert [p.rsplit("/", 1)[1] for p in new] == ["part=PmCodes-3"]
+    assert len(after["tables"]["interfacemappinglog"]) >= len(before["tables"]["interfacemappinglog"]) > 2
+    assert after["highest"]["interfacemappinglog"] == max(r["id"] for r in queue.collect())
+
+
+def test_parts_give_the_same_tables_as_whole_ones(spark, scratch):
+    """The second cycle starts from parts and known ids; without publishing it reads and writes whole tables."""
+    root, folder = compare.data_dir("sf0.001"), f"{scratch}/shared"
+    names = [*jobs._ALL, "interfacemappinglog", "interfacedashboardlogs"]
+    whole = Tables.at(spark, root, names)
+    for day in (dt.date(2026, 3, 15), dt.date(2026, 6, 15)):
+        clock = C.Clock.for_day(day)
+        for job in STEPS:
+            job(spark, root, clock, publish=folder)
+        whole = P.reconcile_cycle(whole, RunStore(spark, f"{scratch}/{day}"), clock)
+    parted = Tables.at(spark, folder, names)
+    for name in ("pmcodes", "labcodes", "interfacemappinglog", "doctors", "interfacedashboardlogs"):
+        assert sorted(map(repr, parted[name].collect())) == sorted(map(repr, whole[name].collect())), name
+    pruned = P.codes_of(parted, "pmcodes", RunSet(((3, 1, None, None),)))
+    assert {r["pmid"] for r in pruned.collect()} == {3} and len(pruned.inputFiles()) < len(parted["pmcodes"].inputFiles())
