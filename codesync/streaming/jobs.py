@@ -17,22 +17,31 @@ from pyspark.sql import types as T
 from codesync import config as C
 from codesync.config import Clock
 from codesync.plans import apply as A
+from codesync.plans import detect as D
 from codesync.plans import pipeline as P
 from codesync.plans import queue as Q
+from codesync.plans import requests as Rq
 from codesync.plans import runs as R
-from codesync.plans.runset import RunSet
+from codesync.sources import fs
 from codesync.sources import schemas as S
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
 from codesync.streaming import sources as St
 from codesync.streaming import visits as V
-from codesync.streaming.activity import activity_updates
+from codesync.streaming.activity import activity_updates, qualifying_stream
 
 PROVIDER_COUNTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("interfacetype", T.IntegerType()),
                                 T.StructField("interfaceid", T.LongType()), T.StructField("keyfield", T.LongType()),
                                 T.StructField("changes", T.LongType())])
 
 
+#: Days on which a provider was seen at home, and changes with the request that found them.
+DAYS = T.StructType([T.StructField("doctorid", T.LongType()), T.StructField("facilityid", T.LongType()), T.StructField("day", T.DateType())])
+FOUND = T.StructType([*S.CHANGE_ROWS, T.StructField("requestid", T.LongType())])
+#: The day after a window's last one must be a date too.
+LAST_DAY = dt.date.max - dt.timedelta(days=1)
+
+
 def _store(spark: SparkSession, job: str, out: str | None) -> RunStore:
     return RunStore(spark, out) if out else RunStore.fresh(spark, job)
 
@@ -67,36 +76,90 @@ def visit_summary(spark: SparkSession, root: str, out: str | None = None,
     return V.read_summary(store)
 
 
+_BOTH = ("doctors", "users", "grouppermissions", "edi_facilities", "interfacemappinglog")
+_OF_KIND = {C.PM: ("pmlist", "pmcodes"), C.LAB: ("lablist", "labinterfaceinfo", "labcodes")}
+MERGED = "queue-"
+
+
+def _watch(spark: SparkSession, root: str, tables: Tables, store: RunStore, runs: DataFrame, clock: Clock,
+           max_files_per_trigger: int | None) -> DataFrame:
+    """Detect changes for ``runs`` as encounters arrive, merge them into the queue and return them, each once.
+
+    ``runs`` are accepted ones (mapping_type, interface_id, start_date, end_date, requestid), any number and with any
+    windows.  The state holds each day on which a provider was seen at home, once, whatever runs cover it.  Micro-batches
+    write the new days and the changes they bring; one merge at the end takes all of them to the queue.
+    """
+    lab, pm = (P.interfaces_of(runs, kind) for kind in (C.LAB, C.PM))
+    asked = runs.filter("start_date <= end_date").agg(F.min("start_date"), F.max("end_date")).first()
+    first, last = asked if asked[0] else Rq.NO_DAYS
+    enc = St.read_stream(spark, root, "enc", S.ENC, max_files_per_trigger)
+    days = D.at_home(qualifying_stream(enc, first, min(last, LAST_DAY)), tables["doctors"]).dropDuplicates(list(DAYS.fieldNames()))
+
+    def build(batch: DataFrame, epoch_id: int):
+        seen = batch.agg(F.min("day"), F.max("day")).first()
+        found = Rq.first_request(Rq.windows_of(runs, *(seen if seen[0] else Rq.NO_DAYS)), batch)
+        changes = P.detect_changes(tables, lab, pm, clock.utc, False, C.DEFAULT_RULES, found, ("requestid",))
+        return {"days": batch.select(*DAYS.fieldNames()),
+                "changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
+
+    St.run_to_end(_start(days, store, "days", St.foreach_epoch(store, build), mode="append"))
+    _merge_found(spark, tables, store)
+    return _once(St.read_epochs(store, "changes", FOUND))
+
+
+def _once(found: DataFrame) -> DataFrame:
+    """Each change once, with the earliest request that found it, though several micro-batches did."""
+    cols = ["requestid", *S.CHANGE_COLUMNS]
+    first = found.groupBy("mapping_type", "pmlist_id", "lablist_id", "doctorid").agg(F.min(F.struct(*cols)).alias("_first"))
+    return first.select(*[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
+def _merge_found(spark: SparkSession, tables: Tables, store: RunStore) -> None:
+    """Take the changes of all micro-batches since the last merge to the queue; a restart merges none twice."""
+    merged = [n for n in fs.list_names(spark, store.root) if n.startswith(MERGED) and store.published(n)]
+    since = int(merged[-1].removeprefix(MERGED)) if merged else -1
+    new = [n for n in St.published_epochs(store) if St.epoch_of(n) > since]
+    if new:
+        found = spark.read.schema(FOUND).parquet(*[store.table_paths(n)["changes"] for n in new])
+        queue = store.read(merged[-1], "interfacemappinglog", S.QUEUE) if merged else tables["interfacemappinglog"]
+        store.run_phase(f"{MERGED}{St.epoch_of(new[-1]):010d}", lambda: {
+            "interfacemappinglog": Q.enqueue(queue, _once(found), ("requestid", "_rank", "_iface", "doctorid"))})
+
+
 def _change_stream(spark: SparkSession, root: str, kind: str, clock: Clock, out: str | None,
                    max_files_per_trigger: int | None) -> DataFrame:
-    names = ["doctors", "users", "grouppermissions", "edi_facilities", "interfacemappinglog"]
-    names += ["pmlist", "pmcodes"] if kind == C.PM else ["lablist", "labinterfaceinfo", "labcodes"]
-    tables = Tables.at(spark, root, names)
-    if kind == C.PM:
-        runs = RunSet.collect(R.select_pm_runs(tables["pmlist"], clock.as_of))
-    else:
-        runs = RunSet.collect(R.select_lab_runs(tables["lablist"], clock.as_of))
+    tables = Tables.at(spark, root, [*_BOTH, *_OF_KIND[kind]])
+    runs = R.select_pm_runs(tables["pmlist"], clock.as_of) if kind == C.PM else R.select_lab_runs(tables["lablist"], clock.as_of)
+    runs = runs.select(F.lit(kind).alias("mapping_type"), "interface_id", "start_date", "end_date", F.lit(0).cast("long").alias("requestid"))
     store = _store(spark, f"{kind.lower()}-detect-stream", out)
-    windows = runs.windows
-    if len(windows) > 1:
-        raise ValueError("streaming detection expects the runs to share one encounter window")
-    start, end = windows[0] if windows else (None, None)
-    enc = St.read_stream(spark, root, "enc", S.ENC, max_files_per_trigger)
-    updates = activity_updates(enc, start, end)
+    return _watch(spark, root, tables, store, runs, clock, max_files_per_trigger).drop("requestid")
 
-    def build(batch: DataFrame, epoch_id: int):
-        activity = runs.for_each_run(batch).withColumn("mapping_type", F.lit(kind))
-        lab, pm = (runs, P.EMPTY) if kind == C.LAB else (P.EMPTY, runs)
-        changes = P.detect_changes(tables, lab, pm, clock.utc, False, C.DEFAULT_RULES, activity)
-        done = St.published_epochs(store)
-        queue = (spark.read.schema(S.QUEUE).parquet(store.table_paths(done[-1])["interfacemappinglog"])
-                 if done else tables["interfacemappinglog"])
-        return {"changes": changes, "interfacemappinglog": Q.enqueue(queue, changes)}
-
-    St.run_to_end(_start(updates, store, "detect", St.foreach_epoch(store, build)))
-    rows = St.read_epochs(store, "changes", S.CHANGE_ROWS)
-    iface = "pmlist_id" if kind == C.PM else "lablist_id"
-    return St.latest_by_epoch(rows, [iface, "doctorid"])
+
+def watch_requested_runs(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Providers that requested runs find as encounters arrive: the change for each, how many runs find it and the first.
+
+    Every run keeps its own encounter window; rejected ones are written with their reason.
+    """
+    tables = Tables.at(spark, root, [*_BOTH, *_OF_KIND[C.PM], *_OF_KIND[C.LAB], "runrequests"])
+    store = _store(spark, "watch-requested", out)
+
+    def checked():
+        runs = Rq.check_requests(tables["runrequests"], tables["lablist"], tables["pmlist"], clock.as_of)
+        return {"runs": runs, "rejected_runs": R.rejected(runs)}
+
+    runs = spark.read.parquet(store.run_phase("runs", checked, given=(clock, tables.paths()))["runs"]).filter("accepted")
+    changes = _watch(spark, root, tables, store, runs, clock, max_files_per_trigger)
+    found = changes.select(
+        "mapping_type", F.coalesce("pmlist_id", "lablist_id").alias("interface_id"), "doctorid", "action_type",
+        F.col("edi_facilities_id").alias("facility_id"), F.coalesce("pmcodes_id", "labcodes_id").alias("code_id"),
+        F.coalesce("pmcodes_externalcode", "labcodes_code").alias("code"), F.col("requestid").alias("first_requestid"))
+    days = St.read_epochs(store, "days", DAYS).drop("_epoch")
+    seen = days.agg(F.min("day"), F.max("day")).first()
+    key = ["mapping_type", "interface_id", "doctorid"]
+    runs = Rq.runs_that_find(Rq.windows_of(runs, *(seen if seen[0] else Rq.NO_DAYS)),
+                             found.select(*key, F.col("facility_id").alias("facilityid")), days).select(*key, "runs")
+    return found.join(runs, key).select(*key, "action_type", "facility_id", "code_id", "code", "runs", "first_requestid")
 
 
 def pm_change_detection_stream(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,

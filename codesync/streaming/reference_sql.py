@@ -31,3 +31,16 @@ SELECT doctorid, facilityid, CAST(date AS DATE) AS visit_date, count(DISTINCT en
        count(DISTINCT encounterid) FILTER (WHERE entered_at > date) AS late_visits
 FROM enc WHERE enctype = 1 AND deleteflag = 0 AND status IS NOT NULL AND lower(rtrim(status, ' ')) <> 'canc'
 GROUP BY 1, 2, 3"""
+
+# A requested run finds a provider by a visit at home in its own window.
+_TIMELY_ACTIVITY = _batch._ANY_ACTIVITY.replace("<> 'canc'", "<> 'canc'\n    AND NOT coalesce(entered_at > date + INTERVAL 30 DAY, false)")
+WATCH_REQUESTED_RUNS = ("WITH" + ",".join([_batch._REQUESTED, _batch._FACILITIES, _batch._PROVIDERS, _TIMELY_ACTIVITY,
+                                           _batch._CANDIDATES]) + """,
+changes AS (SELECT * FROM lab_changes UNION ALL SELECT * FROM pm_changes)
+SELECT mapping_type, interfaceid AS interface_id, c.doctorid, action_type, edi_facilities_id AS facility_id,
+       coalesce(pmcodes_id, labcodes_id) AS code_id, coalesce(pmcodes_externalcode, labcodes_code) AS code,
+       count(*) AS runs, min(requestid) AS first_requestid
+FROM changes c JOIN asked a ON a.kind = mapping_type AND a.interfaceid = coalesce(pmlist_id, lablist_id)
+WHERE EXISTS (SELECT 1 FROM visits v WHERE v.doctorid = c.doctorid AND v.facilityid = edi_facilities_id
+                AND v.day BETWEEN a.start_date AND a.end_date)
+GROUP BY ALL""")

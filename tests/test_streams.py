@@ -5,6 +5,8 @@ import os
 import pyarrow.parquet as pq
 
 import compare
+from codesync.sources import schemas as S
+from codesync.sources.snapshots import RunStore
 from codesync.streaming import jobs as stream_jobs
 from codesync.streaming import reference_sql as stream_sql
 
@@ -44,3 +46,21 @@ def test_detection_stream_over_many_batches_equals_batch_result(spark, scratch):
         os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
     got = stream_jobs.pm_change_detection_stream(spark, data, out=os.path.join(scratch, "out"), max_files_per_trigger=1)
     assert compare.diff(got, con, stream_sql.PM_CHANGE_DETECTION_STREAM) is None
+
+
+def test_watched_runs_over_many_batches_equal_one_batch(spark, scratch):
+    """Runs with different windows; a restart merges nothing twice."""
+    root = compare.data_dir("sf0.001")
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    _split_enc(root, data, 3)
+    for name in compare.TABLES:
+        if name != "enc":
+            os.symlink(os.path.join(root, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+    for _ in range(2):
+        got = stream_jobs.watch_requested_runs(spark, data, out=out, max_files_per_trigger=1)
+        assert compare.diff(got, compare.duck(root), stream_sql.WATCH_REQUESTED_RUNS) is None
+    store = RunStore(spark, out)
+    merged = [n for n in os.listdir(out) if n.startswith("queue-")]
+    queue = store.read(merged[0], "interfacemappinglog", S.QUEUE)
+    before = spark.read.parquet(os.path.join(root, "interfacemappinglog.parquet"))
+    assert len(merged) == 1 and before.count() < queue.count() == queue.select("id").distinct().count()
