@@ -77,21 +77,26 @@ UTC_AHEAD = dt.timedelta(hours=5)
 
 
 @dataclass(frozen=True)
-class InterfaceRules:
-    """Per-interface rule: on interfaces with this name, drop candidates of these specialities."""
+class InterfaceRule:
+    """Drop candidates of one speciality on all interfaces of a kind that have this name."""
 
-    interface_name: str = PM_INTERFACE_NAME
-    # Specialities excluded from PM automation on ADTInMHD interfaces.
-    excluded_specialities: tuple[str, ...] = (
-        "Dietician",
-        "Emergency Medicine",
-        "HOSPITALIST",
-        "Pharm D",
-        "Radiology",
-        "Social Worker - Clinical",
-    )
+    kind: str
+    interface_name: str
+    speciality: str
 
 
+InterfaceRules = tuple[InterfaceRule, ...]
+
+# Specialities excluded from PM automation on ADTInMHD interfaces.
+EXCLUDED_SPECIALITIES = (
+    "Dietician",
+    "Emergency Medicine",
+    "HOSPITALIST",
+    "Pharm D",
+    "Radiology",
+    "Social Worker - Clinical",
+)
+
 @dataclass(frozen=True)
 class Limits:
     """Bounds that guard broadcasts of small, registry-sized tables."""
@@ -99,7 +104,14 @@ class Limits:
     max_runs: int = 10_000
 
 
-DEFAULT_RULES = InterfaceRules()
+DEFAULT_RULES: InterfaceRules = tuple(InterfaceRule(PM, PM_INTERFACE_NAME, s) for s in EXCLUDED_SPECIALITIES)
+# Rules for charge interfaces and hospital laboratories besides.
+ALL_RULES: InterfaceRules = (
+    *DEFAULT_RULES,
+    InterfaceRule(PM, "DFT_Charges", "Dietician"),
+    InterfaceRule(PM, "DFT_Charges", "Pharm D"),
+    InterfaceRule(LAB, "Hospital_Core_Lab", "Radiology"),
+)
 DEFAULT_LIMITS = Limits()
 
 

@@ -130,13 +130,13 @@ def lab_candidates(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 def pm_interface_rules(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = _tables(spark, root, *_PM_DETECT)
-    return D.pm_interface_rules(P.pm_candidates(t, _pm_runs(t, as_of)), t["pmlist"])
+    return D.exclude_specialities(P.pm_candidates(t, _pm_runs(t, as_of)), t["pmlist"], C.PM)
 
 
 def pm_change_rows(spark: SparkSession, root: str, as_of: dt.date = AS_OF, utc: dt.datetime = Clock().utc) -> DataFrame:
     """Which providers need a PM mapping inserted or corrected on each selected interface."""
     t = _tables(spark, root, *_PM_DETECT)
-    return D.pm_change_rows(D.pm_interface_rules(P.pm_candidates(t, _pm_runs(t, as_of)), t["pmlist"]), utc)
+    return D.pm_change_rows(D.exclude_specialities(P.pm_candidates(t, _pm_runs(t, as_of)), t["pmlist"], C.PM), utc)
 
 
 def lab_change_rows(spark: SparkSession, root: str, as_of: dt.date = AS_OF, utc: dt.datetime = Clock().utc) -> DataFrame:
@@ -155,7 +155,7 @@ def all_interfaces_change_preview(spark: SparkSession, root: str, clock: Clock =
 
 def enqueue_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
     t = _tables(spark, root, *_PM_DETECT, "interfacemappinglog")
-    changes = D.pm_change_rows(D.pm_interface_rules(P.pm_candidates(t, _pm_runs(t, clock.as_of)), t["pmlist"]), clock.utc)
+    changes = D.pm_change_rows(D.exclude_specialities(P.pm_candidates(t, _pm_runs(t, clock.as_of)), t["pmlist"], C.PM), clock.utc)
     paths = _store(spark, "enqueue-pm", out).run_phase(
         "enqueue", lambda: {"interfacemappinglog": Q.enqueue(t["interfacemappinglog"], changes)})
     return spark.read.parquet(paths["interfacemappinglog"])
@@ -314,6 +314,13 @@ def load_requested_runs(spark: SparkSession, root: str, clock: Clock = Clock(),
                    lambda t, store: P.load_requested(t, store, clock), visits)
 
 
+def load_with_rules_and_quarantine(spark: SparkSession, root: str, clock: Clock = Clock(), rules: C.InterfaceRules = C.ALL_RULES,
+                                   out: str | None = None, publish: str | None = None, visits: str | None = None) -> DataFrame:
+    """Load all requested runs under rules for any interface; candidates that would block a load are set aside."""
+    return _change(spark, root, (*_ALL, "interfacemappinglog", "runrequests"), "load-with-rules", clock, out, publish,
+                   lambda t, store: P.load_requested(t, store, clock, rules, set_aside=True), visits)
+
+
 def apply_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
                      publish: str | None = None) -> DataFrame:
     names = ("interfacemappinglog", "users", "doctors", "pmcodes", "interfacedashboardlogs")
@@ -450,7 +457,7 @@ def facility_config_gaps(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 def blocked_by_facility(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     t = _tables(spark, root, *_ALL)
     lab, pm = _lab_runs(t, as_of), _pm_runs(t, as_of)
-    activity = D.encounter_activity_by_run(t["enc"], lab, pm)
+    activity = D.encounter_activity_by_run(t["enc"], lab, pm, t["doctors"])
     return Rp.blocked_by_facility(_providers(t), t, activity, lab, pm)
 
 

@@ -1,10 +1,13 @@
-"""Declared column rules of a typed target table: NOT NULL and maximum text width."""
+"""Declared column rules of a typed target table: NOT NULL and maximum text width.
+
+A row that breaks one fails the job (``conform``) or is set aside (``set_apart``).
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from codesync.functions.strings import text_len
@@ -32,10 +35,23 @@ class Rule:
         return cond
 
 
+def broken_rules(rules: list[Rule]) -> Column:
+    """Names of all rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]))
+
+
+def set_apart(df: DataFrame, rules: list[Rule], counts: Observation) -> DataFrame:
+    """``df`` with the rules that each row breaks (``broken``) and whether it ``conforms``.
+
+    Written partitioned by ``conforms``, good and bad rows lie apart after one pass; ``counts`` then holds their numbers.
+    """
+    apart = df.withColumn("broken", broken_rules(rules)).withColumn("conforms", F.size("broken") == 0)
+    return apart.observe(counts, F.count_if("conforms").alias("conforming"), F.count_if(~F.col("conforms")).alias("set_aside"))
+
+
 def violations(df: DataFrame, rules: list[Rule], keys: list[str]) -> DataFrame:
     """One row per input row and broken rule: the ``keys`` columns and ``rule``; all rules are checked in one pass."""
-    broken = F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]))
-    return df.select(*keys, F.explode(broken).alias("rule"))
+    return df.select(*keys, F.explode(broken_rules(rules)).alias("rule"))
 
 
 def conform(df: DataFrame, rules: list[Rule], what: str, describe: Column | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from codesync.functions.dates import day_of, ntz
 from codesync.functions.predicates import (
     active_office, active_provider_user, encounter_days, qualifying_encounter, usable_npi, well_formed_npi,
 )
-from codesync.functions.strings import approx_eq, blank_to_null, eq_text, in_texts, trimmed, truncate
+from codesync.functions.strings import approx_eq, blank_to_null, eq_text, norm, trimmed, truncate
 from codesync.operators.conform import Rule, conform
 from codesync.operators.latest import latest_per_key
 from codesync.operators.merge import delete_where
@@ -177,10 +177,10 @@ def activity_by_window(enc: DataFrame, windows: list[tuple[dt.date, dt.date]]) -
             .agg(F.min("day").alias("first_date")).select(*cols))
 
 
-def activity_by_run(enc: DataFrame, runs: RunSet) -> DataFrame:
-    """Per run (interface_id), the encounter activity over that run's window."""
+def activity_by_run(enc: DataFrame, runs: RunSet, doctors: DataFrame) -> DataFrame:
+    """Per run (interface_id), the encounter activity at home over that run's window."""
     spark = enc.sparkSession
-    act = activity_by_window(enc, runs.windows)
+    act = at_home(activity_by_window(enc, runs.windows), doctors)
     run_windows = runs.frame(spark).select("interface_id", "start_date", "end_date").distinct()
     return act.join(run_windows, ["start_date", "end_date"]).select(
         "interface_id", "doctorid", "facilityid", "first_date")
@@ -267,12 +267,19 @@ def lab_candidates(providers: DataFrame, labcodes: DataFrame, facilities: DataFr
     ).distinct()
 
 
-def pm_interface_rules(candidates: DataFrame, pmlist: DataFrame, rules: C.InterfaceRules = C.DEFAULT_RULES) -> DataFrame:
-    """On interfaces named like ``rules.interface_name``, drop candidates of the excluded specialities."""
-    named = pmlist.filter(eq_text("name", rules.interface_name)).select(F.col("id").alias("_ruled"))
-    j = candidates.join(named, F.col("interface_id") == F.col("_ruled"), "left")
-    return delete_where(j, F.col("_ruled").isNotNull() & in_texts("speciality", rules.excluded_specialities)).select(
-        *candidates.columns)
+def exclude_specialities(candidates: DataFrame, registry: DataFrame, kind: str, rules: C.InterfaceRules = C.DEFAULT_RULES) -> DataFrame:
+    """Drop candidates whose interface has the name, and who have the speciality, of a rule for this kind.
+
+    Both compare ignoring case and trailing spaces; a NULL speciality is never excluded.
+    """
+    listed = [(r.interface_name, r.speciality) for r in rules if r.kind == kind]
+    if not listed:
+        return candidates
+    ruled = candidates.sparkSession.createDataFrame(listed, "_name string, _speciality string")
+    excluded = (registry.join(ruled, norm("name") == norm("_name"))
+                .select(F.col("id").alias("_ruled"), norm("_speciality").alias("_speciality")).distinct())
+    j = candidates.join(excluded, (F.col("interface_id") == F.col("_ruled")) & (norm("speciality") == F.col("_speciality")), "left")
+    return delete_where(j, F.col("_ruled").isNotNull()).select(*candidates.columns)
 
 
 # -------------------------------------------------------------- change rows

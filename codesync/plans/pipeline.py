@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codesync import config as C
 from codesync.config import Clock
+from codesync.operators.conform import set_apart
 from codesync.operators.ids import max_id
 from codesync.plans import apply as A
 from codesync.plans import detect as D
@@ -95,42 +97,53 @@ def codes_of(tables: Tables, name: str, runs: RunSet) -> DataFrame:
 def pm_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                   extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
-    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
+    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs, tables["doctors"])
     return D.pm_candidates(providers, codes_of(tables, "pmcodes", runs), tables["edi_facilities"], activity, runs, extra)
 
 
 def lab_candidates(tables: Tables, runs: RunSet, activity: DataFrame | None = None,
                    extra: tuple[str, ...] = ()) -> DataFrame:
     providers = D.eligible_providers(tables["doctors"], tables["users"], tables["grouppermissions"])
-    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs)
+    activity = activity if activity is not None else D.activity_by_run(visits_of(tables), runs, tables["doctors"])
     return D.lab_candidates(providers, codes_of(tables, "labcodes", runs), tables["edi_facilities"], tables["labinterfaceinfo"],
                             tables["lablist"], activity, runs, extra)
 
 
+REGISTRY = {C.LAB: "lablist", C.PM: "pmlist"}
+
+
+def find_candidates(tables: Tables, lab: RunSet, pm: RunSet, activity: DataFrame | None = None,
+                    extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Candidates of every accepted Lab and PM run by kind, from one scan of the encounters.
+
+    ``extra`` activity columns are kept as keys (a backfill keys by day).
+    """
+    if activity is None:
+        activity = D.encounter_activity_by_run(visits_of(tables), lab, pm, tables["doctors"])
+    return {kind: find(tables, runs, activity.filter(F.col("mapping_type") == kind), extra)
+            for kind, runs, find in ((C.LAB, lab, lab_candidates), (C.PM, pm, pm_candidates)) if runs.ids}
+
+
+def changes_for(tables: Tables, candidates: dict[str, DataFrame], utc: dt.datetime | Column,
+                rules: C.InterfaceRules = C.DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Change rows for the candidates that no rule excludes."""
+    rows_of = {C.LAB: D.lab_change_rows, C.PM: D.pm_change_rows}
+    changes = [rows_of[kind](D.exclude_specialities(found, tables[REGISTRY[kind]], kind, rules), utc, extra)
+               for kind, found in candidates.items()]
+    return reduce(DataFrame.unionByName, changes) if changes else tables.spark.createDataFrame([], S.CHANGE_ROWS)
+
+
 def detect_changes(tables: Tables, lab: RunSet, pm: RunSet, utc: dt.datetime | Column, check: bool = True,
                    rules: C.InterfaceRules = C.DEFAULT_RULES, activity: DataFrame | None = None,
                    extra: tuple[str, ...] = ()) -> DataFrame:
-    """Change rows for every accepted Lab and PM run, from one scan of the encounters.
+    """Change rows for every accepted Lab and PM run.
 
     With ``check`` the job fails when a candidate breaks a declared width or NULL rule.
-    ``extra`` activity columns are kept as keys of the change rows (a backfill keys by day).
     """
-    if activity is None:
-        activity = D.encounter_activity_by_run(visits_of(tables), lab, pm, tables["doctors"])
-    parts = []
-    if lab.ids:
-        cand = lab_candidates(tables, lab, activity.filter(F.col("mapping_type") == C.LAB), extra)
-        parts.append(D.lab_change_rows(D.fail_on_blockers(cand, C.LAB) if check else cand, utc, extra))
-    if pm.ids:
-        cand = pm_candidates(tables, pm, activity.filter(F.col("mapping_type") == C.PM), extra)
-        cand = D.fail_on_blockers(cand, C.PM) if check else cand
-        parts.append(D.pm_change_rows(D.pm_interface_rules(cand, tables["pmlist"], rules), utc, extra))
-    if not parts:
-        return tables.spark.createDataFrame([], S.CHANGE_ROWS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = find_candidates(tables, lab, pm, activity, extra)
+    if check:
+        found = {kind: D.fail_on_blockers(rows, kind) for kind, rows in found.items()}
+    return changes_for(tables, found, utc, rules, extra)
 
 
 def _rewrite(tables: Tables, store: RunStore, phase: str, touched: dict[str, Callable[[], list[str]]],
@@ -187,31 +200,44 @@ def load_one(tables: Tables, store: RunStore, kind: str, run: C.Run, clock: Cloc
 
 
 def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rules: C.InterfaceRules = C.DEFAULT_RULES,
-                   phase: str = "load-requested") -> Tables:
+                   phase: str = "load-requested", set_aside: bool = False) -> Tables:
     """Load all runs of ``runrequests``, as if one after another in order of requestid; rejected ones are reported.
 
     What a run finds for a provider does not depend on the queue or the window, so a provider found by
-    several runs of one interface is detected once, for the first of them.
+    several runs of one interface is detected once, for the first of them.  With ``set_aside`` candidates that break
+    a declared width or NULL rule are written apart, with their request and the rules, instead of failing the load.
     """
     spark = tables.spark
-    given = (clock, rules, tables.paths())
+    given = (clock, rules, set_aside, tables.paths())
 
     def checked():
         runs = Rq.check_requests(tables["runrequests"], tables["lablist"], tables["pmlist"], clock.as_of)
         return {"runs": runs, "rejected_runs": R.rejected(runs)}
 
     runs = spark.read.parquet(store.run_phase(f"{phase}-check", checked, given=given)["runs"]).filter("accepted")
+    key = ("requestid",)
 
     def detected():
         lab, pm = (interfaces_of(runs, kind) for kind in (C.LAB, C.PM))
         first = Rq.first_request_at_home(runs, visits_of(tables), tables["doctors"])
-        changes = detect_changes(tables, lab, pm, clock.utc, True, rules, first, ("requestid",))
-        return {"changes": changes if lab.ids or pm.ids else changes.withColumn("requestid", F.lit(None).cast("long"))}
+        found = find_candidates(tables, lab, pm, first, key)
+        found = (_apart(store, phase, found, given) if set_aside
+                 else {kind: D.fail_on_blockers(rows, kind) for kind, rows in found.items()})
+        changes = changes_for(tables, found, clock.utc, rules, key)
+        return {"changes": changes if found else changes.withColumn("requestid", F.lit(None).cast("long"))}
 
     changes = spark.read.parquet(store.run_phase(f"{phase}-detect", detected, given=given)["changes"])
     return _enqueue(tables, store, phase, changes, given, ("requestid", "doctorid"))
 
 
+def _apart(store: RunStore, phase: str, candidates: dict[str, DataFrame], given: object) -> dict[str, DataFrame]:
+    """Write candidates of each kind in one pass, those that break declared rules apart, and return the others."""
+    counts = {kind: Observation(f"{phase}-{kind}") for kind in candidates}
+    apart = {kind: set_apart(rows, D.CANDIDATE_RULES, counts[kind]) for kind, rows in candidates.items()}
+    paths = store.run_phase(f"{phase}-candidates", lambda: apart, dict.fromkeys(apart, ["conforms"]), given, counts)
+    return {kind: store.spark.read.schema(rows.schema).parquet(paths[kind]).filter("conforms") for kind, rows in apart.items()}
+
+
 def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
             step: Callable[[Tables, RunStore], Tables]) -> Tables:
     """Run one job on the tables that the jobs before it published in ``folder``, and publish its own there.

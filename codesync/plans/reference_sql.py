@@ -543,3 +543,27 @@ ranked AS (
   SELECT c.*, f.requestid AS rank FROM (SELECT * FROM lab_changes UNION ALL SELECT * FROM pm_changes) c
   JOIN first_asked f ON f.kind = c.mapping_type AND f.interfaceid = coalesce(c.pmlist_id, c.lablist_id)
     AND f.doctorid = c.doctorid AND f.facilityid = c.edi_facilities_id),""" + _merged("ranked") + "\nSELECT * FROM merged")
+
+# The same with rules for further interfaces; candidates that would fail the load are left out.
+_CONFORMING = """
+  AND {c}.speciality IS NOT NULL AND length(rtrim({c}.speciality, ' ')) <= 60
+  AND {c}.facility_code IS NOT NULL AND length(rtrim({c}.facility_code, ' ')) <= 10
+  AND NOT EXISTS (SELECT 1 FROM rules r JOIN {registry} l ON lower(rtrim(l.name, ' ')) = r.name
+                  WHERE r.kind = '{kind}' AND l.id = {c}.interface_id AND lower(rtrim({c}.speciality, ' ')) = r.speciality)"""
+_FURTHER_RULES = """
+rules(kind, name, speciality) AS (
+  SELECT 'PmCodes', 'adtinmhd', unnest(['dietician', 'emergency medicine', 'hospitalist', 'pharm d', 'radiology',
+                                        'social worker - clinical'])
+  UNION ALL VALUES ('PmCodes', 'dft_charges', 'dietician'), ('PmCodes', 'dft_charges', 'pharm d'),
+                   ('LabCodes', 'hospital_core_lab', 'radiology'))"""
+LOAD_WITH_RULES_AND_QUARANTINE = ("WITH" + ",".join([_REQUESTED, _FURTHER_RULES, _FACILITIES, _PROVIDERS, _ANY_ACTIVITY, _CANDIDATES]) + """,
+fit AS (
+  SELECT 'PmCodes' AS kind, interface_id, doctorid FROM pm_candidates c WHERE true"""
+    + _CONFORMING.format(c="c", registry="pmlist", kind="PmCodes") + """
+  UNION ALL SELECT 'LabCodes', interface_id, doctorid FROM lab_candidates c WHERE true"""
+    + _CONFORMING.format(c="c", registry="lablist", kind="LabCodes") + """),
+ranked AS (
+  SELECT c.*, f.requestid AS rank FROM (SELECT * FROM lab_changes UNION ALL SELECT * FROM pm_changes) c
+  JOIN fit ON fit.kind = c.mapping_type AND fit.interface_id = coalesce(c.pmlist_id, c.lablist_id) AND fit.doctorid = c.doctorid
+  JOIN first_asked f ON f.kind = c.mapping_type AND f.interfaceid = coalesce(c.pmlist_id, c.lablist_id)
+    AND f.doctorid = c.doctorid AND f.facilityid = c.edi_facilities_id),""" + _merged("ranked") + "\nSELECT * FROM merged")

@@ -13,7 +13,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from codesync.sources import fs, parts
@@ -64,11 +64,13 @@ class RunStore:
         build: Callable[[], Mapping[str, DataFrame]],
         partition_by: Mapping[str, list[str]] | None = None,
         given: object = None,
+        observed: Mapping[str, Observation] | None = None,
     ) -> dict[str, str]:
         """Write and publish the outputs of ``build`` unless the phase is already published.
 
         ``given`` names the parameters and inputs that decide the outputs.  It is kept with the
         phase; reusing the run folder with others fails instead of returning the old outputs.
+        What ``observed`` counts while the outputs are written is kept with the phase too.
         Returns the stored path of each output table.
         """
         done, given = self.published(phase), repr(given)
@@ -83,7 +85,8 @@ class RunStore:
                 if partition_by and name in partition_by:
                     writer = writer.partitionBy(*partition_by[name])
                 writer.save(f"{self.phase_dir(phase)}/{attempt}/{name}")
-            info = {"attempt": attempt, "tables": list(outputs), "given": given}
+            info = {"attempt": attempt, "tables": list(outputs), "given": given,
+                    "observed": {name: o.get for name, o in (observed or {}).items()}}
             fs.write_text(self.spark, f"{self.phase_dir(phase)}/{MARKER}", json.dumps(info))
         return self.table_paths(phase)
 
