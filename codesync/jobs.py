@@ -153,20 +153,25 @@ def all_interfaces_change_preview(spark: SparkSession, root: str, clock: Clock =
 
 # ------------------------------------------------------------------ queue and apply steps
 
-def enqueue_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_PM_DETECT, "interfacemappinglog")
-    changes = D.pm_change_rows(D.exclude_specialities(P.pm_candidates(t, _pm_runs(t, clock.as_of)), t["pmlist"], C.PM), clock.utc)
-    paths = _store(spark, "enqueue-pm", out).run_phase(
-        "enqueue", lambda: {"interfacemappinglog": Q.enqueue(t["interfacemappinglog"], changes)})
-    return spark.read.parquet(paths["interfacemappinglog"])
+def _enqueue(spark: SparkSession, root: str, kind: str, clock: Clock, out: str | None, publish: str | None) -> DataFrame:
+    def step(t: Tables, store: RunStore) -> Tables:
+        lab, pm = (_lab_runs(t, clock.as_of), P.EMPTY) if kind == C.LAB else (P.EMPTY, _pm_runs(t, clock.as_of))
+        given = (kind, clock, t.paths())
+        paths = store.run_phase("detect", lambda: {"changes": P.detect_changes(t, lab, pm, clock.utc, check=False)}, given=given)
+        return P.enqueue(t, store, "enqueue", spark.read.schema(S.CHANGE_ROWS).parquet(paths["changes"]), given)
 
+    names = _PM_DETECT if kind == C.PM else _LAB_DETECT
+    return _change(spark, root, (*names, "interfacemappinglog"), f"enqueue-{kind.lower()}", clock, out, publish, step)
 
-def enqueue_lab_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_LAB_DETECT, "interfacemappinglog")
-    changes = D.lab_change_rows(P.lab_candidates(t, _lab_runs(t, clock.as_of)), clock.utc)
-    paths = _store(spark, "enqueue-lab", out).run_phase(
-        "enqueue", lambda: {"interfacemappinglog": Q.enqueue(t["interfacemappinglog"], changes)})
-    return spark.read.parquet(paths["interfacemappinglog"])
+
+def enqueue_pm_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                       publish: str | None = None) -> DataFrame:
+    return _enqueue(spark, root, C.PM, clock, out, publish)
+
+
+def enqueue_lab_changes(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                        publish: str | None = None) -> DataFrame:
+    return _enqueue(spark, root, C.LAB, clock, out, publish)
 
 
 def pending_pm_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +185,8 @@ def pending_lab_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pending_snapshot(spark: SparkSession, t: Tables, store: RunStore, kind: str) -> DataFrame:
-    paths = store.run_phase("pending", lambda: {"pending": Q.pending_changes(t["interfacemappinglog"], t["users"], kind)})
+    paths = store.run_phase("pending", lambda: {"pending": Q.pending_changes(t["interfacemappinglog"], t["users"], kind)},
+                            given=(kind, t.paths()))
     return spark.read.parquet(paths["pending"])
 
 
@@ -188,7 +194,7 @@ def sync_provider_hl7ids(spark: SparkSession, root: str, out: str | None = None)
     t = _tables(spark, root, "doctors", "interfacemappinglog", "users")
     store = _store(spark, "sync-hl7ids", out)
     pending = _pending_snapshot(spark, t, store, C.PM)
-    paths = store.run_phase("sync", lambda: {"doctors": A.sync_provider_ids(t["doctors"], pending)})
+    paths = store.run_phase("sync", lambda: {"doctors": A.sync_provider_ids(t["doctors"], pending)}, given=t.paths())
     return spark.read.parquet(paths["doctors"])
 
 
@@ -199,12 +205,12 @@ def _apply_codes(spark: SparkSession, root: str, kind: str, out: str | None) ->
     pending = _pending_snapshot(spark, t, store, kind)
     inserted = _inserted(spark, t, store, pending, kind)
     return store.run_phase("apply", lambda: {codes: A.with_inserted(t[codes], pending, inserted, kind),
-                                             "new_ids": A.new_code_ids(inserted, kind)})
+                                             "new_ids": A.new_code_ids(inserted, kind)}, given=t.paths())
 
 
 def _inserted(spark: SparkSession, t: Tables, store: RunStore, pending: DataFrame, kind: str) -> DataFrame:
     codes, schema = ("pmcodes", S.PMCODES) if kind == C.PM else ("labcodes", S.LABCODES)
-    paths = store.run_phase("inserts", lambda: {"inserted": A.code_inserts(t[codes], pending, kind)})
+    paths = store.run_phase("inserts", lambda: {"inserted": A.code_inserts(t[codes], pending, kind)}, given=t.paths())
     return spark.read.schema(schema).parquet(paths["inserted"])
 
 
@@ -224,21 +230,31 @@ def new_lab_code_ids(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(_apply_codes(spark, root, C.LAB, out)["new_ids"])
 
 
-def _audit(spark: SparkSession, root: str, kind: str, clock: Clock, out: str | None) -> DataFrame:
-    t = _tables(spark, root, "interfacemappinglog", "users")
-    store = _store(spark, f"audit-{kind.lower()}", out)
-    pending = _pending_snapshot(spark, t, store, kind)
-    paths = store.run_phase("audit", lambda: {"audit": A.audit_rows(pending, kind, clock.local)})
-    return spark.read.schema(S.AUDIT).parquet(paths["audit"])
+def _audit(spark: SparkSession, root: str, kind: str, clock: Clock, out: str | None, publish: str | None) -> DataFrame:
+    log, names = "interfacedashboardlogs", ("interfacemappinglog", "users")
+
+    def batch(t: Tables, store: RunStore) -> str:
+        pending = _pending_snapshot(spark, t, store, kind)
+        return store.run_phase("audit", lambda: {"audit": A.audit_rows(pending, kind, clock.local)}, given=(kind, clock, t.paths()))["audit"]
+
+    if publish:
+        after = P.hand_on(spark, publish, root, (*names, log), _named(f"audit-{kind.lower()}", clock),
+                          lambda t, store: t.append(log, batch(t, store)))
+        path = after.paths()[log][-1]
+    else:
+        path = batch(_tables(spark, root, *names), _store(spark, f"audit-{kind.lower()}", out))
+    return spark.read.schema(S.AUDIT).parquet(path)
 
 
-def pm_audit_rows(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    """Audit rows an apply of pending PM changes appends (written as a new batch of the log)."""
-    return _audit(spark, root, C.PM, clock, out)
+def pm_audit_rows(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                  publish: str | None = None) -> DataFrame:
+    """Audit rows an apply of pending PM changes appends; with ``publish`` they join the stored log, once."""
+    return _audit(spark, root, C.PM, clock, out, publish)
 
 
-def lab_audit_rows(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    return _audit(spark, root, C.LAB, clock, out)
+def lab_audit_rows(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                   publish: str | None = None) -> DataFrame:
+    return _audit(spark, root, C.LAB, clock, out, publish)
 
 
 def _close(spark: SparkSession, root: str, kind: str, clock: Clock, close_updates: bool, out: str | None) -> DataFrame:
@@ -248,7 +264,8 @@ def _close(spark: SparkSession, root: str, kind: str, clock: Clock, close_update
     pending = _pending_snapshot(spark, t, store, kind)
     new_ids = A.new_code_ids(_inserted(spark, t, store, pending, kind), kind)
     paths = store.run_phase("close", lambda: {
-        "interfacemappinglog": Q.close_queue(t["interfacemappinglog"], pending, new_ids, clock.utc, kind, close_updates)})
+        "interfacemappinglog": Q.close_queue(t["interfacemappinglog"], pending, new_ids, clock.utc, kind, close_updates)},
+        given=(clock, close_updates, t.paths()))
     return spark.read.parquet(paths["interfacemappinglog"])
 
 
@@ -264,6 +281,11 @@ def close_lab_queue(spark: SparkSession, root: str, clock: Clock = Clock(), clos
 
 # ------------------------------------------------------------------ whole jobs
 
+def _named(job: str, clock: Clock) -> str:
+    """A published job's name: run again for the same clock, it counts as a retry."""
+    return f"{job}-{clock.local:%Y-%m-%dT%H%M%S}"
+
+
 def _queue(spark: SparkSession, t: Tables) -> DataFrame:
     return spark.read.schema(S.QUEUE).parquet(*t.paths()["interfacemappinglog"])
 
@@ -280,7 +302,7 @@ def _change(spark: SparkSession, root: str, names: tuple[str, ...], job: str, cl
         parts, inner = V.current_parts(RunStore(spark, visits), "visits"), step
         step = lambda t, store: inner(t.replace(visits=parts), store)
     if publish:
-        return _queue(spark, P.hand_on(spark, publish, root, names, f"{job}-{clock.local:%Y-%m-%dT%H%M%S}", step))
+        return _queue(spark, P.hand_on(spark, publish, root, names, _named(job, clock), step))
     return _queue(spark, step(_tables(spark, root, *names), _store(spark, job, out)))
 
 
@@ -356,15 +378,41 @@ def scheduled_operation(spark: SparkSession, root: str, first: dt.date = dt.date
     return _tables(spark, folder, "interfacedashboardlogs")["interfacedashboardlogs"]
 
 
-def reconcile_cycle(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_ALL, "interfacemappinglog", "interfacedashboardlogs")
-    return _queue(spark, P.reconcile_cycle(t, _store(spark, "cycle", out), clock))
+def reconcile_cycle(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                    publish: str | None = None, visits: str | None = None) -> DataFrame:
+    """Master load, then applies of Lab and PM changes, each on what the step before left."""
+    return _change(spark, root, (*_ALL, "interfacemappinglog", "interfacedashboardlogs"), "cycle", clock, out, publish,
+                   lambda t, store: P.reconcile_cycle(t, store, clock), visits)
+
+
+def clean_up_queue(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
+                   publish: str | None = None) -> DataFrame:
+    """Withdraw pending changes that are outdated or queued twice; they are written with the reason."""
+    return _change(spark, root, (*_ALL, "interfacemappinglog"), "clean-up", clock, out, publish,
+                   lambda t, store: P.clean_up(t, store, clock))
 
 
 def backfill_monthly_loads(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 1),
-                           last: dt.date = dt.date(2026, 12, 1), out: str | None = None) -> DataFrame:
-    t = _tables(spark, root, *_ALL, "interfacemappinglog")
-    return _queue(spark, P.backfill(t, _store(spark, "backfill", out), P.month_starts(first, last)))
+                           last: dt.date = dt.date(2026, 12, 1), out: str | None = None,
+                           publish: str | None = None) -> DataFrame:
+    """Master loads on the first day of every month from ``first`` to ``last``, each on the queue the one before left."""
+    return _change(spark, root, (*_ALL, "interfacemappinglog"), f"backfill-{first}", Clock.for_day(last), out, publish,
+                   lambda t, store: P.backfill(t, store, P.month_starts(first, last)))
+
+
+def go_live(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 2, 1), start: dt.date = dt.date(2026, 6, 15),
+            last: dt.date = dt.date(2026, 12, 15), out: str | None = None) -> DataFrame:
+    """Take the automation into operation and return the code mappings that this leaves.
+
+    Encounters are landed, everyone seen since ``first`` is queued, and monthly cycles run from ``start`` to ``last``: all
+    separate jobs, each on the tables that those before it published.  The same ``out`` continues after the last one.
+    """
+    folder = _store(spark, "go-live", out).root
+    ingest_encounters(spark, root, publish=folder)
+    backfill_monthly_loads(spark, root, first, start.replace(day=1), publish=folder)
+    for month in P.month_starts(start, last):
+        reconcile_cycle(spark, root, Clock.for_day(month.replace(day=start.day)), publish=folder)
+    return current_mappings(spark, folder)
 
 
 def converge_reconciliation(spark: SparkSession, root: str, rounds: int = 3, clock: Clock = Clock(),
@@ -471,8 +519,17 @@ def load_blockers(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Dat
 
 # ------------------------------------------------------------------ landing
 
-def ingest_encounters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Land the raw encounter files as a clean table partitioned by visit date, quarantining unusable rows."""
-    store = _store(spark, "ingest-enc", out)
-    return I.ingest_encounters(spark, table_path(spark, root, "enc"), f"{store.root}/encounters",
-                               f"{store.root}/quarantine")
+def ingest_encounters(spark: SparkSession, root: str, out: str | None = None, publish: str | None = None) -> DataFrame:
+    """Land the raw encounter files as a clean table partitioned by visit date, quarantining unusable rows.
+
+    With ``publish`` later jobs on that folder read the clean table.
+    """
+    def land(t: Tables, store: RunStore) -> Tables:
+        I.ingest_encounters(spark, t.paths()["enc"], f"{store.root}/encounters", f"{store.root}/quarantine")
+        return t.replace(enc=f"{store.root}/encounters")
+
+    if publish:
+        landed = P.hand_on(spark, publish, root, ("enc",), "ingest", land)
+    else:
+        landed = land(Tables(spark, {"enc": [table_path(spark, root, "enc")]}), _store(spark, "ingest-enc", out))
+    return landed["enc"].select(*S.ENC.fieldNames())

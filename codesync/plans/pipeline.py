@@ -34,9 +34,6 @@ from codesync.sources.tables import Tables
 
 EMPTY = RunSet(())
 
-#: Tables that get generated ids.
-ID_COLUMNS = {"interfacemappinglog": "id", "pmcodes": "id", "labcodes": "labcodes_id"}
-
 
 @dataclass
 class Selection:
@@ -166,10 +163,10 @@ def _rewrite(tables: Tables, store: RunStore, phase: str, touched: dict[str, Cal
     return tables.replace(**{n: kept + store.part_paths(phase, n) for n, (_, kept) in split.items()}), paths
 
 
-def _enqueue(tables: Tables, store: RunStore, phase: str, changes: DataFrame, given: object, *order: tuple[str, ...]) -> Tables:
+def enqueue(tables: Tables, store: RunStore, phase: str, changes: DataFrame, given: object, *order: tuple[str, ...]) -> Tables:
     """Merge stored changes into the queue."""
     name = "interfacemappinglog"
-    merged = lambda t: {name: Q.enqueue(t[name], changes, *order, highest=tables.highest.get(name))}
+    merged = lambda t: {name: Q.enqueue(t[name], changes, *order, highest=tables.highest_id(name))}
     return _rewrite(tables, store, phase, {name: lambda: parts.names_in(changes, parts.part_of(name))}, merged, given)[0]
 
 
@@ -182,7 +179,7 @@ def _load(tables: Tables, store: RunStore, phase: str, selection: Selection, clo
         "changes": detect_changes(tables, selection.lab, selection.pm, clock.utc, True, rules),
         "rejected_runs": selection.rejected()}, given=given)
     changes = spark.read.schema(S.CHANGE_ROWS).parquet(detected["changes"])
-    return _enqueue(tables, store, phase, changes, given)
+    return enqueue(tables, store, phase, changes, given)
 
 
 def load_all(tables: Tables, store: RunStore, clock: Clock = Clock(), rules: C.InterfaceRules = C.DEFAULT_RULES,
@@ -227,7 +224,7 @@ def load_requested(tables: Tables, store: RunStore, clock: Clock = Clock(), rule
         return {"changes": changes if found else changes.withColumn("requestid", F.lit(None).cast("long"))}
 
     changes = spark.read.parquet(store.run_phase(f"{phase}-detect", detected, given=given)["changes"])
-    return _enqueue(tables, store, phase, changes, given, ("requestid", "doctorid"))
+    return enqueue(tables, store, phase, changes, given, ("requestid", "doctorid"))
 
 
 def _apart(store: RunStore, phase: str, candidates: dict[str, DataFrame], given: object) -> dict[str, DataFrame]:
@@ -256,11 +253,11 @@ def hand_on(spark, folder: str, source: str, names: tuple[str, ...], job: str,
     old = before.paths()
     changed = {n: p for n, p in after.paths().items() if n in old and p != old[n]}
     highest = dict(before.highest)
-    for n in changed.keys() & ID_COLUMNS.keys():
-        # Ids never fall, so after the first time only new parts can hold a larger one.
-        new = [p for p in changed[n] if n not in highest or p not in old[n]]
-        ids = spark.read.schema(S.TABLES[n]).parquet(*new) if new else after[n].limit(0)
-        highest[n] = max(highest.get(n, 0), max_id(ids, ID_COLUMNS[n]))
+    for n in changed.keys() & S.ID_COLUMNS.keys():
+        # Ids are never taken back, so only parts that the job wrote can hold a larger one.
+        new = [p for p in changed[n] if p not in old[n]]
+        written = max_id(spark.read.schema(S.TABLES[n]).parquet(*new), S.ID_COLUMNS[n]) if new else 0
+        highest[n] = max(before.highest_id(n), written)
     published.add(spark, folder, {"source": source, "tables": state["tables"] | changed, "jobs": [*state["jobs"], job],
                                   "highest": highest})
     return after
@@ -287,7 +284,7 @@ def apply_kind(tables: Tables, store: RunStore, kind: str, clock: Clock = Clock(
     pending = spark.read.parquet(pend_paths["pending"])
     code_schema = S.PMCODES if kind == C.PM else S.LABCODES
     ins_paths = store.run_phase(f"{prefix}{name}-inserts",
-                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind, tables.highest.get(codes))}, given=given)
+                                lambda: {"inserted": A.code_inserts(tables[codes], pending, kind, tables.highest_id(codes))}, given=given)
     inserted = spark.read.schema(code_schema).parquet(ins_paths["inserted"])
     new_ids = A.new_code_ids(inserted, kind)
 
@@ -347,6 +344,20 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return days
 
 
+def clean_up(tables: Tables, store: RunStore, clock: Clock = Clock()) -> Tables:
+    """Withdraw pending changes that detection no longer supports or that are queued twice, with the reason."""
+    name, given = "interfacemappinglog", (clock, tables.paths())
+
+    def withdrawn():
+        sel = select_all(tables, clock.as_of)
+        supported = detect_changes(tables, sel.lab, sel.pm, clock.utc, check=False)
+        return {"withdrawn": Q.withdrawals(tables[name], supported, sel.lab.ids, sel.pm.ids)}
+
+    gone = tables.spark.read.parquet(store.run_phase("withdraw", withdrawn, given=given)["withdrawn"])
+    return _rewrite(tables, store, "clean", {name: lambda: parts.names_in(gone, parts.part_of(name))},
+                    lambda old: {name: old[name].join(gone, "id", "left_anti")}, given)[0]
+
+
 def backfill(tables: Tables, store: RunStore, as_of_days: list[dt.date], rules: C.InterfaceRules = C.DEFAULT_RULES,
              utc_time: dt.time = dt.time(17, 0)) -> Tables:
     """Replay the master load for each day in order, each on the queue the previous one left.

@@ -143,3 +143,26 @@ def close_queue(queue: DataFrame, pending: DataFrame, new_ids: DataFrame, utc: d
     }
     touched = touched.select(*[out[c].alias(c) if c in out else F.col(c) for c in queue.columns])
     return queue.filter(~candidate).unionByName(touched)
+
+
+def unsupported(queue: DataFrame, supported: DataFrame, lab_ids: list[int], pm_ids: list[int]) -> DataFrame:
+    """Pending rows of the given interfaces for whose kind, interface and provider ``supported`` holds no change."""
+    rows = _keyed(queue.filter(is_pending()))
+    watched = ((F.col("_kind") == C.PM) & F.col("_iface").isin(pm_ids)) | ((F.col("_kind") == C.LAB) & F.col("_iface").isin(lab_ids))
+    return unmatched(rows.filter(watched), _keyed(supported), KEYS)
+
+
+def withdrawals(queue: DataFrame, supported: DataFrame, lab_ids: list[int], pm_ids: list[int]) -> DataFrame:
+    """Pending rows to withdraw, with the ``reason``: 'stale', or 'duplicate' if a newer row has the same key.
+
+    Stale rows make no other one a duplicate, and rows with a NULL in their key are none.
+    """
+    stale = unsupported(queue, supported, lab_ids, pm_ids).select("id", F.lit("stale").alias("reason"))
+    pending = queue.filter(F.col("is_implemented") == 0).join(stale, "id", "left")
+    key = F.struct(norm("mapping_type").alias("kind"), interface_of(kind_of()).alias("interface"), "doctorid")
+    rest = pending.filter("reason IS NULL").select("id", key.alias("_key")).filter(
+        "_key.kind IS NOT NULL AND _key.interface IS NOT NULL AND _key.doctorid IS NOT NULL")
+    newest = rest.groupBy("_key").agg(F.max("id").alias("_newest"))
+    repeated = rest.join(newest, "_key").filter("id < _newest").select("id", F.lit("duplicate").alias("_repeated"))
+    found = pending.join(repeated, "id", "left").withColumn("reason", F.coalesce("reason", "_repeated"))
+    return found.filter("reason IS NOT NULL").select(*queue.columns, "reason")

@@ -567,3 +567,12 @@ ranked AS (
   JOIN fit ON fit.kind = c.mapping_type AND fit.interface_id = coalesce(c.pmlist_id, c.lablist_id) AND fit.doctorid = c.doctorid
   JOIN first_asked f ON f.kind = c.mapping_type AND f.interfaceid = coalesce(c.pmlist_id, c.lablist_id)
     AND f.doctorid = c.doctorid AND f.facilityid = c.edi_facilities_id),""" + _merged("ranked") + "\nSELECT * FROM merged")
+
+CLEAN_UP_QUEUE = f"""
+WITH stale AS ({STALE_PENDING_CHANGES}),
+p AS (
+  SELECT id, lower(rtrim(mapping_type, ' ')) AS kind, doctorid,
+         CASE lower(rtrim(mapping_type, ' ')) WHEN 'pmcodes' THEN pmlist_id WHEN 'labcodes' THEN lablist_id END AS iface
+  FROM interfacemappinglog WHERE is_implemented = 0 AND id NOT IN (SELECT id FROM stale)),
+twice AS (SELECT a.id FROM p a JOIN p b ON a.kind = b.kind AND a.iface = b.iface AND a.doctorid = b.doctorid AND a.id < b.id)
+SELECT * FROM interfacemappinglog WHERE id NOT IN (SELECT id FROM stale UNION ALL SELECT id FROM twice)"""

@@ -13,7 +13,7 @@ from codesync.functions.strings import concat_keep_separator, eq_text, is_blank,
 from codesync.operators.conform import violations
 from codesync.operators.latest import latest_per_key
 from codesync.plans import detect as D
-from codesync.plans.queue import interface_of, kind_of
+from codesync.plans.queue import interface_of, kind_of, unsupported
 from codesync.plans.runset import RunSet
 
 
@@ -105,17 +105,8 @@ def duplicate_pending_rows(queue: DataFrame) -> DataFrame:
 
 def stale_pending_changes(queue: DataFrame, preview: DataFrame, lab: RunSet, pm: RunSet) -> DataFrame:
     """Pending rows of selected interfaces that today's detection no longer supports."""
-    kind = kind_of()
-    iface = F.when(kind == C.PM, F.col("pmlist_id")).when(kind == C.LAB, F.col("lablist_id"))
-    selected = (((kind == C.PM) & iface.isin(pm.ids)) | ((kind == C.LAB) & iface.isin(lab.ids)))
-    p = queue.filter((F.col("is_implemented") == 0) & F.coalesce(selected, F.lit(False))).select(
-        "id", kind.alias("mapping_type"), iface.alias("interface_id"), "doctorid", "action_type", "createddate_utc")
-    pk = kind_of()
-    supported = preview.select(pk.alias("mapping_type"),
-                               F.when(pk == C.PM, F.col("pmlist_id")).otherwise(F.col("lablist_id")).alias("interface_id"),
-                               "doctorid")
-    return p.join(supported, ["mapping_type", "interface_id", "doctorid"], "left_anti").select(
-        "id", "mapping_type", "interface_id", "doctorid", "action_type", "createddate_utc")
+    return unsupported(queue, preview, lab.ids, pm.ids).select(
+        "id", F.col("_kind").alias("mapping_type"), F.col("_iface").alias("interface_id"), "doctorid", "action_type", "createddate_utc")
 
 
 def queue_audit_mismatch(queue: DataFrame, audit: DataFrame) -> DataFrame:

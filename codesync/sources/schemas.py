@@ -84,5 +84,8 @@ TABLES: dict[str, T.StructType] = {
 # Tables that jobs derive and keep, besides those of the source system.
 DERIVED: dict[str, T.StructType] = {"visits": VISITS}
 
+# Tables that get generated ids, and the column that holds them.
+ID_COLUMNS = {"interfacemappinglog": "id", "pmcodes": "id", "labcodes": "labcodes_id"}
+
 QUEUE_COLUMNS = [f.name for f in QUEUE.fields]
 CHANGE_COLUMNS = [f.name for f in CHANGE_ROWS.fields]

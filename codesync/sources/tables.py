@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from codesync.operators.ids import max_id
 from codesync.sources import fs, parts, published
-from codesync.sources.schemas import DERIVED, QUEUE, TABLES
+from codesync.sources.schemas import DERIVED, ID_COLUMNS, QUEUE, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -94,7 +95,7 @@ class Tables:
         state = published.newest(spark, root)
         changed, source = (state["tables"], state["source"]) if state else ({}, root)
         return cls(spark, {n: changed.get(n) or [table_path(spark, source, n)] for n in names}, check,
-                   state.get("highest", {}) if state else {})
+                   dict(state.get("highest", {})) if state else {})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None,
@@ -150,7 +151,13 @@ class Tables:
         sources = dict(self.sources)
         for k, v in new.items():
             sources[k] = [v] if isinstance(v, str) else v
-        return Tables(self.spark, sources, self.check, self.highest)
+        return Tables(self.spark, sources, self.check, {k: v for k, v in self.highest.items() if k not in new})
+
+    def highest_id(self, name: str) -> int:
+        """Largest id of the whole table, 0 if it is empty; scanned for only where no earlier job kept it."""
+        if name not in self.highest:
+            self.highest[name] = max_id(self[name], ID_COLUMNS[name])
+        return self.highest[name]
 
     def of_parts(self, name: str, names: Iterable[str]) -> tuple[DataFrame, list[str]]:
         """The rows of table ``name`` in some of its parts, with further rows if it is not in parts; paths of the rest."""

@@ -1,6 +1,7 @@
 """Separate loads and applies that hand their tables on through a published folder."""
 
 import datetime as dt
+import inspect
 
 import pytest
 
@@ -10,6 +11,7 @@ from codesync import config as C
 from codesync import jobs
 from codesync.plans import pipeline as P
 from codesync.plans import queue as Q
+from codesync.plans import reports as Rp
 from codesync.plans.runset import RunSet
 from codesync.sources import published
 from codesync.sources.snapshots import RunStore
@@ -93,3 +95,46 @@ def test_parts_give_the_same_tables_as_whole_ones(spark, scratch):
         assert sorted(map(repr, parted[name].collect())) == sorted(map(repr, whole[name].collect())), name
     pruned = P.codes_of(parted, "pmcodes", RunSet(((3, 1, None, None),)))
     assert {r["pmid"] for r in pruned.collect()} == {3} and len(pruned.inputFiles()) < len(parted["pmcodes"].inputFiles())
+
+
+def test_cleaning_up_again_withdraws_nothing(spark, scratch):
+    root, folder = compare.data_dir("odd"), f"{scratch}/shared"
+    left = sorted(map(repr, jobs.clean_up_queue(spark, root, DAY, publish=folder).collect()))
+    assert len(left) < Tables.at(spark, root, ["interfacemappinglog"])["interfacemappinglog"].count()
+    again = jobs.clean_up_queue(spark, root, C.Clock(DAY.as_of, DAY.local + dt.timedelta(hours=1), DAY.utc), publish=folder)
+    assert sorted(map(repr, again.collect())) == left
+
+
+def test_audit_rows_join_the_stored_log_once(spark, scratch):
+    root, folder = compare.data_dir("sf0.001"), f"{scratch}/shared"
+    batch = sorted(map(repr, jobs.pm_audit_rows(spark, root, DAY, publish=folder).collect()))
+    assert batch == sorted(map(repr, jobs.pm_audit_rows(spark, root, DAY).collect()))
+    for _ in range(2):
+        assert _log(spark, folder) == sorted([*_log(spark, root), *batch])
+        jobs.pm_audit_rows(spark, root, DAY, publish=folder)
+
+
+def test_going_live_equals_its_jobs_by_hand_and_resumes(spark, scratch):
+    root, days = compare.data_dir("sf0.001"), {"first": dt.date(2026, 5, 1), "start": dt.date(2026, 6, 15)}
+    part = jobs.go_live(spark, root, last=dt.date(2026, 6, 15), out=f"{scratch}/a", **days)
+    assert part.count() >= jobs.current_mappings(spark, root).count()
+    got = sorted(map(repr, jobs.go_live(spark, root, last=dt.date(2026, 7, 15), out=f"{scratch}/a", **days).collect()))
+    assert [j[:6] for j in published.newest(spark, f"{scratch}/a")["jobs"]] == ["ingest", "backfi", "cycle-", "cycle-"]
+    names = [*jobs._ALL, "interfacemappinglog", "interfacedashboardlogs"]
+    t = Tables.at(spark, root, names)
+    t = P.backfill(t, RunStore(spark, f"{scratch}/backfill"), P.month_starts(days["first"], dt.date(2026, 6, 1)))
+    for day in (dt.date(2026, 6, 15), dt.date(2026, 7, 15)):
+        t = P.reconcile_cycle(t, RunStore(spark, f"{scratch}/{day}"), C.Clock.for_day(day))
+    assert got == sorted(map(repr, Rp.current_mappings(t["pmcodes"], t["labcodes"]).collect()))
+
+
+@pytest.mark.parametrize("job", ["enqueue_pm_changes", "enqueue_lab_changes", "sync_provider_hl7ids", "apply_pm_codes",
+                                 "new_lab_code_ids", "pm_audit_rows", "lab_audit_rows", "close_pm_queue", "clean_up_queue"])
+def test_a_used_run_folder_refuses_other_clocks_and_inputs(spark, scratch, job):
+    root, step = compare.data_dir("sf0.001"), getattr(jobs, job)
+    step(spark, root, out=scratch)
+    with pytest.raises(ValueError, match="other parameters or inputs"):
+        step(spark, compare.data_dir("sf0.01"), out=scratch)
+    if "clock" in inspect.signature(step).parameters:
+        with pytest.raises(ValueError, match="other parameters or inputs"):
+            step(spark, root, C.Clock.for_day(dt.date(2025, 6, 15)), out=scratch)
