@@ -473,6 +473,13 @@ def queue_history_replay(spark: SparkSession, root: str) -> DataFrame:
                             t["interfacedashboardlogs"].unionByName(t["interfacedashboardlogs_archive"]))
 
 
+def visits_by_code_state(spark: SparkSession, root: str) -> DataFrame:
+    """What late mappings cost: visits held before a provider's code was pushed, under a wrong one and under the right one."""
+    t = _tables(spark, root, "enc", "doctors", "interfacedashboardlogs", "interfacedashboardlogs_archive")
+    audit = t["interfacedashboardlogs"].unionByName(t["interfacedashboardlogs_archive"])
+    return Rp.visits_by_code_state(t["enc"], audit, t["doctors"])
+
+
 def latest_audit_per_provider(spark: SparkSession, root: str) -> DataFrame:
     return Rp.latest_audit_per_provider(_tables(spark, root, "interfacedashboardlogs")["interfacedashboardlogs"])
 

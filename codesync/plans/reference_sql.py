@@ -576,3 +576,29 @@ p AS (
   FROM interfacemappinglog WHERE is_implemented = 0 AND id NOT IN (SELECT id FROM stale)),
 twice AS (SELECT a.id FROM p a JOIN p b ON a.kind = b.kind AND a.iface = b.iface AND a.doctorid = b.doctorid AND a.id < b.id)
 SELECT * FROM interfacemappinglog WHERE id NOT IN (SELECT id FROM stale UNION ALL SELECT id FROM twice)"""
+
+VISITS_BY_CODE_STATE = """
+WITH log AS (
+  SELECT CASE interfacetype WHEN 1 THEN 'PmCodes' ELSE 'LabCodes' END AS k, interfaceid AS i, keyfield AS d,
+         updateddatetime AS logged, max(value) AS value
+  FROM (SELECT * FROM interfacedashboardlogs UNION ALL SELECT * FROM interfacedashboardlogs_archive)
+  WHERE updateddatetime IS NOT NULL AND interfaceid IS NOT NULL AND keyfield IS NOT NULL AND interfacetype IN (0, 1)
+  GROUP BY 1, 2, 3, 4),
+seen AS (
+  SELECT DISTINCT encounterid, doctorid AS d, date FROM enc
+  WHERE enctype = 1 AND deleteflag = 0 AND status IS NOT NULL AND lower(rtrim(status, ' ')) <> 'canc'),
+pairs AS (SELECT k, i, s.* FROM seen s JOIN (SELECT DISTINCT k, i, d FROM log) USING (d)),
+known AS (
+  SELECT p.*, l.logged, l.value, lower(rtrim(n.npi, ' ')) AS npi
+  FROM pairs p ASOF LEFT JOIN log l ON p.k = l.k AND p.i = l.i AND p.d = l.d AND p.date >= l.logged
+  LEFT JOIN doctors n ON n.doctorid = p.d),
+states AS (
+  SELECT *, coalesce(trim(npi, ' ') <> '' AND NOT starts_with(npi, '9999999') AND NOT starts_with(npi, '0000000') AND
+           CASE k WHEN 'LabCodes' THEN lower(rtrim(value, ' ')) = npi
+                  ELSE instr(value, ':') > 0 AND lower(rtrim(substr(value, 1, instr(value, ':') - 1), ' ')) = npi
+                       AND lower(rtrim(substr(value, instr(value, ':') + 1), ' ')) = npi END, false) AS fits
+  FROM known)
+SELECT k AS mapping_type, i AS interface_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS visits,
+       count(*) FILTER (WHERE logged IS NULL) AS not_yet_logged, count(*) FILTER (WHERE logged IS NOT NULL AND NOT fits) AS wrong_code,
+       count(*) FILTER (WHERE logged IS NOT NULL AND fits) AS right_code
+FROM states GROUP BY 1, 2, 3"""

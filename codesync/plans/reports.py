@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codesync import config as C
-from codesync.functions.predicates import encounter_days, qualifying_encounter
-from codesync.functions.strings import concat_keep_separator, eq_text, is_blank, norm, text_len, trimmed
+from codesync.functions.predicates import encounter_days, qualifying_encounter, usable_npi
+from codesync.functions.strings import approx_eq, concat_keep_separator, eq_text, is_blank, norm, text_len, trimmed
 from codesync.operators.conform import violations
 from codesync.operators.latest import latest_per_key
 from codesync.plans import detect as D
@@ -130,6 +130,44 @@ def queue_audit_mismatch(queue: DataFrame, audit: DataFrame) -> DataFrame:
     return g.filter(F.col("implemented_rows") != F.col("audit_rows"))
 
 
+def logged_codes(audit: DataFrame, doctors: DataFrame) -> DataFrame:
+    """From when until when each interface had which kind of code for a provider, by the audit log.
+
+    ``state`` is 'not_yet_logged' before the first log row, 'right_code' while the logged value is the provider's usable
+    NPI (for PM: on both sides of the first colon), else 'wrong_code'.  Open ends are NULL; of rows at one time the greatest text
+    counts.
+    """
+    kind = (F.when(F.col("interfacetype") == C.AUDIT_TYPE[C.PM], F.lit(C.PM))
+            .when(F.col("interfacetype") == C.AUDIT_TYPE[C.LAB], F.lit(C.LAB)))
+    key = ["mapping_type", "interface_id", "doctorid"]
+    log = (audit.select(kind.alias("mapping_type"), F.col("interfaceid").alias("interface_id"), F.col("keyfield").alias("doctorid"),
+                        F.col("updateddatetime").alias("since"), "value").dropna(subset=[*key, "since"])
+           .groupBy(*key, "since").agg(F.max("value").alias("value")))
+    colon = F.instr("value", ":")
+    parts = F.col("value").substr(F.lit(1), colon - 1), F.col("value").substr(colon + 1, F.length("value"))
+    same = F.when(F.col("mapping_type") == C.LAB, approx_eq("value", "npi")).otherwise(
+        (colon > 0) & approx_eq(parts[0], F.col("npi")) & approx_eq(parts[1], F.col("npi")))
+    right = F.coalesce(same & usable_npi("npi"), F.lit(False))
+    until = F.lead("since").over(Window.partitionBy(*key).orderBy("since"))
+    held = log.withColumn("until", until).join(doctors.select("doctorid", "npi"), "doctorid", "left").select(
+        *key, "since", "until", F.when(right, "right_code").otherwise("wrong_code").alias("state"))
+    before = log.groupBy(*key).agg(F.min("since").alias("until"))
+    return held.unionByName(before.withColumn("state", F.lit("not_yet_logged")), allowMissingColumns=True)
+
+
+def visits_by_code_state(enc: DataFrame, audit: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Per interface and month, visits of its logged providers by the code that it had for them at that time.
+
+    Each visit meets the few periods of its provider; a provider with a large share of the visits is split by the join.
+    """
+    visits = (enc.filter(qualifying_encounter()).select("encounterid", "doctorid", "date").dropDuplicates(["encounterid"]))
+    codes = logged_codes(audit, doctors).withColumnRenamed("doctorid", "_doctor")
+    inside = (F.coalesce(F.col("date") >= F.col("since"), F.lit(True)) & F.coalesce(F.col("date") < F.col("until"), F.lit(True)))
+    month = F.trunc("date", "month").alias("month")
+    return (visits.join(codes, (F.col("doctorid") == F.col("_doctor")) & inside).groupBy("mapping_type", "interface_id", month)
+            .agg(F.count(F.lit(1)).alias("visits"), *[F.count_if(F.col("state") == c).alias(c) for c in ("not_yet_logged", "wrong_code", "right_code")]))
+
+
 def queue_history(queue: DataFrame, audit: DataFrame, utc_ahead: dt.timedelta = C.UTC_AHEAD) -> DataFrame:
     """How the queue evolved: one row per queued, closed or audited change, in the queue's UTC time.
 
