@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -316,3 +317,50 @@ def test_credentials_are_found_by_their_form(spark, scratch):
     rows = {r.doc_id: r for r in queries.secret_spans(spark, scratch).collect()}
     assert [rows[i].spans for i in range(6)] == ["issued:4:44", f"private_key:2:{2 + len(block)}", "assign:0:46", "", "", ""]
     assert [rows[i].n_assign for i in range(3)] == [0, 0, 1] and rows[0].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+PROSE = f"<p>{'A long sentence of the article. ' * 12}</p>"
+
+
+@pytest.mark.parametrize("page, first, last", [
+    (f"<main><header><h1>Title</h1></header>{PROSE * 4}</main>", "Title", "article."),
+    (f"<div><header><h1>Title</h1></header><div>{PROSE * 4}</div></div>", "Title", "article."),
+    (f"<header><h1>Site</h1></header><div><h2>Title</h2>{PROSE * 4}</div>", "Title", "article."),
+    (f"<article>{PROSE * 4}<section class='social-history'><p>Short past.</p></section><div class='social-links'>Follow</div></article>", "A", "past."),
+    (f"<article><p><a title='a > b' href=\"x>y\">Link</a></p>{PROSE}<p title=\"open>Still here.</p></article>", "Link", "here."),
+    (f"<div>{PROSE * 4}</div><div>© 2024 Example. All rights reserved.</div><div>Do you accept cookies?</div>", "A", "article."),
+])
+def test_main_text_from_headline_to_last_sentence(page, first, last):
+    words = extraction.main_text(page).split()
+    assert words[0] == first and words[-1] == last
+
+
+def test_the_densest_subtree_decides_which_part_is_the_article():
+    slogans, story = "<div><div>Buy one</div><div>Get two</div></div>", f"<div><h2>Title</h2>{PROSE * 4}</div>"
+    assert "Buy one" not in extraction.main_text(slogans + story)
+    sparse = "<div><h2>Title</h2><p>Short.</p></div>"
+    assert "Buy one" in extraction.main_text(slogans.replace("one", "one " * 50) + sparse)
+
+
+@pytest.mark.parametrize("part", ["<div>x</b></span></section>", "<div><p>a", "<div class=ad>x", "<a 'x' ", "</li></td></div>"])
+def test_broken_pages_take_time_in_line_with_their_length(part):
+    def seconds(n):
+        start = time.process_time()
+        extraction.main_text(part * n)
+        return time.process_time() - start
+
+    assert seconds(32_000) < 12 * seconds(8_000) + 0.2
+
+
+def test_evolution_packs_better_than_best_fit():
+    """Triples that fill their bins exactly, which best-fit breaks up."""
+    rng, better = random.Random(1), 0
+    for seed in range(10):
+        sizes = []
+        for _ in range(10):
+            a, b = rng.randrange(250, 450), rng.randrange(250, 300)
+            sizes += [a, b, 1000 - a - b]
+        evolved = packing.evolve(sizes, 1000, seed)
+        assert sorted(i for b in evolved for i in b) == list(range(30)) and all(sum(sizes[i] for i in b) <= 1000 for b in evolved)
+        better += len(evolved) < len(packing.best_fit(list(range(30)), sizes, 1000, []))
+    assert better > 0
