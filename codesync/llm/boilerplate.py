@@ -44,12 +44,14 @@ def widespread_lines(lines: DataFrame, precision: int = 12) -> DataFrame:
 
 
 def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
-                        min_sites: int = 5, min_words: int = 5, short_min_sites: int | None = None) -> DataFrame:
+                        min_sites: int = 5, min_words: int = 5, short_min_sites: int | None = None,
+                        count_col: str | None = "lines_removed") -> DataFrame:
     """Drop from each text the lines that ``min_sites`` distinct sites share; the document with the least id keeps them.
 
     Lines are compared without surrounding spaces. Chance repeats lines under ``min_words`` words, so they go only from
     ``short_min_sites`` sites on, twice ``min_sites`` if not given. Lines without letters or digits are layout and stay.
-    Returns all rows and columns with the text cut and ``lines_removed`` (long) added. Null texts and rows with a null
+    Returns all rows and columns with the text cut and the number of lines removed (long) as ``count_col``, unless that is
+    None; a column of this name is replaced. Rows with equal ids lose the same lines. Null texts and rows with a null
     id stay as they are; a null site counts as one site. A document whose lines all go keeps an empty text.
     """
     least = _least_sites(F.col("line"), min_sites, min_words, short_min_sites or 2 * min_sites)
@@ -68,4 +70,5 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cut = F.col("_shared_keys").isNotNull()
     removed = F.when(cut, F.size(parts) - F.size(stays)).otherwise(0).cast("long")
     text = F.when(cut, F.array_join(stays, "\n")).otherwise(F.col(text_col))
-    return joined.select(*[(text if c == text_col else docs[c]).alias(c) for c in docs.columns], removed.alias("lines_removed"))
+    columns = [(text if c == text_col else docs[c]).alias(c) for c in docs.columns if c != count_col]
+    return joined.select(*columns, *([removed.alias(count_col)] if count_col else []))

@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codesync.llm.storage import stored
 from codesync.llm.words import words_of
 
 K1, B = 1.2, 0.75
 #: Items whose highest term weights one entry of the block-max table bounds.
 BLOCK = 4
-#: Items of one broadcast index; a larger benchmark is searched index by index.
-INDEX_ITEMS = 1024
+#: Items of one index, and indexes that a task builds and searches in one scan of the documents.
+INDEX_ITEMS, SCAN_INDEXES = 1024, 16
 SHINGLE = 5
 
 
@@ -107,39 +108,46 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
 
     Every passage of every document queries the index, in which an item scores 1 against itself; items scoring
     ``least_score`` are kept if the passage has ``least_question`` of the question's shingles of five words (shorter
-    questions: all words in a row) and ``least_answer`` of the answer's words. An index holds ``INDEX_ITEMS`` items at
-    most; more items mean more indexes, each searched by all documents.
+    questions: all words in a row) and ``least_answer`` of the answer's words. One scan of the documents serves some 8,000
+    items; tasks build their indexes from the items' texts.
 
     Returns one row per pair: id, item_id, score, question_overlap, answer_overlap, from the item's best passage. Null
     and empty texts, and items without words, match nothing; ids of any kind, null ones too, pass through.
     """
-    parts = max(1, -(-items.count() // (INDEX_ITEMS // 2)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
     kinds = [texts.schema["id"].dataType.simpleString(), chosen.schema["item"].dataType.simpleString()]
-    found = None
-    for part in range(parts):
-        rows = chosen.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex((r["item"], *split_answer(r["text"])) for r in rows))
-        pairs = _search(texts, index, kinds, (least_score, least_question, least_answer))
+    indexes = max(1, -(-items.count() // (INDEX_ITEMS // 2)))
+    scans, found = -(-indexes // SCAN_INDEXES), None
+    for scan in range(scans):
+        index = F.pmod(F.xxhash64("item", "text"), F.lit(indexes))
+        rows: dict[int, list[tuple]] = {}
+        for r in chosen.withColumn("index", index).where(F.col("index") % scans == scan).collect():
+            rows.setdefault(r["index"], []).append((r["item"], *split_answer(r["text"])))
+        given = docs.sparkSession.sparkContext.broadcast(list(rows.values()))
+        pairs = _search(texts, given, kinds, (least_score, least_question, least_answer))
+        if scans > 1:  # the driver holds the items of one scan at a time
+            pairs = stored(pairs, "contaminated")
+            given.destroy()
         found = pairs if found is None else found.unionByName(pairs)
     return found.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "score", "question_overlap", "answer_overlap")
 
 
-def _search(texts: DataFrame, index, kinds: list[str], least: tuple[float, float, float]) -> DataFrame:
+def _search(texts: DataFrame, given, kinds: list[str], least: tuple[float, float, float]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
+        indexes = [ItemIndex(rows) for rows in given.value]
         for batch in batches:
             of, hits = [], []
             for k, text in enumerate(batch["text"]):
                 words = words_of(text.as_py())
-                best: dict[int, tuple[float, float, float]] = {}
-                for i, score, start, end in items.search(words, least[0]):
-                    question, answer = items.overlaps(i, words[start:end])
-                    if question >= least[1] and answer >= least[2]:
-                        best[i] = max(best.get(i, (0.0, 0.0, 0.0)), (score, question, answer))
-                of += [k] * len(best)
-                hits += [(items.names[i], *x) for i, x in best.items()]
+                for items in indexes:
+                    best: dict[int, tuple[float, float, float]] = {}
+                    for i, score, start, end in items.search(words, least[0]):
+                        question, answer = items.overlaps(i, words[start:end])
+                        if question >= least[1] and answer >= least[2]:
+                            best[i] = max(best.get(i, (0.0, 0.0, 0.0)), (score, question, answer))
+                    of += [k] * len(best)
+                    hits += [(items.names[i], *x) for i, x in best.items()]
             if hits:
                 item, score, question, answer = zip(*hits)
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(of)), "item": pa.array(item), "score": score,
@@ -149,5 +157,8 @@ def _search(texts: DataFrame, index, kinds: list[str], least: tuple[float, float
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop the documents that contain a benchmark item; rows without an id stay."""
-    return docs.join(contaminated(docs, items, id_col, text_col).select(id_col).distinct(), id_col, "left_anti")
+    """Drop the documents that contain a benchmark item, with all rows of their ids; rows without an id stay.
+
+    The ids are stored first: Spark then knows their number, and moves no texts to drop a few rows.
+    """
+    return docs.join(stored(contaminated(docs, items, id_col, text_col).select(id_col).distinct(), "contaminated-ids"), id_col, "left_anti")

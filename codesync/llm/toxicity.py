@@ -182,6 +182,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop documents that score ``threshold`` or more; rows without an id stay."""
-    toxic = model.score(docs, id_col, text_col).where(F.col("score") >= threshold).select(id_col).distinct()
+    """Drop documents that score ``threshold`` or more, with all rows of their ids; rows without an id stay.
+
+    So do texts without words: nothing in them is toxic, and trees that saw none in training may say anything. The ids are stored first: Spark then knows their number, and moves no texts to drop a few rows.
+    """
+    worded = docs.where(F.col(text_col).rlike(r"\S"))
+    toxic = stored(model.score(worded, id_col, text_col).where(F.col("score") >= threshold).select(id_col).distinct(), "toxic-ids")
     return docs.join(toxic, id_col, "left_anti")
