@@ -19,7 +19,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with lines that many sources share left in one of them only."""
-    return boilerplate.without_boilerplate(docs).select(*docs.columns)
+    return boilerplate.without_boilerplate(docs, count_col=None)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
