@@ -22,9 +22,9 @@ OVERWRITES = {C.PM: {"ecwcode": "pmcodes_ecwcode", "externalcode": "pmcodes_exte
 QUEUE_CODE_ID = {C.PM: "pmcodes_id", C.LAB: "labcodes_id"}
 
 
-def sync_provider_ids(doctors: DataFrame, pending_pm: DataFrame) -> DataFrame:
+def sync_provider_ids(doctors: DataFrame, pending_pm: DataFrame, order_col: str = "id") -> DataFrame:
     """Each provider with a pending PM row takes doctors_hl7id of its newest pending row (even NULL)."""
-    return update_from(doctors, pending_pm, "doctorid", "doctorid", {"hl7id": "doctors_hl7id"}, "id")
+    return update_from(doctors, pending_pm, "doctorid", "doctorid", {"hl7id": "doctors_hl7id"}, order_col)
 
 
 def _require(col: str, what: str):
@@ -83,11 +83,15 @@ def planned_writes(codes: DataFrame, pending: DataFrame, kind: str) -> DataFrame
         overwritten.select(*shown("overwrite", "_queue_id", F.col, lambda c: F.col(f"_new_{c}"))))
 
 
+def with_overwritten(codes: DataFrame, pending: DataFrame, kind: str, order_col: str = "id") -> DataFrame:
+    """Code rows whose id a pending change names take its codes (the newest pending row wins, NULL
+    overwrites; routing uses the code id, never the action)."""
+    return update_from(codes, pending, CODE_ID[kind], QUEUE_CODE_ID[kind], OVERWRITES[kind], order_col)
+
+
 def with_inserted(codes: DataFrame, pending: DataFrame, inserted: DataFrame, kind: str) -> DataFrame:
-    """The code table after an apply: rows whose id a pending change names take its codes (the newest
-    pending row wins, NULL overwrites; routing uses the code id, never the action), plus the inserts."""
-    updated = update_from(codes, pending, CODE_ID[kind], QUEUE_CODE_ID[kind], OVERWRITES[kind], "id")
-    return updated.unionByName(inserted.select(*codes.columns))
+    """The code table after an apply: existing rows with their new codes, plus the inserts."""
+    return with_overwritten(codes, pending, kind).unionByName(inserted.select(*codes.columns))
 
 
 def new_code_ids(inserted: DataFrame, kind: str) -> DataFrame:

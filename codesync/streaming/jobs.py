@@ -16,16 +16,15 @@ from pyspark.sql import types as T
 
 from codesync import config as C
 from codesync.config import Clock
-from codesync.plans import apply as A
 from codesync.plans import detect as D
 from codesync.plans import pipeline as P
 from codesync.plans import queue as Q
 from codesync.plans import requests as Rq
 from codesync.plans import runs as R
-from codesync.sources import fs
 from codesync.sources import schemas as S
 from codesync.sources.snapshots import RunStore
 from codesync.sources.tables import Tables
+from codesync.streaming import applying as Ap
 from codesync.streaming import sources as St
 from codesync.streaming import visits as V
 from codesync.streaming.activity import activity_updates, qualifying_stream
@@ -116,12 +115,10 @@ def _once(found: DataFrame) -> DataFrame:
 
 def _merge_found(spark: SparkSession, tables: Tables, store: RunStore) -> None:
     """Take the changes of all micro-batches since the last merge to the queue; a restart merges none twice."""
-    merged = [n for n in fs.list_names(spark, store.root) if n.startswith(MERGED) and store.published(n)]
-    since = int(merged[-1].removeprefix(MERGED)) if merged else -1
-    new = [n for n in St.published_epochs(store) if St.epoch_of(n) > since]
+    merged, new = St.since_merge(store, MERGED)
     if new:
         found = spark.read.schema(FOUND).parquet(*[store.table_paths(n)["changes"] for n in new])
-        queue = store.read(merged[-1], "interfacemappinglog", S.QUEUE) if merged else tables["interfacemappinglog"]
+        queue = store.read(merged, "interfacemappinglog", S.QUEUE) if merged else tables["interfacemappinglog"]
         store.run_phase(f"{MERGED}{St.epoch_of(new[-1]):010d}", lambda: {
             "interfacemappinglog": Q.enqueue(queue, _once(found), ("requestid", "_rank", "_iface", "doctorid"))})
 
@@ -191,39 +188,16 @@ def audit_daily_counts_stream(spark: SparkSession, root: str, out: str | None =
 
 def queue_apply_stream(spark: SparkSession, root: str, clock: Clock = Clock(), out: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply queue rows as they arrive: each batch's pending Lab then PM rows update the code tables.
+    """Apply queue rows as they arrive: each batch's pending Lab then PM rows insert or overwrite codes.
 
-    The code tables and doctors evolve batch by batch (each epoch reads the previous epoch's
-    snapshots); every batch appends its audit rows.  Returns each queue row as the stream left
-    it (applied rows closed, others unchanged).
+    Micro-batches write only their own changes, with audit rows; one merge at the end takes them to the code tables and
+    the providers (see ``applying``).  Returns each queue row as the stream left it (applied rows closed, others
+    unchanged).
     """
     store = _store(spark, "apply-stream", out)
     tables = Tables.at(spark, root, ["users", "doctors", "pmcodes", "labcodes"])
     queue = St.read_stream(spark, root, "interfacemappinglog", S.QUEUE, max_files_per_trigger)
-
-    def current(name: str, schema) -> DataFrame:
-        done = St.published_epochs(store)
-        if not done:
-            return tables[name]
-        return spark.read.schema(schema).parquet(store.table_paths(done[-1])[name]).drop("_epoch")
-
-    def build(batch: DataFrame, epoch_id: int):
-        out = {}
-        q = batch
-        for kind in (C.LAB, C.PM):
-            codes = "pmcodes" if kind == C.PM else "labcodes"
-            schema = S.PMCODES if kind == C.PM else S.LABCODES
-            pending = Q.pending_changes(q, tables["users"], kind)
-            table = current(codes, schema)
-            inserted = A.code_inserts(table, pending, kind)
-            new_ids = A.new_code_ids(inserted, kind)
-            out[codes] = A.with_inserted(table, pending, inserted, kind)
-            out[f"audit_{kind.lower()}"] = A.audit_rows(pending, kind, clock.local)
-            if kind == C.PM:
-                out["doctors"] = A.sync_provider_ids(current("doctors", S.DOCTORS), pending)
-            q = Q.close_queue(q, pending, new_ids, clock.utc, kind)
-        out["interfacemappinglog"] = q
-        return out
-
-    St.run_to_end(_start(queue, store, "apply", St.foreach_epoch(store, build), mode="append"))
+    write = St.foreach_epoch(store, lambda batch, epoch_id: Ap.apply_batch(tables, store, batch, clock))
+    St.run_to_end(_start(queue, store, "apply", write, mode="append"))
+    Ap.merge_batches(tables, store)
     return St.read_epochs(store, "interfacemappinglog", S.QUEUE).drop("_epoch")

@@ -66,10 +66,17 @@ def foreach_epoch(store: RunStore, build: Callable[[DataFrame, int], Mapping[str
     return write
 
 
-def read_epochs(store: RunStore, table: str, schema: T.StructType) -> DataFrame:
-    """All published epoch outputs of ``table`` (with their ``_epoch``), empty when none."""
+def since_merge(store: RunStore, prefix: str) -> tuple[str | None, list[str]]:
+    """The newest published merge, whose phase is ``prefix`` and the last epoch it covers, and the epochs after it."""
+    merged = [n for n in fs.list_names(store.spark, store.root) if n.startswith(prefix) and store.published(n)]
+    last = int(merged[-1].removeprefix(prefix)) if merged else -1
+    return (merged[-1] if merged else None), [n for n in published_epochs(store) if epoch_of(n) > last]
+
+
+def read_epochs(store: RunStore, table: str, schema: T.StructType, epochs: list[str] | None = None) -> DataFrame:
+    """Outputs of ``table`` (with their ``_epoch``) of the given or all published epochs, empty when none."""
     spark = store.spark
-    paths = [store.table_paths(p)[table] for p in published_epochs(store)]
+    paths = [store.table_paths(p)[table] for p in (published_epochs(store) if epochs is None else epochs)]
     full = T.StructType(list(schema.fields) + [T.StructField("_epoch", T.LongType())])
     if not paths:
         return spark.createDataFrame([], full)
