@@ -7,8 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of one shard and queries of one block, on average.
-SHARD_ROWS, BLOCK_QUERIES = 8192, 2048
+#: Vector components that one task holds of its shard and of its block of queries, on average: 32 and 16 MB.
+SHARD_CELLS, BLOCK_CELLS = 1 << 22, 1 << 21
+#: Vectors that a shard has at least when there are more shards than memory asks for, so that all cores take part.
+LEAST_ROWS = 4096
 #: Vectors scored in full to start the threshold, and terms probed between two checks of it.
 FIRST, PROBE = 256, 8
 
@@ -68,12 +70,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     """For each query the ``k`` vectors of the highest integer inner product, the query's own row left out.
 
     Every shard of vectors meets every block of queries in a task of its own; each finds its ``k`` best exactly, and the
-    best of all shards are merged. Returns (query_id, rank from 1, id, score), ties to smaller ids. Rows without an id,
+    best of all shards are merged. Shards and blocks are as large as a task's memory allows, whatever the length of the
+    vectors: a vector moves once for each block, and up to 32,768 queries of 64 components are one block. Returns (query_id, rank from 1, id, score), ties to smaller ids. Rows without an id,
     and vectors that are null or hold null or non-finite components, take part on neither side.
     """
     ready = lambda df: df.select(F.col(id_col).alias("id"), quantized(F.col(vector_col)).alias("v")).where("id is not null and v is not null")
     base, asked = ready(vectors), ready(queries)
-    shards, blocks = max(1, -(-base.count() // SHARD_ROWS)), max(1, -(-asked.count() // BLOCK_QUERIES))
+    size = lambda df: df.agg(F.count("*"), F.coalesce(F.sum(F.size("v")), F.lit(0))).first()
+    (rows, cells), (_, asked_cells) = size(base), size(asked)
+    spread = min(vectors.sparkSession.sparkContext.defaultParallelism, rows // LEAST_ROWS)
+    shards, blocks = max(1, spread, -(-cells // SHARD_CELLS)), max(1, -(-asked_cells // BLOCK_CELLS))
     part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     base = base.withColumn("shard", part(shards)).withColumn("block", every(blocks))

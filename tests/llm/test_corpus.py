@@ -135,7 +135,7 @@ def test_secrets_equal_python_regexes(spark):
         assert all(s.live == (r.doc_id < 7) for s in r.secrets)
 
 
-def test_top_k_equals_brute_force_with_ties_and_unusable_rows(spark):
+def test_top_k_equals_brute_force_with_ties_and_unusable_rows(spark, monkeypatch):
     rng = np.random.default_rng(2)
     vectors = [v.tolist() for v in rng.normal(size=(700, 12)).astype("float32")]
     vectors[10:40] = [vectors[10]] * 30
@@ -148,8 +148,13 @@ def test_top_k_equals_brute_force_with_ties_and_unusable_rows(spark):
         best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
         want |= {(q, n + 1): (i, -s) for n, (s, i) in enumerate(best)}
     assert got == want
+    monkeypatch.setattr(topk, "SHARD_CELLS", 2000)  # many shards and blocks
+    monkeypatch.setattr(topk, "BLOCK_CELLS", 300)
+    split = topk.top_k(df, df.where("vec_id % 10 = 0")).collect()
+    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in split} == want
     few = topk.top_k(df.where("vec_id < 3"), df.where("vec_id < 1")).collect()
     assert [r["rank"] for r in few] == [1, 2]
+    assert topk.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
 def test_decontamination_finds_items_and_leaves_other_documents(spark):
