@@ -9,9 +9,13 @@ from codesync.llm.storage import stored
 
 
 def _hang_on_least(arcs: DataFrame) -> DataFrame:
-    """Give each arc (u, v) the least vertex ``m`` among u and everything u points to."""
+    """Give each arc (u, v) the least vertex ``m`` among u and everything u points to.
+
+    The minima are stored first: Spark splits the arcs of a vertex with very many only if nothing but a shuffle stands
+    between the join and its tables.
+    """
     least = arcs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return arcs.join(least, "u")
+    return arcs.join(stored(least, "least"), "u")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _hang_on_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        hung = _hang_on_least(large)
+        hung = _hang_on_least(stored(large, "larger"))
         small = hung.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         edges = stored(small.where("u != v").distinct(), "edges")
         # Stars no longer change; a count and an order-free checksum of the edges tell without comparing them.

@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(fingerprint_links(least.select("fingerprint"), distance))
     named = least.join(roots, least["fingerprint"] == roots["vertex"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    lowest = named.groupBy("root").agg(F.min("least").alias("component_id"))
+    lowest = stored(named.groupBy("root").agg(F.min("least").alias("component_id")), "components")  # lets Spark split large ones
     by_print = named.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 

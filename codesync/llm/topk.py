@@ -71,8 +71,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
 
     Every shard of vectors meets every block of queries in a task of its own; each finds its ``k`` best exactly, and the
     best of all shards are merged. Shards and blocks are as large as a task's memory allows, whatever the length of the
-    vectors: a vector moves once for each block, and up to 32,768 queries of 64 components are one block. Returns (query_id, rank from 1, id, score), ties to smaller ids. Rows without an id,
-    and vectors that are null or hold null or non-finite components, take part on neither side.
+    vectors: a vector moves once for each block, and up to 32,768 queries of 64 components are one block. Returns
+    (query_id, rank from 1, id, score), ties to smaller ids. Rows without an id, and vectors that are null or hold null
+    or non-finite components, take part on neither side. Rows that repeat an id count one by one.
     """
     ready = lambda df: df.select(F.col(id_col).alias("id"), quantized(F.col(vector_col)).alias("v")).where("id is not null and v is not null")
     base, asked = ready(vectors), ready(queries)

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from codesync.llm import boilerplate, decontamination, extraction, licenses, packing, secrets, sharding, simhash, topk, toxicity
+from codesync.llm import boilerplate, components, decontamination, extraction, licenses, packing, secrets, sharding, simhash, topk, toxicity
 from codesync.llm.components import connected_components
 from codesync.llm.license_texts import LICENSE_NOTICES
 
@@ -48,6 +48,23 @@ def test_components_equal_union_find(spark):
     assert all(got.get(v, v) == find(v) for v in root)
 
 
+def test_neighbours_of_one_vertex_are_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = spark.range(1, 60_000, numPartitions=8).select((F.col("id") % 50 * (F.col("id") % 3 > 1).cast("int")).alias("u"), F.col("id").alias("v"))
+        hung = components._hang_on_least(star)
+        assert len(hung.collect()) == 59_999
+        assert "skew=true" in hung._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_flip_masks_meet_for_all_pairs_within_the_distance(distance):
     rng = random.Random(distance)
