@@ -11,13 +11,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str, count_as: str
 
     Written as an aggregate of ``max(struct(order_col, ...))`` rather than a ranking window, so
     Spark combines map-side before the shuffle and a key holding many versions never has to be
-    gathered into one task.  ``count_as`` adds the number of rows per key.
+    gathered into one task.  A table bucketed by some of the keys is not shuffled at all.
+    ``count_as`` adds the number of rows per key.
     """
     others = [c for c in df.columns if c != order_col]
     aggs = [F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(*aggs)
+    out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(f"_latest.{c}").alias(c) for c in df.columns]
     if count_as:
         cols.append(F.col(count_as))

@@ -17,7 +17,7 @@ from codesync.plans.queue import interface_of, kind_of, unsupported
 from codesync.plans.runset import RunSet
 
 
-def _all_codes(pmcodes: DataFrame, labcodes: DataFrame) -> DataFrame:
+def _codes_of_each_kind(pmcodes: DataFrame, labcodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """PM and lab code rows in one shape, keyed by kind, interface, item and normalised flag."""
     pm = pmcodes.select(F.lit(C.PM).alias("mapping_type"), F.col("pmid").alias("interface_id"), "itemid",
                         F.upper(F.rtrim("flag")).alias("flag_key"), F.col("id").alias("code_id"), "flag", "ecwcode",
@@ -25,6 +25,11 @@ def _all_codes(pmcodes: DataFrame, labcodes: DataFrame) -> DataFrame:
     lab = labcodes.select(F.lit(C.LAB).alias("mapping_type"), F.col("labid").alias("interface_id"), "itemid",
                           F.upper(F.rtrim("flag")).alias("flag_key"), F.col("labcodes_id").alias("code_id"), "flag",
                           F.lit(None).cast("string").alias("ecwcode"), "code")
+    return pm, lab
+
+
+def _all_codes(pmcodes: DataFrame, labcodes: DataFrame) -> DataFrame:
+    pm, lab = _codes_of_each_kind(pmcodes, labcodes)
     return pm.unionByName(lab)
 
 
@@ -32,9 +37,12 @@ KEY = ["mapping_type", "interface_id", "itemid", "flag_key"]
 
 
 def current_mappings(pmcodes: DataFrame, labcodes: DataFrame) -> DataFrame:
-    """Newest row per mapping key, with the number of versions the key holds."""
-    out = latest_per_key(_all_codes(pmcodes, labcodes), KEY, "code_id", count_as="versions")
-    return out.select(*KEY, "code_id", "flag", "ecwcode", "code", F.col("versions").cast("long"))
+    """Newest row per mapping key, with the number of versions the key holds.
+
+    Each kind is reduced on its own, so that code tables bucketed by interface and item need no shuffle.
+    """
+    pm, lab = (latest_per_key(codes, KEY, "code_id", count_as="versions") for codes in _codes_of_each_kind(pmcodes, labcodes))
+    return pm.unionByName(lab).select(*KEY, "code_id", "flag", "ecwcode", "code", F.col("versions").cast("long"))
 
 
 def duplicate_code_versions(pmcodes: DataFrame, labcodes: DataFrame) -> DataFrame:
