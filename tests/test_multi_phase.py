@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+import builders
 import compare
 from codesync import config as C
 from codesync.plans import pipeline as P
@@ -83,3 +84,19 @@ def test_approximate_providers_within_five_percent(spark):
         got = {r.facilityid: r.providers for r in jobs.approx_active_providers_per_facility(spark, root).collect()}
         assert set(got) == set(exact)
         assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_a_backfill_checks_each_provider_once_however_many_days_see_them(spark, scratch, monkeypatch):
+    checked, detect = [], P.detect_changes
+
+    def counting(tables, lab, pm, utc, check, rules, activity, *extra):
+        checked.append(activity.count())
+        return detect(tables, lab, pm, utc, check, rules, activity, *extra)
+
+    monkeypatch.setattr(P, "detect_changes", counting)
+    days = [dt.date(2026, 5, 1), dt.date(2026, 6, 1), dt.date(2026, 7, 1)]
+    for n in (1, 3):
+        P.backfill(builders.tables(spark), RunStore(spark, f"{scratch}/{n}"), days[:n])
+    assert checked[0] == checked[1] > 0
+    changes = spark.read.parquet(RunStore(spark, f"{scratch}/3").table_paths("changes-2026-05-01-2026-07-01-3")["changes"])
+    assert {r["as_of"] for r in changes.collect()} == set(days)
