@@ -80,6 +80,15 @@ def test_an_apply_for_one_interface_writes_its_parts_only(spark, scratch):
     assert after["highest"]["interfacemappinglog"] == max(r["id"] for r in queue.collect())
 
 
+def test_a_small_part_is_one_file(spark, scratch):
+    root, folder = compare.data_dir("sf0.001"), f"{scratch}/shared"
+    for job in STEPS:
+        job(spark, root, DAY, publish=folder)
+    tables = published.newest(spark, folder)["tables"]
+    for name in ("interfacemappinglog", "pmcodes", "labcodes"):
+        assert [len(spark.read.parquet(path).inputFiles()) for path in tables[name]] == [1] * len(tables[name]), name
+
+
 def test_parts_give_the_same_tables_as_whole_ones(spark, scratch):
     """The second cycle starts from parts and known ids; without publishing it reads and writes whole tables."""
     root, folder = compare.data_dir("sf0.001"), f"{scratch}/shared"

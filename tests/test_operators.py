@@ -70,3 +70,8 @@ def test_ids_of_many_rows_are_consecutive_in_order(spark, buckets):
     df = spark.range(200_000).select(F.xxhash64("id").alias("a"), F.repeat(F.lit("x"), 50).alias("text"))
     got = assign_ids(df, ["a"], 0, "id", buckets).select("id", "a", "text").toPandas().sort_values("a")
     assert got["id"].tolist() == list(range(1, 200_001))
+
+
+def test_numbering_a_few_rows_takes_one_task(spark):
+    df = spark.range(20).repartition(3)
+    assert assign_ids(df.withColumnRenamed("id", "a"), ["a"], 0, "id").rdd.getNumPartitions() == 1
