@@ -100,3 +100,25 @@ def test_a_backfill_checks_each_provider_once_however_many_days_see_them(spark,
     assert checked[0] == checked[1] > 0
     changes = spark.read.parquet(RunStore(spark, f"{scratch}/3").table_paths("changes-2026-05-01-2026-07-01-3")["changes"])
     assert {r["as_of"] for r in changes.collect()} == set(days)
+
+
+def test_each_day_of_a_backfill_writes_only_the_rows_that_it_changes(spark, scratch):
+    days, queue = [dt.date(2026, 5, 1), dt.date(2026, 6, 1)], "interfacemappinglog"
+    store, step = RunStore(spark, f"{scratch}/backfill"), Tables.at(spark, compare.data_dir("sf0.001"))
+    P.backfill(step, store, days)
+    for d in days:
+        before = set(_queue(spark, step))
+        step = P.load_all(step, RunStore(spark, f"{scratch}/{d}"), C.Clock.for_day(d))
+        after = _queue(spark, step)
+        assert _queue(spark, Tables.at(spark, store.phase_dir(f"load-{d}"), [queue])) == after
+        written = store.read(f"load-{d}", queue, S.QUEUE).collect()
+        assert set(after) - before <= set(written) and len(written) < len(after)
+
+
+def test_changes_that_share_a_key_are_merged_on_every_day_of_a_backfill(spark, scratch):
+    # Made up for the test: one provider is listed with two home offices and seen at the second one later.
+    seen = lambda rows: [(n, *rows[0][1:2], office, 50, day, *rows[0][5:]) for n, office, day in (
+        (1, 1, dt.datetime(2026, 4, 10)), (2, 2, dt.datetime(2026, 6, 10)))]
+    t = builders.tables(spark, doctors=lambda rows: [*rows, (rows[0][0], 2, *rows[0][2:])], enc=seen)
+    left = P.backfill(t, RunStore(spark, scratch), [dt.date(2026, 4, 1), dt.date(2026, 6, 1)])
+    assert [(r.id, r.edi_facilities_id, r.createddate_utc.month) for r in _queue(spark, left)] == [(1, 2, 4), (2, 2, 4)]
